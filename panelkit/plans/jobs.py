@@ -14,8 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import gold, silver
-from panelkit.plans import refresh
+from panelkit.operators import coverage, fetch_audit, gold, panels, quality, revisions, silver
+from panelkit.plans import incremental, refresh
 from panelkit.session import configure, new_work_dir
 from panelkit.sources import pages as feed
 from panelkit.sources.layers import LayerStore
@@ -116,3 +116,267 @@ def fetch_runs_requests(spark: SparkSession, folder: str) -> DataFrame:
 def landing_preview(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The rows a landing at ``load_ts`` would append, without writing them."""
     return feed.land_feed_pages(read_feed_pages(spark, folder), read_fetch_runs(spark, folder), F.lit(load_ts))
+
+
+# -- analytics over silver and gold ---------------------------------------------------------
+
+# Moment used by the as-of jobs when none is given.
+DEFAULT_CUTOFF = dt.datetime(2025, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def _silver(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return silver.silver_observations(read_landed(spark, folder))
+
+
+def _gold(spark: SparkSession, folder: str) -> DataFrame:
+    return gold.gold_metrics(_silver(spark, folder))
+
+
+def _candidates(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return silver.candidates(read_landed(spark, folder))
+
+
+def obs_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.obs_status_breakdown(_silver(spark, folder))
+
+
+def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.indicator_coverage(_silver(spark, folder))
+
+
+def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.coverage_by_year(_silver(spark, folder))
+
+
+def indicator_year_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.indicator_year_stats(_silver(spark, folder))
+
+
+def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.approx_value_quantiles(_silver(spark, folder))
+
+
+def approx_distinct_economies(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.approx_distinct_economies(_candidates(spark, folder))
+
+
+def most_recent_values(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.most_recent_values(_silver(spark, folder))
+
+
+def stale_series(spark: SparkSession, folder: str, cutoff_year: int = 2020) -> DataFrame:
+    return coverage.stale_series(_silver(spark, folder), cutoff_year)
+
+
+def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.series_gaps(_silver(spark, folder))
+
+
+def economy_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.economy_completeness(_silver(spark, folder))
+
+
+def country_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.country_dimension(_silver(spark, folder))
+
+
+def indicator_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.indicator_dimension(_silver(spark, folder))
+
+
+def dense_country_year_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.dense_country_year_panel(_silver(spark, folder))
+
+
+def forward_filled_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.forward_filled_panel(panels.dense_country_year_panel(_silver(spark, folder)))
+
+
+def annual_growth_strict(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.annual_growth_strict(_silver(spark, folder))
+
+
+def cagr_first_last(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.cagr_first_last(_silver(spark, folder))
+
+
+def rolling_gdp_growth_3y(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.rolling_gdp_growth_3y(_gold(spark, folder))
+
+
+def top_gdp_per_capita_by_year(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return panels.top_gdp_per_capita_by_year(_gold(spark, folder), k)
+
+
+def latest_non_null_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.latest_non_null_kpis(_gold(spark, folder))
+
+
+def kpi_source_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.kpi_source_breakdown(_gold(spark, folder))
+
+
+def growth_correlation_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return panels.growth_correlation_by_year(_gold(spark, folder))
+
+
+def growth_discrepancy_audit(spark: SparkSession, folder: str, threshold: float = 0.02) -> DataFrame:
+    return panels.growth_discrepancy_audit(_gold(spark, folder), threshold)
+
+
+def per_capita_discrepancy_audit(spark: SparkSession, folder: str, threshold: float = 0.01) -> DataFrame:
+    return panels.per_capita_discrepancy_audit(_gold(spark, folder), threshold)
+
+
+# -- vintage history ------------------------------------------------------------------------
+
+
+def revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.revision_history(_candidates(spark, folder))
+
+
+def silver_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.silver_scd2(revisions.revision_history(_candidates(spark, folder)))
+
+
+def load_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.load_change_log(_candidates(spark, folder))
+
+
+def revision_magnitude(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.revision_magnitude(revisions.revision_history(_candidates(spark, folder)))
+
+
+def first_release_vs_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.first_release_vs_latest(revisions.revision_history(_candidates(spark, folder)))
+
+
+def silver_as_of(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    configure(spark)
+    return revisions.silver_as_of(read_landed(spark, folder), cutoff)
+
+
+def kpi_changes_since_cutoff(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    configure(spark)
+    return revisions.kpi_changes_since_cutoff(read_landed(spark, folder), cutoff)
+
+
+# -- audits of the landed records -------------------------------------------------------------
+
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return read_landed(spark, folder)
+
+
+def flag_numeric_value(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.flag_numeric_value(_landed(spark, folder))
+
+
+def validate_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_observations(_landed(spark, folder))
+
+
+def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.coerce_numeric(_landed(spark, folder))
+
+
+def rejected_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rejected landed rows to their quarantine table and return it."""
+    store = _store(spark, folder, "rejected_observations")
+    return _report("rejected", store.replace("rejected_observations", quality.rejected_observations(store.landed())))
+
+
+def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    landed = _landed(spark, folder)
+    return quality.validation_summary(landed, silver.silver_observations(landed))
+
+
+def payload_shape_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.payload_shape_drift(_landed(spark, folder))
+
+
+def indicator_id_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.indicator_id_mismatches(_landed(spark, folder))
+
+
+def country_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.country_name_variants(_candidates(spark, folder))
+
+
+def same_load_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.same_load_conflicts(_candidates(spark, folder))
+
+
+def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.exact_duplicate_rows(_landed(spark, folder))
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.load_summary(_landed(spark, folder))
+
+
+# -- fetch runs and saved pages ---------------------------------------------------------------
+
+
+def run_indicator_requests(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return feed.run_requests(read_fetch_runs(spark, folder))
+
+
+def run_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return fetch_audit.run_fetch_outcomes(read_fetch_runs(spark, folder), read_feed_pages(spark, folder))
+
+
+def page_audit(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return fetch_audit.page_audit(read_fetch_runs(spark, folder), read_feed_pages(spark, folder))
+
+
+def quarantine_bad_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the unusable saved attempts to their own table and return it."""
+    store = _store(spark, folder, "quarantine_bad_pages")
+    return _report("quarantined", store.replace("bad_pages", fetch_audit.quarantine_bad_pages(read_feed_pages(spark, folder))))
+
+
+# -- incremental maintenance ------------------------------------------------------------------
+
+
+def silver_merge_new_load(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Publish silver over the history, then upsert the new load into it."""
+    store = _store(spark, folder, "silver_merge_new_load")
+    existing = store.replace("silver", silver.silver_observations(store.landed()))
+    new_rows = landing_preview(spark, folder, load_ts)
+    return _report("silver", store.replace("silver", incremental.merge_into_silver(existing, new_rows)))
+
+
+def gold_incremental_refresh(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Publish silver, gold and latest KPIs over the history; then land the new load, merge it
+    into silver, and rebuild gold and latest KPIs for the touched countries only."""
+    store = _store(spark, folder, "gold_incremental_refresh")
+    old_silver = store.replace("silver", silver.silver_observations(store.landed()))
+    old_gold = store.replace("gold_metrics", gold.gold_metrics(old_silver))
+    old_latest = store.replace("gold_latest", gold.gold_kpis_latest(old_gold))
+    pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
+    refresh.land_load(store, pages, runs, load_ts)
+    new_rows = store.landed().where(F.col("ingestion_ts") == F.lit(load_ts).cast("timestamp"))
+    touched = store.replace("touched_countries", incremental.touched_by_load(old_silver, new_rows))
+    new_silver = store.replace("silver", incremental.merge_into_silver(old_silver, new_rows))
+    new_gold = store.replace("gold_metrics", incremental.refresh_gold_for(old_gold, new_silver, touched))
+    store.replace("gold_latest", incremental.refresh_latest_for(old_latest, new_gold, touched))
+    return new_gold
+
+
+def incoming_change_summary(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    configure(spark)
+    current = silver.silver_observations(read_landed(spark, folder))
+    return incremental.incoming_change_summary(current, landing_preview(spark, folder, load_ts))
+
+
+def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the landed table with the rows silver still needs and return it."""
+    store = _store(spark, folder, "bronze_compaction")
+    return _report("compacted", store.replace_landed(incremental.compact_landed(store.landed())))

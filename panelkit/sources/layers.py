@@ -82,17 +82,37 @@ class LayerStore:
         return self.spark.read.parquet(path)
 
     # -- landed layer -----------------------------------------------------------------
-    def _load_paths(self) -> list[str]:
-        rows = self._commits().where(F.col("layer") == "landed").select("path").distinct().collect()
-        return sorted(r["path"] for r in rows)
+    def _landed_paths(self) -> list[str]:
+        """The current base (the history, or the latest compacted copy) and the loads
+        committed after it."""
+        rows = (
+            self._commits()
+            .where(F.col("layer").isin("landed", "landed_base"))
+            .select("layer", "path", "committed_at")
+            .distinct()
+            .collect()
+        )
+        bases = sorted((r["committed_at"], r["path"]) for r in rows if r["layer"] == "landed_base")
+        if bases:
+            since, base = bases[-1]
+            loads = sorted({r["path"] for r in rows if r["layer"] == "landed" and r["committed_at"] > since})
+            return [base] + loads
+        return list(self.history) + sorted({r["path"] for r in rows if r["layer"] == "landed"})
 
     def landed(self) -> DataFrame:
-        """History plus every committed load, as (payload, indicator_id, source, ingestion_ts)."""
-        paths = list(self.history) + self._load_paths()
+        """The landed records as (payload, indicator_id, source, ingestion_ts)."""
+        paths = self._landed_paths()
         if not paths:
             return self.spark.createDataFrame([], LANDED_SCHEMA)
         return self.spark.read.schema(LANDED_SCHEMA).parquet(*paths).select(*LANDED_COLUMNS)
 
+    def replace_landed(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole landed table (history and loads) with ``rows``."""
+        path = self._new_folder("landed_base")
+        rows.select(*LANDED_COLUMNS).write.parquet(path)
+        self._commit([("landed_base", path, None, None)])
+        return self.landed()
+
     def landed_runs(self, load_ts: dt.datetime | None = None) -> DataFrame:
         """(load_ts, run_id) of every fetch run landed so far, optionally for one load time."""
         log = self._commits().where((F.col("layer") == "landed") & F.col("run_id").isNotNull())
