@@ -1,0 +1,151 @@
+"""Plain-Python versions of the silver and gold rules, used as brute-force oracles.
+
+They follow the rules row by row with the standard ``json`` module (which, like Spark,
+accepts bare NaN and Infinity tokens) and are only meant for the small tables tests use.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import re
+
+ISO3 = re.compile(r"\A[^\W\d_]{3}\Z")
+ASCII_DIGITS = re.compile(r"\A[0-9]+\Z")
+INT32_MAX = 2**31 - 1
+
+
+def _text(v):
+    """A JSON field read as text the way a string-typed field is read."""
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return json.dumps(v, separators=(",", ":"))
+
+
+def candidate(payload: str, indicator_id: str, ingestion_ts):
+    """The silver candidate of one landed row, or None."""
+    try:
+        rec = json.loads(payload)
+    except (ValueError, TypeError):
+        return None
+    if not isinstance(rec, dict):
+        return None
+    code = rec.get("countryiso3code")
+    if not (isinstance(code, str) and ISO3.match(code)):
+        return None
+    date = rec.get("date")
+    if isinstance(date, bool) or date is None or isinstance(date, (float, dict, list)):
+        return None
+    date_text = date if isinstance(date, str) else str(date)
+    if not ASCII_DIGITS.match(date_text) or int(date_text) > INT32_MAX:
+        return None
+    ind = rec.get("indicator") if isinstance(rec.get("indicator"), dict) else {}
+    cty = rec.get("country") if isinstance(rec.get("country"), dict) else {}
+    v = rec.get("value")
+    value = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+    d = rec.get("decimal")
+    decimal = d if isinstance(d, int) and not isinstance(d, bool) and -(2**31) <= d <= INT32_MAX else None
+    return {
+        "indicator_id": indicator_id,
+        "indicator_code": _text(ind.get("id")),
+        "indicator_name": _text(ind.get("value")),
+        "country_code2": _text(cty.get("id")),
+        "country_name": _text(cty.get("value")),
+        "country_iso3": code,
+        "year": int(date_text),
+        "value": value,
+        "unit": _text(rec.get("unit")),
+        "obs_status": _text(rec.get("obs_status")),
+        "decimal": decimal,
+        "ingestion_ts": ingestion_ts,
+    }
+
+
+def _byte_key(s):
+    return (1, b"") if s is None else (0, s.encode("utf-8"))
+
+
+def selection_key(c):
+    """Sort key whose minimum is the winning candidate."""
+    ts = c["ingestion_ts"]
+    v = c["value"]
+    ts_key = (1, 0) if ts is None else (0, -ts)
+    if v is None:
+        v_key = (2, 0.0)
+    elif math.isnan(v):
+        v_key = (0, 0.0)
+    else:
+        v_key = (1, -v)
+    rest = [_byte_key(c[k]) for k in ("indicator_code", "indicator_name", "country_code2", "country_name", "unit", "obs_status")]
+    dec = (1, 0) if c["decimal"] is None else (0, c["decimal"])
+    return (ts_key, v_key, *rest, dec)
+
+
+def silver(rows):
+    """rows: iterable of (payload, indicator_id, ingestion_ts as epoch micros or None)."""
+    best = {}
+    for payload, ind, ts in rows:
+        c = candidate(payload, ind, ts)
+        if c is None:
+            continue
+        k = (c["indicator_id"], c["country_iso3"], c["year"])
+        if k not in best or selection_key(c) < selection_key(best[k]):
+            best[k] = c
+    return best
+
+
+GOLD_IDS = {
+    "NY.GDP.MKTP.CD": "gdp_current_usd",
+    "NY.GDP.MKTP.KD.ZG": "gdp_growth_pct_ind",
+    "NY.GDP.PCAP.CD": "gdp_per_capita_ind",
+    "SP.POP.GROW": "population_growth_pct_ind",
+    "SP.POP.TOTL": "population_total",
+}
+
+
+def _growth(v, p):
+    if v is None or p is None or p == 0:
+        return None
+    return (v - p) / p
+
+
+def gold(silver_rows):
+    """Gold metrics keyed by (country_iso3, country_name, year)."""
+    groups = {}
+    for r in silver_rows:
+        k = (r["country_iso3"], r["country_name"], r["year"])
+        g = groups.setdefault(k, {c: None for c in GOLD_IDS.values()})
+        col = GOLD_IDS.get(r["indicator_id"])
+        if col is not None:
+            g[col] = r["value"]
+    out = {}
+    by_country = {}
+    for k in groups:
+        by_country.setdefault(k[0], []).append(k)
+    for code, keys in by_country.items():
+        keys.sort(key=lambda k: (k[2], (0, b"") if k[1] is None else (1, k[1].encode("utf-8"))))
+        prev = None
+        for k in keys:
+            g = dict(groups[k])
+            pop, gdp, pc = g["population_total"], g["gdp_current_usd"], g["gdp_per_capita_ind"]
+            if pc is not None:
+                g["gdp_per_capita"] = pc
+            elif gdp is not None and pop is not None and (pop > 0 or math.isnan(pop)):
+                g["gdp_per_capita"] = gdp / pop
+            else:
+                g["gdp_per_capita"] = None
+            pp = prev["population_total"] if prev else None
+            pg = prev["gdp_current_usd"] if prev else None
+            g["population_yoy_growth_calc"] = _growth(pop, pp)
+            g["gdp_yoy_growth_calc"] = _growth(gdp, pg)
+            pr = g["population_growth_pct_ind"]
+            gr = g["gdp_growth_pct_ind"]
+            g["population_yoy_growth"] = pr / 100.0 if pr is not None else g["population_yoy_growth_calc"]
+            g["gdp_yoy_growth"] = gr / 100.0 if gr is not None else g["gdp_yoy_growth_calc"]
+            out[k] = g
+            prev = groups[k]
+    return out
