@@ -68,3 +68,30 @@ def json_array_items(text: Column) -> Column:
     """Items of a JSON array as JSON text (a JSON null item gives SQL NULL); NULL when the
     text is not a JSON array."""
     return F.from_json(text, "array<string>")
+
+
+# A JSON number token (NaN and Infinity tokens included) right after a "value" key.
+VALUE_NUMBER_TOKEN = r'"value"\s*:\s*(-?(?:[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|NaN|Infinity))'
+
+
+def json_value_text(payload: Column, v: Column) -> Column:
+    """The ``value`` key of a payload as text: a string's content, a number's own JSON
+    spelling, ``true``/``false``, the JSON text of an array or object, NULL when null or absent.
+
+    A number's spelling is taken from the payload text (the parsed double would re-spell
+    ``1e3`` as ``1000.0``): the single number token following a ``"value"`` key, accepted
+    only when it reads back as the parsed number; otherwise the variant's own rendering.
+    """
+    t = json_type(v)
+    tokens = F.regexp_extract_all(payload, F.lit(VALUE_NUMBER_TOKEN), 1)
+    token = F.when(F.size(tokens) == 1, tokens[0])
+    parsed = F.try_variant_get(v, "$", "double")
+    token_ok = token.try_cast("double").eqNullSafe(parsed)
+    number_text = F.when(token_ok, token).otherwise(F.try_variant_get(v, "$", "string"))
+    return (
+        F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
+        .when(is_json_number(v), number_text)
+        .when(t == "STRING", F.try_variant_get(v, "$", "string"))
+        .when(t == "BOOLEAN", F.try_variant_get(v, "$", "string"))
+        .otherwise(F.get_json_object(payload, "$.value"))
+    )

@@ -15,6 +15,7 @@ from panelkit.functions.json import (
     RAW_TYPES_DDL,
     is_json_object,
     json_type,
+    json_value_text,
     parse_json_record,
     value_type_ok,
 )
@@ -57,9 +58,9 @@ def validate_observations(landed: DataFrame) -> DataFrame:
 
 def coerce_numeric(landed: DataFrame) -> DataFrame:
     """Per landed object row: the raw value as text and that text read as a number."""
-    p = _parsed(landed, f"value string, {MALFORMED} string", ["payload", "indicator_id", "ingestion_ts"])
+    p = _parsed(landed, f"value variant, {MALFORMED} string", ["payload", "indicator_id", "ingestion_ts"])
     out = p.where(is_json_object(F.col("r"))).select(
-        "payload", "indicator_id", "ingestion_ts", F.col("r.value").alias("value_raw")
+        "payload", "indicator_id", "ingestion_ts", json_value_text(F.col("payload"), F.col("r.value")).alias("value_raw")
     )
     return out.withColumn("value_num", text_to_double(F.col("value_raw")))
 

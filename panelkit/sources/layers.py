@@ -62,6 +62,28 @@ class LayerStore:
     def _new_folder(self, layer: str) -> str:
         return f"{self.root}/{layer}/v-{uuid.uuid4().hex}"
 
+    def write_folder(self, layer: str, df: DataFrame) -> str:
+        """Write ``df`` to a fresh, not yet committed folder of ``layer``; return its path."""
+        path = self._new_folder(layer)
+        df.write.parquet(path)
+        return path
+
+    def read_all(self, layer: str, extra: list[str] | None = None) -> DataFrame:
+        """Every committed folder of an appended layer (plus ``extra`` folders), as one table."""
+        rows = self._commits().where(F.col("layer") == layer).select("path").distinct().collect()
+        paths = sorted({r["path"] for r in rows} | set(extra or []))
+        return self.spark.read.parquet(*paths)
+
+    # -- stream batches ---------------------------------------------------------------
+    def has_batch(self, stream: str, batch_id: int) -> bool:
+        """Whether micro-batch ``batch_id`` of ``stream`` already committed."""
+        log = self._commits().where((F.col("layer") == f"batch:{stream}") & (F.col("run_id") == batch_id))
+        return log.limit(1).count() > 0
+
+    def commit_batch(self, stream: str, batch_id: int, entries: list[tuple]) -> None:
+        """Commit ``entries`` together with the marker of micro-batch ``batch_id``."""
+        self._commit(list(entries) + [(f"batch:{stream}", "", None, int(batch_id))])
+
     # -- replaced layers --------------------------------------------------------------
     def replace(self, layer: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new content of ``layer`` and return it read back."""

@@ -126,3 +126,11 @@ def test_no_python_udf_and_single_parse(spark):
     plan = silver.silver_observations(landed)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("from_json") == 1
+
+
+def test_coerce_numeric_keeps_number_spelling(spark):
+    payloads = ['{"value": 1e3}', '{"value": 68639195513.807}', '{"value": " 2 "}', '{"value": "1,5"}',
+                '{"value": true}', '{"value": null}', '{"indicator": {"value": "x"}, "value": 1.0}', "[]"]
+    rows = quality.coerce_numeric(_landed(spark, payloads)).collect()
+    assert [r["value_raw"] for r in rows] == ["1e3", "68639195513.807", " 2 ", "1,5", "true", None, "1.0"]
+    assert [r["value_num"] for r in rows] == [1000.0, 68639195513.807, 2.0, None, None, None, 1.0]
