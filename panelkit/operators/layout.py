@@ -1,0 +1,21 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    JSON parsing is CPU-bound and runs where the rows are. A table stored as a few large
+    row groups scans as a few tasks, leaving most cores idle; spreading the rows first puts
+    every core to work. With many input splits (the normal case for a large table) this
+    returns ``df`` unchanged and adds no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -21,13 +21,14 @@ from panelkit.functions.json import (
 )
 from panelkit.functions.values import ANY_DIGITS, ISO3_PATTERN, is_reported, text_to_double
 from panelkit.model import LANDED_COLUMNS, OBSERVATION_FIELDS
+from panelkit.operators.layout import spread_for_cpu
 from panelkit.operators.silver import flatten_records, rejection_reason
 
 OBJECT_ONLY_DDL = f"indicator struct<id: string>, {MALFORMED} string"
 
 
 def _parsed(landed: DataFrame, ddl: str, keep: list[str]) -> DataFrame:
-    return landed.select(*keep, F.inline(F.array(F.struct(parse_json_record(F.col("payload"), ddl).alias("r")))))
+    return spread_for_cpu(landed).select(*keep, F.inline(F.array(F.struct(parse_json_record(F.col("payload"), ddl).alias("r")))))
 
 
 def flag_numeric_value(landed: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def payload_shape_drift(landed: DataFrame) -> DataFrame:
     (one row per distinct key name), so the marker count is spread to it by a global window.
     """
     keys = F.map_keys(F.from_json(F.col("payload"), "map<string,string>"))
-    objs = landed.select(keys.alias("keys")).where(F.col("keys").isNotNull())
+    objs = spread_for_cpu(landed).select(keys.alias("keys")).where(F.col("keys").isNotNull())
     marked = F.concat(F.array_distinct("keys"), F.array(F.lit(None).cast("string")))
     counts = objs.select(F.explode(marked).alias("field")).groupBy("field").agg(F.count(F.lit(1)).alias("n"))
     expected = landed.sparkSession.createDataFrame([(k, True) for k in OBSERVATION_FIELDS], "field string, expected boolean")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.json import is_json_object, json_number, parse_json_record
 from panelkit.functions.values import ASCII_DIGITS, ISO3_PATTERN
 from panelkit.model import SERIES_KEY, SILVER_COLUMNS
+from panelkit.operators.layout import spread_for_cpu
 
 # Columns that break ties after load time and value, in silver column order.
 TIEBREAK_COLUMNS = [
@@ -40,7 +41,7 @@ def flatten_records(landed: DataFrame, keep: list[str] | None = None) -> DataFra
     keep = keep if keep is not None else ["indicator_id", "ingestion_ts"]
     # inline(array(struct)) makes the parsed struct one column that filters above cannot
     # re-inline, so each payload is parsed exactly once.
-    parsed = landed.select(
+    parsed = spread_for_cpu(landed).select(
         *keep,
         F.inline(F.array(F.struct(parse_json_record(F.col("payload")).alias("rec")))),
     )

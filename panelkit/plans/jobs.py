@@ -115,7 +115,9 @@ def fetch_runs_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_preview(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The rows a landing at ``load_ts`` would append, without writing them."""
-    return feed.land_feed_pages(read_feed_pages(spark, folder), read_fetch_runs(spark, folder), F.lit(load_ts))
+    configure(spark)
+    rows, _ = feed.prepare_landing(read_feed_pages(spark, folder), read_fetch_runs(spark, folder), F.lit(load_ts))
+    return rows
 
 
 # -- analytics over silver and gold ---------------------------------------------------------

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from panelkit.operators.gold import gold_kpis_latest, gold_metrics
 from panelkit.operators.silver import silver_observations
 from panelkit.sources.layers import LayerStore
-from panelkit.sources.pages import land_feed_pages, landing_runs
+from panelkit.sources.pages import prepare_landing
 
 STAGES = ("land", "silver", "gold_metrics", "gold_latest")
 
@@ -32,8 +32,7 @@ def land_load(store: LayerStore, pages: DataFrame, runs: DataFrame, load_ts: dt.
     """Land every complete fetch run as one load at ``load_ts``, at most once per load time."""
     if store.has_load(load_ts):
         return
-    run_ids = [r["run_id"] for r in landing_runs(pages, runs).collect()]
-    rows = land_feed_pages(pages, runs, F.lit(load_ts))
+    rows, run_ids = prepare_landing(pages, runs, F.lit(load_ts))
     store.append_load(rows, load_ts, run_ids)
 
 

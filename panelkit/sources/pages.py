@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.json import json_array_items
+from panelkit.operators.layout import spread_for_cpu
 from panelkit.model import DEFAULT_PER_PAGE, DEFAULT_YEARS_BACK
 
 PAGE_KEY = ["run_id", "request_no", "page"]
@@ -49,7 +50,7 @@ def run_requests(runs: DataFrame) -> DataFrame:
     )
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
+def page_facts(pages: DataFrame, with_records: bool = True) -> DataFrame:
     """Per attempt: the response shape, announced pages/total and record count, without body.
 
     Columns: page_fetch_id, run_id, request_no, indicator_id, page, attempt, http_status, ok
@@ -58,7 +59,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     meta_total, records (items of the second element when it is an array, else 0).
     """
     items = json_array_items(F.col("body"))
-    parsed = pages.select(
+    parsed = spread_for_cpu(pages).select(
         "page_fetch_id", "run_id", "request_no", "indicator_id", "page", "attempt", "http_status",
         "body", items.alias("items"),
     )
@@ -71,6 +72,8 @@ def page_facts(pages: DataFrame) -> DataFrame:
     first_obj = F.from_json(first, "map<string,variant>")
     meta = F.when(first_obj.isNotNull(), F.from_json(first, META_DDL))
     records = F.when(is_array2, F.coalesce(F.size(json_array_items(second)), F.lit(0))).otherwise(0)
+    if not with_records:
+        records = F.lit(None)
     return parsed.select(
         "page_fetch_id", "run_id", "request_no", "indicator_id", "page", "attempt", "http_status",
         F.coalesce(F.col("http_status") == 200, F.lit(False)).alias("ok"),
@@ -152,14 +155,25 @@ def page_records(pages: DataFrame, which: DataFrame) -> DataFrame:
     return recs.select("run_id", "request_no", F.coalesce(F.col("item"), F.lit("null")).alias("payload"))
 
 
-def land_feed_pages(pages: DataFrame, runs: DataFrame, load_time: Column) -> DataFrame:
-    """Landed rows (payload, indicator_id, source, ingestion_ts) for every complete run."""
-    facts = page_facts(pages)
-    verdicts = run_verdicts(runs, pages, facts).where(F.col("lands"))
-    which = record_pages(runs, facts).join(verdicts.select("run_id"), "run_id", "left_semi")
+def land_feed_pages(
+    pages: DataFrame, runs: DataFrame, load_time: Column, facts: DataFrame | None = None, run_ids: list | None = None
+) -> DataFrame:
+    """Landed rows (payload, indicator_id, source, ingestion_ts) for every complete run.
+
+    ``facts`` may pass precomputed page facts; ``run_ids`` the already known landing runs,
+    which are then pushed down to the page scan so only their bodies are read again.
+    """
+    facts = facts if facts is not None else page_facts(pages, with_records=False)
+    if run_ids is None:
+        landing = run_verdicts(runs, pages, facts).where(F.col("lands")).select("run_id")
+    else:
+        landing = runs.where(F.col("run_id").isin(list(run_ids))).select("run_id")
+        pages = pages.where(F.col("run_id").isin(list(run_ids)))
+    which = record_pages(runs, facts).join(landing, "run_id", "left_semi")
     recs = page_records(pages, which)
     reqs = run_requests(runs).select("run_id", "request_no", "indicator_id")
-    out = recs.join(reqs, ["run_id", "request_no"]).join(verdicts.select("run_id", "source_label"), "run_id")
+    labels = runs.select("run_id", "source_label").join(landing, "run_id", "left_semi")
+    out = recs.join(reqs, ["run_id", "request_no"]).join(labels, "run_id")
     return out.select(
         "payload",
         "indicator_id",
@@ -168,6 +182,18 @@ def land_feed_pages(pages: DataFrame, runs: DataFrame, load_time: Column) -> Dat
     )
 
 
-def landing_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
+def landing_runs(pages: DataFrame, runs: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Ids of the runs that land (complete under the landing rule)."""
-    return run_verdicts(runs, pages).where(F.col("lands")).select("run_id")
+    return run_verdicts(runs, pages, facts).where(F.col("lands")).select("run_id")
+
+
+def prepare_landing(pages: DataFrame, runs: DataFrame, load_time: Column) -> tuple[DataFrame, list]:
+    """The rows to land and the ids of the landing runs.
+
+    Page facts (one small row per attempt, no body) are checkpointed once and shared by the
+    verdicts and the choice of record pages; the run ids, one per fetch run, are collected
+    and pushed down to the page scan, so only landing runs' bodies are read again.
+    """
+    facts = page_facts(pages, with_records=False).checkpoint(eager=True)
+    run_ids = sorted(r["run_id"] for r in landing_runs(pages, runs, facts).collect())
+    return land_feed_pages(pages, runs, load_time, facts=facts, run_ids=run_ids), run_ids

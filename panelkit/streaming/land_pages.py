@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.sources.layers import LayerStore
-from panelkit.sources.pages import land_feed_pages, run_verdicts
+from panelkit.sources.pages import prepare_landing
 
 FEED_PAGES_DDL = (
     "page_fetch_id bigint, run_id bigint, request_no int, indicator_id string, page int, per_page int, "
@@ -50,11 +50,9 @@ class PageLander:
         if candidates:
             pages = store.read_all("received_pages", extra=[received_path]).where(F.col("run_id").isin(candidates))
             runs = self.runs.where(F.col("run_id").isin(candidates))
-            lands = [r["run_id"] for r in run_verdicts(runs, pages).where("lands").select("run_id").collect()]
+            now = dt.datetime.now(dt.timezone.utc)
+            rows, lands = prepare_landing(pages, runs, F.lit(now))
             if lands:
-                now = dt.datetime.now(dt.timezone.utc)
-                keep = F.col("run_id").isin(lands)
-                rows = land_feed_pages(pages.where(keep), runs.where(keep), F.lit(now))
                 path = store.write_folder("landed", rows)
                 commits += [("landed", path, now, int(r)) for r in lands]
         store.commit_batch("land_pages", batch_id, commits)
