@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from panelkit.functions.values import is_reported
 from panelkit.model import DEFAULT_INDICATORS
 
-REPORTED = is_reported(F.col("value"))
+def _reported() -> F.Column:
+    return is_reported(F.col("value"))
 
 
 def _count_if(cond) -> F.Column:
@@ -22,17 +23,17 @@ def _count_if(cond) -> F.Column:
 def obs_status_breakdown(silver: DataFrame) -> DataFrame:
     """Per (indicator_id, obs_status): rows and rows with a reported value."""
     return silver.groupBy("indicator_id", "obs_status").agg(
-        F.count(F.lit(1)).alias("row_count"), _count_if(REPORTED).alias("non_null_values")
+        F.count(F.lit(1)).alias("row_count"), _count_if(_reported()).alias("non_null_values")
     )
 
 
 def indicator_coverage(silver: DataFrame) -> DataFrame:
     """Per indicator: rows, reported rows, economies and year span of reported rows, share."""
-    rep_year = F.when(REPORTED, F.col("year"))
+    rep_year = F.when(_reported(), F.col("year"))
     out = silver.groupBy("indicator_id").agg(
         F.count(F.lit(1)).alias("row_count"),
-        _count_if(REPORTED).alias("non_null_rows"),
-        F.count_distinct(F.when(REPORTED, F.col("country_iso3"))).alias("economies"),
+        _count_if(_reported()).alias("non_null_rows"),
+        F.count_distinct(F.when(_reported(), F.col("country_iso3"))).alias("economies"),
         F.min(rep_year).alias("first_year"),
         F.max(rep_year).alias("last_year"),
     )
@@ -42,14 +43,14 @@ def indicator_coverage(silver: DataFrame) -> DataFrame:
 def coverage_by_year(silver: DataFrame) -> DataFrame:
     """Per (indicator_id, year): economies with a row, those reporting a value, and the share."""
     out = silver.groupBy("indicator_id", "year").agg(
-        F.count(F.lit(1)).alias("economies"), _count_if(REPORTED).alias("reporting")
+        F.count(F.lit(1)).alias("economies"), _count_if(_reported()).alias("reporting")
     )
     return out.withColumn("share", F.col("reporting") / F.col("economies"))
 
 
 def indicator_year_stats(silver: DataFrame) -> DataFrame:
     """Per (indicator_id, year): rows, reported values, and their min, max and mean."""
-    v = F.when(REPORTED, F.col("value"))
+    v = F.when(_reported(), F.col("value"))
     return silver.groupBy("indicator_id", "year").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count(v).alias("value_count"),
@@ -66,7 +67,7 @@ def approx_value_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFram
     rank; its sketch merges map-side, so no group is gathered into one task.
     """
     q = F.percentile_approx(F.col("value"), [0.1, 0.5, 0.9], accuracy)
-    out = silver.where(REPORTED).groupBy("indicator_id", "year").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    out = silver.where(_reported()).groupBy("indicator_id", "year").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return out.select(
         "indicator_id", "year", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")
     )
@@ -82,7 +83,7 @@ def approx_distinct_economies(cands: DataFrame, rsd: float = 0.01) -> DataFrame:
 def most_recent_values(silver: DataFrame) -> DataFrame:
     """Per (indicator_id, country_iso3): the greatest year with a reported value, that value
     and the country name of that row."""
-    rep = silver.where(REPORTED)
+    rep = silver.where(_reported())
     return rep.groupBy("indicator_id", "country_iso3").agg(
         F.max("year").alias("year"),
         F.max_by("value", "year").alias("value"),
@@ -92,17 +93,17 @@ def most_recent_values(silver: DataFrame) -> DataFrame:
 
 def stale_series(silver: DataFrame, cutoff_year: int = 2020) -> DataFrame:
     """Series whose last reported year is before ``cutoff_year``, or that never report."""
-    rep_year = F.when(REPORTED, F.col("year"))
+    rep_year = F.when(_reported(), F.col("year"))
     out = silver.groupBy("indicator_id", "country_iso3").agg(
         F.max(rep_year).alias("last_year"),
-        F.max_by(F.when(REPORTED, F.col("value")), rep_year).alias("last_value"),
+        F.max_by(F.when(_reported(), F.col("value")), rep_year).alias("last_value"),
     )
     return out.where(F.col("last_year").isNull() | (F.col("last_year") < cutoff_year))
 
 
 def series_gaps(silver: DataFrame) -> DataFrame:
     """Missing years strictly inside each series' reported span."""
-    rep = silver.where(REPORTED).select("indicator_id", "country_iso3", "year")
+    rep = silver.where(_reported()).select("indicator_id", "country_iso3", "year")
     spans = rep.groupBy("indicator_id", "country_iso3").agg(F.min("year").alias("f"), F.max("year").alias("l"))
     inner = spans.where(F.col("l") - F.col("f") >= 2).select(
         "indicator_id", "country_iso3", F.explode(F.sequence(F.col("f") + 1, F.col("l") - 1)).alias("year")
@@ -117,7 +118,7 @@ def economy_completeness(silver: DataFrame, indicators: list[str] | None = None)
     per_year = (
         silver.where(F.col("indicator_id").isin(ids))
         .groupBy("country_iso3", "year")
-        .agg(F.count_distinct(F.when(REPORTED, F.col("indicator_id"))).alias("reported"))
+        .agg(F.count_distinct(F.when(_reported(), F.col("indicator_id"))).alias("reported"))
     )
     complete = F.col("reported") == len(ids)
     return per_year.groupBy("country_iso3").agg(

@@ -16,14 +16,16 @@ from panelkit.model import SERIES_KEY
 from panelkit.operators.gold import gold_kpis_latest, gold_metrics
 from panelkit.operators.silver import pick_winners, silver_observations
 
-LOAD_ORDER = [F.col("ingestion_ts").asc_nulls_first()]
+def _load_order() -> list:
+    """Loads in time order, the NULL-time load first."""
+    return [F.col("ingestion_ts").asc_nulls_first()]
 
 
 def load_values(cands: DataFrame) -> DataFrame:
     """One row per (key, load) with its load value and whether it is the key's first load
     or differs from the previous load having the key."""
     per_load = pick_winners(cands, SERIES_KEY + ["ingestion_ts"]).select(*SERIES_KEY, "ingestion_ts", "value")
-    w = Window.partitionBy(*SERIES_KEY).orderBy(*LOAD_ORDER)
+    w = Window.partitionBy(*SERIES_KEY).orderBy(*_load_order())
     prev = F.lag("value").over(w)
     first = F.row_number().over(w) == 1
     return per_load.select(
@@ -38,7 +40,7 @@ def load_values(cands: DataFrame) -> DataFrame:
 def revision_history(cands: DataFrame) -> DataFrame:
     """Per key, each load that first delivered or changed its value, numbered from 1."""
     changes = load_values(cands).where(F.col("is_change"))
-    w = Window.partitionBy(*SERIES_KEY).orderBy(*LOAD_ORDER)
+    w = Window.partitionBy(*SERIES_KEY).orderBy(*_load_order())
     return changes.select(
         *SERIES_KEY,
         F.row_number().over(w).cast("int").alias("revision_no"),

@@ -149,3 +149,406 @@ def gold(silver_rows):
             out[k] = g
             prev = groups[k]
     return out
+
+
+# -- brute-force versions of the analytic queries --------------------------------------------
+
+POP_ID, GDP_ID = "SP.POP.TOTL", "NY.GDP.MKTP.CD"
+
+
+def rep(v):
+    """A value that is neither None nor NaN."""
+    return v is not None and not math.isnan(v)
+
+
+def indicator_coverage(silver_rows):
+    out = {}
+    for r in silver_rows:
+        o = out.setdefault(r["indicator_id"], {"row_count": 0, "non_null_rows": 0, "econ": set(), "years": []})
+        o["row_count"] += 1
+        if rep(r["value"]):
+            o["non_null_rows"] += 1
+            o["econ"].add(r["country_iso3"])
+            o["years"].append(r["year"])
+    return {
+        k: (o["row_count"], o["non_null_rows"], len(o["econ"]), min(o["years"], default=None),
+            max(o["years"], default=None), o["non_null_rows"] / o["row_count"])
+        for k, o in out.items()
+    }
+
+
+def coverage_by_year(silver_rows):
+    out = {}
+    for r in silver_rows:
+        o = out.setdefault((r["indicator_id"], r["year"]), [0, 0])
+        o[0] += 1
+        o[1] += rep(r["value"])
+    return {k: (a, b, b / a) for k, (a, b) in out.items()}
+
+
+def indicator_year_stats(silver_rows):
+    out = {}
+    for r in silver_rows:
+        out.setdefault((r["indicator_id"], r["year"]), []).append(r["value"])
+    res = {}
+    for k, vs in out.items():
+        good = [v for v in vs if rep(v)]
+        res[k] = (len(vs), len(good), min(good, default=None), max(good, default=None),
+                  sum(good) / len(good) if good else None)
+    return res
+
+
+def obs_status_breakdown(silver_rows):
+    out = {}
+    for r in silver_rows:
+        o = out.setdefault((r["indicator_id"], r["obs_status"]), [0, 0])
+        o[0] += 1
+        o[1] += rep(r["value"])
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def most_recent_values(silver_rows):
+    best = {}
+    for r in silver_rows:
+        if not rep(r["value"]):
+            continue
+        k = (r["indicator_id"], r["country_iso3"])
+        if k not in best or r["year"] > best[k][0]:
+            best[k] = (r["year"], r["value"], r["country_name"])
+    return best
+
+
+def stale_series(silver_rows, cutoff=2020):
+    last = {}
+    for r in silver_rows:
+        k = (r["indicator_id"], r["country_iso3"])
+        cur = last.setdefault(k, (None, None))
+        if rep(r["value"]) and (cur[0] is None or r["year"] > cur[0]):
+            last[k] = (r["year"], r["value"])
+    return {k: v for k, v in last.items() if v[0] is None or v[0] < cutoff}
+
+
+def series_gaps(silver_rows):
+    years = {}
+    for r in silver_rows:
+        if rep(r["value"]):
+            years.setdefault((r["indicator_id"], r["country_iso3"]), set()).add(r["year"])
+    out = {}
+    for (i, c), ys in years.items():
+        for y in range(min(ys) + 1, max(ys)):
+            if y not in ys:
+                out[(i, c, y)] = ()
+    return out
+
+
+def economy_completeness(silver_rows):
+    per = {}
+    for r in silver_rows:
+        if r["indicator_id"] not in GOLD_IDS:
+            continue
+        per.setdefault(r["country_iso3"], {}).setdefault(r["year"], set())
+        if rep(r["value"]):
+            per[r["country_iso3"]][r["year"]].add(r["indicator_id"])
+    out = {}
+    for c, ys in per.items():
+        complete = [y for y, s in ys.items() if len(s) == len(GOLD_IDS)]
+        out[c] = (len(ys), len(complete), max(complete, default=None))
+    return out
+
+
+def _newest_key(r, *cols):
+    ts = r["ingestion_ts"]
+    return ((1, 0) if ts is None else (0, -ts), *[_byte_key(r[c]) for c in cols])
+
+
+def country_dimension(silver_rows):
+    by = {}
+    for r in silver_rows:
+        by.setdefault(r["country_iso3"], []).append(r)
+    out = {}
+    for c, rows in by.items():
+        w = min(rows, key=lambda r: _newest_key(r, "country_name", "country_code2"))
+        years = [r["year"] for r in rows]
+        out[c] = (w["country_code2"], w["country_name"], min(years), max(years), len({r["indicator_id"] for r in rows}))
+    return out
+
+
+def indicator_dimension(silver_rows):
+    by = {}
+    for r in silver_rows:
+        by.setdefault(r["indicator_id"], []).append(r)
+    out = {}
+    for i, rows in by.items():
+        w = min(rows, key=lambda r: _newest_key(r, "indicator_name", "indicator_code"))
+        years = [r["year"] for r in rows]
+        out[i] = (w["indicator_code"], w["indicator_name"], len({r["country_iso3"] for r in rows}), min(years), max(years))
+    return out
+
+
+def _levels(silver_rows):
+    lv = {}
+    for r in silver_rows:
+        if r["indicator_id"] in (POP_ID, GDP_ID):
+            d = lv.setdefault((r["country_iso3"], r["year"]), {"pop": None, "gdp": None})
+            d["pop" if r["indicator_id"] == POP_ID else "gdp"] = r["value"]
+    return lv
+
+
+def annual_growth_strict(silver_rows):
+    lv = _levels(silver_rows)
+
+    def g(v, p):
+        return (v - p) / p if rep(v) and rep(p) and p != 0 else None
+
+    out = {}
+    for (c, y), d in lv.items():
+        prev = lv.get((c, y - 1), {"pop": None, "gdp": None})
+        out[(c, y)] = (g(d["pop"], prev["pop"]), g(d["gdp"], prev["gdp"]))
+    return out
+
+
+def cagr_first_last(silver_rows):
+    per = {}
+    for r in silver_rows:
+        if r["indicator_id"] in (POP_ID, GDP_ID):
+            d = per.setdefault(r["country_iso3"], {POP_ID: {}, GDP_ID: {}})
+            if rep(r["value"]):
+                d[r["indicator_id"]][r["year"]] = r["value"]
+    out = {}
+    for c, d in per.items():
+        row = []
+        for i in (POP_ID, GDP_ID):
+            ys = d[i]
+            if not ys:
+                row += [None, None, None]
+                continue
+            fy, ly = min(ys), max(ys)
+            first, last = ys[fy], ys[ly]
+            ok = ly != fy and first > 0 and last >= 0
+            row += [fy, ly, (last / first) ** (1 / (ly - fy)) - 1 if ok else None]
+        out[c] = tuple(row)
+    return out
+
+
+def dense_country_year_panel(silver_rows):
+    span, seen = {}, set()
+    for r in silver_rows:
+        c = r["country_iso3"]
+        lo, hi = span.get(c, (r["year"], r["year"]))
+        span[c] = (min(lo, r["year"]), max(hi, r["year"]))
+        seen.add((c, r["year"]))
+    lv = _levels(silver_rows)
+    out = {}
+    for c, (lo, hi) in span.items():
+        for y in range(lo, hi + 1):
+            d = lv.get((c, y), {"pop": None, "gdp": None})
+            out[(c, y)] = ((c, y) in seen, d["pop"], d["gdp"])
+    return out
+
+
+def forward_filled_panel(panel):
+    out = {}
+    for c in sorted({k[0] for k in panel}):
+        years = sorted(y for cc, y in panel if cc == c)
+        lp = lg = (None, None)
+        for y in years:
+            _, p, g = panel[(c, y)]
+            if rep(p):
+                lp = (p, y)
+            if rep(g):
+                lg = (g, y)
+            out[(c, y)] = (lp[0], lp[1], lg[0], lg[1])
+    return out
+
+
+def rolling_gdp_growth_3y(gold_rows):
+    by = {}
+    for k, g in gold_rows.items():
+        by.setdefault(k[0], []).append((k[2], g["gdp_yoy_growth"]))
+    out = {}
+    for k in gold_rows:
+        vals = [v for y, v in by[k[0]] if k[2] - 2 <= y <= k[2] and rep(v)]
+        out[k] = (len(vals), sum(vals) / len(vals) if vals else None)
+    return out
+
+
+def top_gdp_per_capita_by_year(gold_rows, k=10):
+    by = {}
+    for key, g in gold_rows.items():
+        if rep(g["gdp_per_capita"]):
+            by.setdefault(key[2], []).append((key, g["gdp_per_capita"]))
+    out = {}
+    for y, rows in by.items():
+        for key, v in rows:
+            rank = 1 + sum(1 for _, w in rows if w > v)
+            if rank <= k:
+                out[(y, key[0], key[1])] = (rank, v)
+    return out
+
+
+def latest_non_null_kpis(gold_rows):
+    out = {}
+    for key, g in gold_rows.items():
+        o = out.setdefault(key[0], {})
+        for c in ("gdp_per_capita", "population_yoy_growth", "gdp_yoy_growth"):
+            if rep(g[c]):
+                cand = (key[2], g[c])
+                if c not in o or cand > o[c]:
+                    o[c] = cand
+    res = {}
+    for c, o in out.items():
+        row = []
+        for col in ("gdp_per_capita", "population_yoy_growth", "gdp_yoy_growth"):
+            row += list(o.get(col, (None, None)))
+        res[c] = tuple(row)
+    return res
+
+
+def kpi_source_breakdown(gold_rows):
+    out = {}
+    trip = (("gdp_per_capita_ind", "gdp_per_capita"), ("population_growth_pct_ind", "population_yoy_growth"),
+            ("gdp_growth_pct_ind", "gdp_yoy_growth"))
+    for key, g in gold_rows.items():
+        o = out.setdefault(key[2], [0] * 10)
+        o[0] += 1
+        for i, (r, f) in enumerate(trip):
+            if g[r] is not None:
+                o[1 + 3 * i] += 1
+            elif g[f] is not None:
+                o[2 + 3 * i] += 1
+            else:
+                o[3 + 3 * i] += 1
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def growth_discrepancy_audit(gold_rows, d=0.02):
+    out = {}
+    for key, g in gold_rows.items():
+        for m, pct, calc in (("population", "population_growth_pct_ind", "population_yoy_growth_calc"),
+                             ("gdp", "gdp_growth_pct_ind", "gdp_yoy_growth_calc")):
+            if rep(g[pct]) and rep(g[calc]):
+                diff = g[pct] / 100.0 - g[calc]
+                if abs(diff) > d:
+                    out[(m, *key)] = (g[pct] / 100.0, g[calc], diff)
+    return out
+
+
+def per_capita_discrepancy_audit(gold_rows, r=0.01):
+    out = {}
+    for key, g in gold_rows.items():
+        pc, gdp, pop = g["gdp_per_capita_ind"], g["gdp_current_usd"], g["population_total"]
+        if rep(pc) and rep(gdp) and pop is not None and (math.isnan(pop) or pop > 0):
+            ratio = gdp / pop
+            rel = (pc - ratio) / abs(ratio) if ratio != 0 else None
+            if rel is not None and (math.isnan(rel) or abs(rel) > r):
+                out[key] = (pc, ratio, rel)
+    return out
+
+
+# -- vintage history -----------------------------------------------------------------------
+
+
+def load_values(raw_rows):
+    """{key: [(ts, load value)] in load order} from per-load winners."""
+    per = {}
+    for payload, ind, ts in raw_rows:
+        c = candidate(payload, ind, ts)
+        if c is None:
+            continue
+        k = (c["indicator_id"], c["country_iso3"], c["year"])
+        slot = per.setdefault(k, {})
+        if ts not in slot or selection_key(c) < selection_key(slot[ts]):
+            slot[ts] = c
+    out = {}
+    for k, slot in per.items():
+        order = sorted(slot, key=lambda t: (t is not None, t if t is not None else 0))
+        out[k] = [(t, slot[t]["value"]) for t in order]
+    return out
+
+
+def _same(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    return (math.isnan(a) and math.isnan(b)) or a == b
+
+
+def revision_history(lv):
+    out = {}
+    for k, loads in lv.items():
+        n, prev = 0, None
+        for i, (t, v) in enumerate(loads):
+            if i == 0 or not _same(v, prev):
+                n += 1
+                out[(*k, n)] = (t, v, None if i == 0 else prev)
+            prev = v
+    return out
+
+
+def load_change_log(lv):
+    out = {}
+    for k, loads in lv.items():
+        prev = None
+        for i, (t, v) in enumerate(loads):
+            o = out.setdefault((t, k[0]), [0, 0, 0, 0])
+            o[0] += 1
+            if i == 0:
+                o[1] += 1
+            elif not _same(v, prev):
+                o[2] += 1
+            else:
+                o[3] += 1
+            prev = v
+    return {k: tuple(v) for k, v in out.items()}
+
+
+# -- audits of raw payloads ----------------------------------------------------------------
+
+
+def parse_object(payload):
+    try:
+        rec = json.loads(payload)
+    except (ValueError, TypeError):
+        return None
+    return rec if isinstance(rec, dict) else None
+
+
+def value_ok(rec):
+    if rec is None:
+        return False
+    if "value" not in rec:
+        return True
+    v = rec["value"]
+    return v is None or isinstance(v, (bool, int, float))
+
+
+def validate(rec):
+    if rec is None:
+        return (False, False, False, False)
+    code = rec.get("countryiso3code")
+    code_ok = isinstance(code, str) and len(code) == 3 and all(ch.isalpha() for ch in code)
+    date = rec.get("date")
+    year_ok = isinstance(date, str) and len(date) > 0 and all(ch.isdecimal() for ch in date)
+    vok = value_ok(rec)
+    return (code_ok, year_ok, vok, code_ok and year_ok and vok)
+
+
+def reject_reason(payload, ind, ts):
+    rec = parse_object(payload)
+    if rec is None:
+        return "not_object"
+    code = rec.get("countryiso3code")
+    if not (isinstance(code, str) and ISO3.match(code)):
+        return "bad_country_code"
+    if candidate(payload, ind, ts) is None:
+        return "bad_year"
+    return None
+
+
+def payload_shape_drift(payloads):
+    expected = ["indicator", "country", "countryiso3code", "date", "value", "unit", "obs_status", "decimal"]
+    objs = [o for o in (parse_object(p) for p in payloads) if o is not None]
+    counts = {k: 0 for k in expected}
+    for o in objs:
+        for k in set(o):
+            counts[k] = counts.get(k, 0) + 1
+    return {k: (k in expected, n, len(objs) - n) for k, n in counts.items()}
