@@ -146,13 +146,45 @@ def record_pages(runs: DataFrame, facts: DataFrame) -> DataFrame:
     return carrying.select("page_fetch_id", "run_id", "request_no")
 
 
+# A bare NaN / Infinity token can only follow '[', ':' or ',' (white space allowed). Spark
+# re-serialises such a token as the *string* "NaN", so pages that may hold one are split by
+# a small Python helper instead, which writes the token back as it was.
+NON_NUMERIC_TOKEN = r"[\[:,]\s*-?(?:NaN|Infinity)\b"
+RECORDS_DDL = "run_id bigint, request_no int, payload string"
+
+
+def _split_records(batches):
+    """mapInPandas helper: one row per item of each page body's second element."""
+    import json
+
+    import pandas as pd
+
+    for pdf in batches:
+        runs, reqs, payloads = [], [], []
+        for run_id, request_no, body in zip(pdf["run_id"], pdf["request_no"], pdf["body"]):
+            doc = json.loads(body)
+            items = doc[1] if isinstance(doc, list) and len(doc) >= 2 and isinstance(doc[1], list) else []
+            for item in items:
+                runs.append(run_id)
+                reqs.append(request_no)
+                payloads.append(json.dumps(item, ensure_ascii=False, separators=(",", ":")))
+        yield pd.DataFrame({"run_id": runs, "request_no": reqs, "payload": payloads})
+
+
 def page_records(pages: DataFrame, which: DataFrame) -> DataFrame:
     """Explode the records of the pages listed in ``which`` (page_fetch_id, run_id,
     request_no): one row per item of the second element, a JSON null item as 'null'."""
-    chosen = pages.join(which.select("page_fetch_id"), "page_fetch_id", "left_semi")
+    chosen = pages.join(which.select("page_fetch_id"), "page_fetch_id", "left_semi").select(
+        "run_id", "request_no", "body"
+    )
+    special = F.col("body").rlike(NON_NUMERIC_TOKEN)
     second = json_array_items(F.col("body"))[1]
-    recs = chosen.select("run_id", "request_no", F.explode(json_array_items(second)).alias("item"))
-    return recs.select("run_id", "request_no", F.coalesce(F.col("item"), F.lit("null")).alias("payload"))
+    plain = chosen.where(~special).select(
+        "run_id", "request_no", F.explode(json_array_items(second)).alias("item")
+    )
+    plain = plain.select("run_id", "request_no", F.coalesce(F.col("item"), F.lit("null")).alias("payload"))
+    tokens = chosen.where(special).mapInPandas(_split_records, RECORDS_DDL)
+    return plain.unionByName(tokens)
 
 
 def land_feed_pages(

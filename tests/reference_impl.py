@@ -552,3 +552,60 @@ def payload_shape_drift(payloads):
         for k in set(o):
             counts[k] = counts.get(k, 0) + 1
     return {k: (k in expected, n, len(objs) - n) for k, n in counts.items()}
+
+
+# -- saved response pages ------------------------------------------------------------------
+
+
+def _load_body(body):
+    """('ok', value) for valid JSON, ('bad', None) otherwise."""
+    if body is None:
+        return ("bad", None)
+    try:
+        return ("ok", json.loads(body))
+    except ValueError:
+        return ("bad", None)
+
+
+def requests_of(run):
+    items = [x.strip() for x in run["indicators"].split(",")]
+    return [x for x in items if x]
+
+
+def landing(pages, runs):
+    """{run_id: (lands, [record json texts with requested id])} under the landing rule."""
+    by_run = {}
+    for p in pages:
+        by_run.setdefault(p["run_id"], []).append(p)
+    out = {}
+    for run in runs:
+        rid = run["run_id"]
+        resp = {}
+        for p in sorted(by_run.get(rid, []), key=lambda p: p["attempt"]):
+            if p["http_status"] == 200:
+                resp.setdefault((p["request_no"], p["page"]), p)
+        invalid = any(_load_body(p["body"])[0] == "bad" for p in resp.values())
+        complete, records = True, []
+        for no, ind in enumerate(requests_of(run), start=1):
+            p1 = resp.get((no, 1))
+            if p1 is None:
+                complete = False
+                continue
+            state, doc = _load_body(p1["body"])
+            pages_due = 1
+            if state == "ok" and isinstance(doc, list) and len(doc) >= 2:
+                meta = doc[0]
+                if isinstance(meta, dict) and isinstance(meta.get("pages"), int) and not isinstance(meta.get("pages"), bool):
+                    pages_due = meta["pages"]
+                if isinstance(doc[1], list):
+                    records += [(r, ind) for r in doc[1]]
+            for page in range(2, pages_due + 1):
+                pp = resp.get((no, page))
+                if pp is None:
+                    complete = False
+                    continue
+                st, d = _load_body(pp["body"])
+                if st == "ok" and isinstance(d, list) and len(d) >= 2 and isinstance(d[1], list):
+                    records += [(r, ind) for r in d[1]]
+        out[rid] = (complete and not invalid, records)
+    return out
