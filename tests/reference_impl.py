@@ -609,3 +609,95 @@ def landing(pages, runs):
                     records += [(r, ind) for r in d[1]]
         out[rid] = (complete and not invalid, records)
     return out
+
+
+def candidates(raw_rows):
+    out = []
+    for payload, ind, ts in raw_rows:
+        c = candidate(payload, ind, ts)
+        if c is not None:
+            out.append(c)
+    return out
+
+
+def country_name_variants(cands):
+    by = {}
+    for c in cands:
+        if c["country_name"] is None:
+            continue
+        by.setdefault(c["country_iso3"], []).append(c)
+    out = {}
+    for code, rows in by.items():
+        names = sorted({r["country_name"] for r in rows}, key=lambda s: s.encode("utf-8"))
+        if len(names) < 2:
+            continue
+        newest = min(rows, key=lambda r: _newest_key(r, "country_name"))
+        out[code] = (len(names), names, newest["country_name"])
+    return out
+
+
+def same_load_conflicts(cands):
+    by = {}
+    for c in cands:
+        if c["ingestion_ts"] is None:
+            continue
+        by.setdefault((c["indicator_id"], c["country_iso3"], c["year"], c["ingestion_ts"]), []).append(c["value"])
+    out = {}
+    for k, vs in by.items():
+        distinct = []
+        for v in vs:
+            if not any(_same(v, d) for d in distinct):
+                distinct.append(v)
+        if len(vs) >= 2 and len(distinct) >= 2:
+            good = [v for v in vs if rep(v)]
+            out[k] = (len(vs), len(distinct), min(good, default=None), max(good, default=None))
+    return out
+
+
+def indicator_id_mismatches(raw):
+    out = {}
+    for r in raw:
+        rec = parse_object(r["payload"])
+        if rec is None:
+            continue
+        ind = rec.get("indicator")
+        code = ind.get("id") if isinstance(ind, dict) else None
+        code = _text(code)
+        if code is not None and code == r["indicator_id"]:
+            continue
+        o = out.setdefault((r["indicator_id"], code), [0, []])
+        o[0] += 1
+        if r["ingestion_ts"] is not None:
+            o[1].append(r["ingestion_ts"])
+    return {k: (n, min(ts, default=None), max(ts, default=None)) for k, (n, ts) in out.items()}
+
+
+def load_summary(raw):
+    out = {}
+    for r in raw:
+        o = out.setdefault((r["ingestion_ts"], r["source"]), [0, set(), 0])
+        o[0] += 1
+        o[1].add(r["indicator_id"])
+        o[2] += parse_object(r["payload"]) is not None
+    return {k: (a, len(b), c) for k, (a, b, c) in out.items()}
+
+
+def exact_duplicate_rows(raw):
+    out = {}
+    for r in raw:
+        k = (r["payload"], r["indicator_id"], r["source"], r["ingestion_ts"])
+        out[k] = out.get(k, 0) + 1
+    return {k: n for k, n in out.items() if n >= 2}
+
+
+def validation_summary(raw, silver_rows):
+    out = {}
+    for r in raw:
+        o = out.setdefault(r["indicator_id"], [0, 0, 0, 0, 0])
+        reason = reject_reason(r["payload"], r["indicator_id"], None)
+        o[0] += 1
+        o[{"not_object": 1, "bad_country_code": 2, "bad_year": 3, None: 4}[reason]] += 1
+    per = {}
+    for s in silver_rows:
+        per[s["indicator_id"]] = per.get(s["indicator_id"], 0) + 1
+    return {k: (*v, per.get(k, 0)) for k, v in out.items()}
