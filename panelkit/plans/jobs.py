@@ -46,16 +46,14 @@ def silver_observations(spark: SparkSession, folder: str) -> DataFrame:
 def gold_country_year_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver, then the gold metrics from it."""
     store = _store(spark, folder, "gold_country_year_metrics")
-    s = store.replace("silver", silver.silver_observations(store.landed()))
-    return store.replace("gold_metrics", gold.gold_metrics(s))
+    return store.replace("gold_metrics", gold.gold_metrics(silver.silver_observations(store.landed())))
 
 
 def gold_kpis_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver and gold metrics, then publish each country's latest rows."""
     store = _store(spark, folder, "gold_kpis_latest")
-    s = store.replace("silver", silver.silver_observations(store.landed()))
-    m = store.replace("gold_metrics", gold.gold_metrics(s))
-    return store.replace("gold_latest", gold.gold_kpis_latest(m))
+    metrics = gold.gold_metrics(silver.silver_observations(store.landed()))
+    return store.replace("gold_latest", gold.gold_kpis_latest(metrics))
 
 
 def land_feed_pages(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
@@ -87,20 +85,20 @@ class StopRefresh(RuntimeError):
 
 
 def refresh_after_stop(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """A refresh interrupted before each of its stages in turn and restarted every time
-    with the same load time; returns the latest KPIs of the final, completed run."""
+    """A refresh stopped after landing and publishing silver, then started again with the
+    same load time; returns the latest KPIs of the completed run. The restart finds the load
+    committed and lands nothing twice, then rebuilds silver and gold from the landed table."""
     store = _store(spark, folder, "refresh_after_stop")
     pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
-    for stage in refresh.STAGES[1:]:
 
-        def stop(current: str, at: str = stage) -> None:
-            if current == at:
-                raise StopRefresh(at)
+    def stop(current: str) -> None:
+        if current == "gold_metrics":
+            raise StopRefresh(current)
 
-        try:
-            refresh.daily_refresh(store, pages, runs, load_ts, stop_before=stop)
-        except StopRefresh:
-            log.info("refresh stopped before %s; restarting", stage)
+    try:
+        refresh.daily_refresh(store, pages, runs, load_ts, stop_before=stop)
+    except StopRefresh:
+        log.info("refresh stopped before gold_metrics; restarting")
     return refresh.daily_refresh(store, pages, runs, load_ts)
 
 

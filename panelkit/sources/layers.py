@@ -1,14 +1,18 @@
 """The layer tables of one deployment, kept as Parquet folders under a shared root.
 
-Every write goes to a fresh folder and becomes visible only when a one-row entry is appended
-to a small commit log afterwards. A stopped write therefore leaves an orphan folder that no
-reader sees, and a restarted step simply writes again. Nothing is ever deleted.
+Every write goes to a fresh folder and becomes visible only when a one-row-per-entry file is
+appended to a small commit log afterwards. A stopped write therefore leaves an orphan folder
+that no reader sees, and a restarted step simply writes again. Nothing is ever deleted.
 
 * ``landed``: the append-only landed records. It is the given history folders (for example
   an existing ``raw_observations`` table) plus every committed load. A load commits together
   with the ids of the fetch runs it landed, which makes landing exactly-once per load time.
+  A compaction commits a new base that replaces the history and earlier loads.
 * ``silver``, ``gold_metrics``, ``gold_latest`` and any other layer: replaced whole (or per
   country, see ``plans.incremental``) by committing a new folder.
+
+The commit log is metadata (one row per commit entry). It is read once per store object and
+then kept up to date by the store's own commits; one refresh runs at a time per root.
 """
 
 from __future__ import annotations
@@ -18,8 +22,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelkit.model import LANDED_COLUMNS, LANDED_SCHEMA
 
@@ -27,37 +30,55 @@ COMMIT_SCHEMA = StructType(
     [
         StructField("layer", StringType()),
         StructField("path", StringType()),
-        StructField("load_ts", TimestampType()),
+        StructField("load_us", LongType()),
         StructField("run_id", LongType()),
-        StructField("committed_at", TimestampType()),
+        StructField("committed_us", LongType()),
     ]
 )
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _micros(ts: dt.datetime | None) -> int | None:
+    if ts is None:
+        return None
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    return (ts - _EPOCH) // dt.timedelta(microseconds=1)
+
 
 @dataclass
 class LayerStore:
     spark: SparkSession
     root: str
     history: list[str] = field(default_factory=list)
+    _log: list[tuple] | None = field(default=None, repr=False)
 
     # -- commit log -------------------------------------------------------------------
     @property
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log_path)
-        except Exception as exc:  # the log does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
-            raise
+    def _entries(self) -> list[tuple]:
+        """(layer, path, load_us, run_id, committed_us) of every commit entry, oldest first."""
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log_path).collect()
+            except Exception as exc:  # the log does not exist before the first commit
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                rows = []
+            self._log = sorted((tuple(r) for r in rows), key=lambda e: (e[4], e[1]))
+        return self._log
 
     def _commit(self, rows: list[tuple]) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        data = [(layer, path, load_ts, run_id, now) for layer, path, load_ts, run_id in rows]
+        now = _micros(dt.datetime.now(dt.timezone.utc))
+        last = max((e[4] for e in self._entries()), default=0)
+        now = max(now, last + 1)
+        data = [(layer, path, _micros(load_ts), run_id, now) for layer, path, load_ts, run_id in rows]
         # One small file per commit: the append becomes visible as a single file move.
         self.spark.createDataFrame(data, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+        self._entries().extend(data)
 
     def _new_folder(self, layer: str) -> str:
         return f"{self.root}/{layer}/v-{uuid.uuid4().hex}"
@@ -70,15 +91,13 @@ class LayerStore:
 
     def read_all(self, layer: str, extra: list[str] | None = None) -> DataFrame:
         """Every committed folder of an appended layer (plus ``extra`` folders), as one table."""
-        rows = self._commits().where(F.col("layer") == layer).select("path").distinct().collect()
-        paths = sorted({r["path"] for r in rows} | set(extra or []))
+        paths = sorted({e[1] for e in self._entries() if e[0] == layer} | set(extra or []))
         return self.spark.read.parquet(*paths)
 
     # -- stream batches ---------------------------------------------------------------
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether micro-batch ``batch_id`` of ``stream`` already committed."""
-        log = self._commits().where((F.col("layer") == f"batch:{stream}") & (F.col("run_id") == batch_id))
-        return log.limit(1).count() > 0
+        return any(e[0] == f"batch:{stream}" and e[3] == batch_id for e in self._entries())
 
     def commit_batch(self, stream: str, batch_id: int, entries: list[tuple]) -> None:
         """Commit ``entries`` together with the marker of micro-batch ``batch_id``."""
@@ -87,15 +106,13 @@ class LayerStore:
     # -- replaced layers --------------------------------------------------------------
     def replace(self, layer: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new content of ``layer`` and return it read back."""
-        path = self._new_folder(layer)
-        df.write.parquet(path)
+        path = self.write_folder(layer, df)
         self._commit([(layer, path, None, None)])
         return self.spark.read.parquet(path)
 
     def current_path(self, layer: str) -> str | None:
-        log = self._commits().where(F.col("layer") == layer)
-        last = log.orderBy(F.col("committed_at").desc(), F.col("path").desc()).select("path").limit(1).collect()
-        return last[0]["path"] if last else None
+        paths = [e[1] for e in self._entries() if e[0] == layer]
+        return paths[-1] if paths else None
 
     def read(self, layer: str) -> DataFrame:
         path = self.current_path(layer)
@@ -107,19 +124,15 @@ class LayerStore:
     def _landed_paths(self) -> list[str]:
         """The current base (the history, or the latest compacted copy) and the loads
         committed after it."""
-        rows = (
-            self._commits()
-            .where(F.col("layer").isin("landed", "landed_base"))
-            .select("layer", "path", "committed_at")
-            .distinct()
-            .collect()
-        )
-        bases = sorted((r["committed_at"], r["path"]) for r in rows if r["layer"] == "landed_base")
-        if bases:
-            since, base = bases[-1]
-            loads = sorted({r["path"] for r in rows if r["layer"] == "landed" and r["committed_at"] > since})
-            return [base] + loads
-        return list(self.history) + sorted({r["path"] for r in rows if r["layer"] == "landed"})
+        entries = self._entries()
+        bases = [e for e in entries if e[0] == "landed_base"]
+        since = bases[-1][4] if bases else None
+        loads = []
+        for e in entries:
+            if e[0] == "landed" and (since is None or e[4] > since) and e[1] not in loads:
+                loads.append(e[1])
+        base = [bases[-1][1]] if bases else list(self.history)
+        return base + loads
 
     def landed(self) -> DataFrame:
         """The landed records as (payload, indicator_id, source, ingestion_ts)."""
@@ -130,29 +143,26 @@ class LayerStore:
 
     def replace_landed(self, rows: DataFrame) -> DataFrame:
         """Replace the whole landed table (history and loads) with ``rows``."""
-        path = self._new_folder("landed_base")
-        rows.select(*LANDED_COLUMNS).write.parquet(path)
+        path = self.write_folder("landed_base", rows.select(*LANDED_COLUMNS))
         self._commit([("landed_base", path, None, None)])
         return self.landed()
 
-    def landed_runs(self, load_ts: dt.datetime | None = None) -> DataFrame:
-        """(load_ts, run_id) of every fetch run landed so far, optionally for one load time."""
-        log = self._commits().where((F.col("layer") == "landed") & F.col("run_id").isNotNull())
-        if load_ts is not None:
-            log = log.where(F.col("load_ts") == F.lit(load_ts).cast("timestamp"))
-        return log.select("load_ts", "run_id").distinct()
+    def landed_run_ids(self, load_ts: dt.datetime | None = None) -> set[int]:
+        """Ids of the fetch runs landed so far, optionally only those of one load time."""
+        want = _micros(load_ts)
+        return {
+            e[3] for e in self._entries()
+            if e[0] == "landed" and e[3] is not None and (want is None or e[2] == want)
+        }
 
     def has_load(self, load_ts: dt.datetime) -> bool:
         """Whether a load at ``load_ts`` is committed."""
-        log = self._commits().where(
-            (F.col("layer") == "landed") & (F.col("load_ts") == F.lit(load_ts).cast("timestamp"))
-        )
-        return log.limit(1).count() > 0
+        want = _micros(load_ts)
+        return any(e[0] == "landed" and e[2] == want for e in self._entries())
 
     def append_load(self, rows: DataFrame, load_ts: dt.datetime, run_ids: list[int]) -> str:
         """Append one load (possibly empty) and record the runs it landed, in that order."""
-        path = self._new_folder("landed")
-        rows.select(*LANDED_COLUMNS).write.parquet(path)
+        path = self.write_folder("landed", rows.select(*LANDED_COLUMNS))
         entries = [("landed", path, load_ts, int(r)) for r in run_ids] or [("landed", path, load_ts, None)]
         self._commit(entries)
         return path

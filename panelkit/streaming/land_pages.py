@@ -44,7 +44,7 @@ class PageLander:
             return
         received_path = store.write_folder("received_pages", batch)
         touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
-        landed_before = {r["run_id"] for r in store.landed_runs().collect()}
+        landed_before = store.landed_run_ids()
         candidates = [r for r in touched if r not in landed_before]
         commits = [("received_pages", received_path, None, None)]
         if candidates:
