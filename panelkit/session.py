@@ -38,3 +38,11 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder name, unique to this call, under the shared root for a job's tables."""
     return f"{shared_root(spark)}/panelkit/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: ``checkpoint()`` into the cluster's checkpoint
+    folder when one is configured, else keep it cached for reuse within this application."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.cache()

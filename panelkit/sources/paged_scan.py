@@ -23,14 +23,20 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 import time
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from panelkit.model import DEFAULT_PER_PAGE
 
+# The source's classes travel to the Python workers by value, so the workers need nothing of
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAGE_ROW_DDL = (
     "request_no int, indicator_id string, page int, per_page int, attempt int, "
     "fetched_at timestamp, http_status int, body string"

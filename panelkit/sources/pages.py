@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.json import json_array_items
 from panelkit.operators.layout import spread_for_cpu
+from panelkit.session import materialize
 from panelkit.model import DEFAULT_PER_PAGE, DEFAULT_YEARS_BACK
 
 PAGE_KEY = ["run_id", "request_no", "page"]
@@ -153,22 +154,29 @@ NON_NUMERIC_TOKEN = r"[\[:,]\s*-?(?:NaN|Infinity)\b"
 RECORDS_DDL = "run_id bigint, request_no int, payload string"
 
 
-def _split_records(batches):
-    """mapInPandas helper: one row per item of each page body's second element."""
-    import json
+def _record_splitter():
+    """mapInPandas function: one row per item of each page body's second element.
 
-    import pandas as pd
+    Built inside a function so that Spark ships it to the Python workers by value; the
+    workers need nothing of this package installed."""
 
-    for pdf in batches:
-        runs, reqs, payloads = [], [], []
-        for run_id, request_no, body in zip(pdf["run_id"], pdf["request_no"], pdf["body"]):
-            doc = json.loads(body)
-            items = doc[1] if isinstance(doc, list) and len(doc) >= 2 and isinstance(doc[1], list) else []
-            for item in items:
-                runs.append(run_id)
-                reqs.append(request_no)
-                payloads.append(json.dumps(item, ensure_ascii=False, separators=(",", ":")))
-        yield pd.DataFrame({"run_id": runs, "request_no": reqs, "payload": payloads})
+    def split(batches):
+        import json
+
+        import pandas as pd
+
+        for pdf in batches:
+            runs, reqs, payloads = [], [], []
+            for run_id, request_no, body in zip(pdf["run_id"], pdf["request_no"], pdf["body"]):
+                doc = json.loads(body)
+                items = doc[1] if isinstance(doc, list) and len(doc) >= 2 and isinstance(doc[1], list) else []
+                for item in items:
+                    runs.append(run_id)
+                    reqs.append(request_no)
+                    payloads.append(json.dumps(item, ensure_ascii=False, separators=(",", ":")))
+            yield pd.DataFrame({"run_id": runs, "request_no": reqs, "payload": payloads})
+
+    return split
 
 
 def page_records(pages: DataFrame, which: DataFrame) -> DataFrame:
@@ -183,7 +191,7 @@ def page_records(pages: DataFrame, which: DataFrame) -> DataFrame:
         "run_id", "request_no", F.explode(json_array_items(second)).alias("item")
     )
     plain = plain.select("run_id", "request_no", F.coalesce(F.col("item"), F.lit("null")).alias("payload"))
-    tokens = chosen.where(special).mapInPandas(_split_records, RECORDS_DDL)
+    tokens = chosen.where(special).mapInPandas(_record_splitter(), RECORDS_DDL)
     return plain.unionByName(tokens)
 
 
@@ -226,6 +234,6 @@ def prepare_landing(pages: DataFrame, runs: DataFrame, load_time: Column) -> tup
     verdicts and the choice of record pages; the run ids, one per fetch run, are collected
     and pushed down to the page scan, so only landing runs' bodies are read again.
     """
-    facts = page_facts(pages, with_records=False).checkpoint(eager=True)
+    facts = materialize(page_facts(pages, with_records=False))
     run_ids = sorted(r["run_id"] for r in landing_runs(pages, runs, facts).collect())
     return land_feed_pages(pages, runs, load_time, facts=facts, run_ids=run_ids), run_ids
