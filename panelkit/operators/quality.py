@@ -161,6 +161,16 @@ def same_load_conflicts(cands: DataFrame) -> DataFrame:
     return out.where((F.col("candidates") >= 2) & (F.col("distinct_values") >= 2))
 
 
+# Exact duplicates stated as SQL over a ``raw_observations`` view, used to check
+# ``exact_duplicate_rows``. GROUP BY treats NULLs as equal, as the query requires.
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT payload, indicator_id, source, ingestion_ts, count(*) AS copies
+FROM raw_observations
+GROUP BY payload, indicator_id, source, ingestion_ts
+HAVING count(*) >= 2
+"""
+
+
 def exact_duplicate_rows(landed: DataFrame) -> DataFrame:
     """Landed rows written more than once, with their number of copies."""
     out = landed.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))

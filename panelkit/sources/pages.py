@@ -27,6 +27,28 @@ def _trim_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"\A\s+|\s+\z", "")
 
 
+# The request expansion stated as SQL over a ``fetch_runs`` view (DuckDB dialect), used to
+# check ``run_requests``.
+RUN_REQUESTS_SQL = r"""
+WITH items AS (
+  SELECT run_id, start_year, end_year, per_page, started_at,
+         unnest(string_split(indicators, ',')) AS raw_item,
+         generate_subscripts(string_split(indicators, ','), 1) AS pos
+  FROM fetch_runs
+), kept AS (
+  SELECT *, regexp_replace(raw_item, '^\s+|\s+$', '', 'g') AS item FROM items
+)
+SELECT run_id,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY pos) AS INTEGER) AS request_no,
+       item AS indicator_id,
+       CAST(coalesce(start_year, year(timezone('UTC', started_at)) - 30) AS INTEGER) AS start_year,
+       CAST(coalesce(end_year, year(timezone('UTC', started_at)) - 1) AS INTEGER) AS end_year,
+       CAST(coalesce(per_page, 20000) AS INTEGER) AS per_page
+FROM kept
+WHERE item <> ''
+"""
+
+
 def run_requests(runs: DataFrame) -> DataFrame:
     """One row per (run_id, request_no): the typed indicator list split on commas, items
     trimmed, blanks dropped, repeats kept; year window and page size with their defaults."""
