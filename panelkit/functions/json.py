@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 
 MALFORMED = "_malformed"
 
-# One observation record as silver reads it. ``value`` stays a variant so that a JSON string
-# "12.5" can be told apart from the number 12.5; ``date`` is read as text so that the
-# number 2020.0 keeps its own spelling and fails the digits rule.
+# One observation record as silver reads it. Every field is read as a type that accepts any
+# JSON value (text or variant): a field of an unexpected type must leave that field NULL,
+# never mark the whole record unreadable. ``value`` and ``decimal`` stay variants so that a
+# JSON string "12.5" can be told apart from the number 12.5; ``date`` is read as text so that
+# the number 2020.0 keeps its own spelling and fails the digits rule.
 RECORD_DDL = (
-    "indicator struct<id: string, value: string>, "
-    "country struct<id: string, value: string>, "
+    "indicator variant, country variant, "
     "countryiso3code string, date string, value variant, "
-    "unit string, obs_status string, decimal int, "
+    "unit string, obs_status string, decimal variant, "
     f"{MALFORMED} string"
 )
 
 # The raw JSON types of the fields the record rules judge.
 RAW_TYPES_DDL = f"countryiso3code variant, date variant, value variant, {MALFORMED} string"
 
+# Only what the object test and the payload's indicator id need.
+INDICATOR_ONLY_DDL = f"indicator variant, {MALFORMED} string"
+
 
 def parse_json_record(payload: Column, ddl: str = RECORD_DDL) -> Column:
     """Parse a payload against ``ddl``; text that is not a JSON object lands in ``_malformed``."""
@@ -64,6 +68,17 @@ def value_type_ok(v: Column) -> Column:
     return t.isNull() | (t == "VOID") | (t == "BOOLEAN") | is_json_number(v)
 
 
+def json_field_text(v: Column, field: str) -> Column:
+    """Text of ``field`` of a variant object: a string's content, other JSON as JSON text;
+    NULL when the variant is not an object or lacks the field."""
+    return F.try_variant_get(v, f"$.{field}", "string")
+
+
+def json_int(v: Column) -> Column:
+    """The variant as an int when it holds a JSON integer that fits 32 bits, else NULL."""
+    return F.when(json_type(v) == "BIGINT", F.try_variant_get(v, "$", "int"))
+
+
 def json_array_items(text: Column) -> Column:
     """Items of a JSON array as JSON text (a JSON null item gives SQL NULL); NULL when the
     text is not a JSON array."""

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.json import (
+    INDICATOR_ONLY_DDL,
     MALFORMED,
     RAW_TYPES_DDL,
     is_json_object,
+    json_field_text,
     json_type,
     json_value_text,
     parse_json_record,
@@ -24,7 +26,6 @@ from panelkit.model import LANDED_COLUMNS, OBSERVATION_FIELDS
 from panelkit.operators.layout import spread_for_cpu
 from panelkit.operators.silver import flatten_records, rejection_reason
 
-OBJECT_ONLY_DDL = f"indicator struct<id: string>, {MALFORMED} string"
 
 
 def _parsed(landed: DataFrame, ddl: str, keep: list[str]) -> DataFrame:
@@ -118,9 +119,9 @@ def payload_shape_drift(landed: DataFrame) -> DataFrame:
 
 def indicator_id_mismatches(landed: DataFrame) -> DataFrame:
     """(requested id, payload id) pairs that differ, with row counts and load time span."""
-    p = _parsed(landed, OBJECT_ONLY_DDL, ["indicator_id", "ingestion_ts"])
+    p = _parsed(landed, INDICATOR_ONLY_DDL, ["indicator_id", "ingestion_ts"])
     rows = p.where(is_json_object(F.col("r"))).select(
-        "indicator_id", F.col("r.indicator.id").alias("indicator_code"), "ingestion_ts"
+        "indicator_id", json_field_text(F.col("r.indicator"), "id").alias("indicator_code"), "ingestion_ts"
     )
     diff = rows.where(F.col("indicator_code").isNull() | (F.col("indicator_code") != F.col("indicator_id")))
     return diff.groupBy("indicator_id", "indicator_code").agg(
@@ -179,7 +180,7 @@ def exact_duplicate_rows(landed: DataFrame) -> DataFrame:
 
 def load_summary(landed: DataFrame) -> DataFrame:
     """Per (ingestion_ts, source): rows, distinct requested ids, and JSON object rows."""
-    p = _parsed(landed, OBJECT_ONLY_DDL, ["indicator_id", "source", "ingestion_ts"])
+    p = _parsed(landed, INDICATOR_ONLY_DDL, ["indicator_id", "source", "ingestion_ts"])
     return p.groupBy("ingestion_ts", "source").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("indicator_id").alias("indicators"),

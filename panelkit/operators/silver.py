@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.json import is_json_object, json_number, parse_json_record
+from panelkit.functions.json import is_json_object, json_field_text, json_int, json_number, parse_json_record
 from panelkit.functions.values import ASCII_DIGITS, ISO3_PATTERN
 from panelkit.model import SERIES_KEY, SILVER_COLUMNS
 from panelkit.operators.layout import spread_for_cpu
@@ -49,16 +49,16 @@ def flatten_records(landed: DataFrame, keep: list[str] | None = None) -> DataFra
     return parsed.select(
         *keep,
         is_json_object(r).alias("is_object"),
-        r["indicator"]["id"].alias("indicator_code"),
-        r["indicator"]["value"].alias("indicator_name"),
-        r["country"]["id"].alias("country_code2"),
-        r["country"]["value"].alias("country_name"),
+        json_field_text(r["indicator"], "id").alias("indicator_code"),
+        json_field_text(r["indicator"], "value").alias("indicator_name"),
+        json_field_text(r["country"], "id").alias("country_code2"),
+        json_field_text(r["country"], "value").alias("country_name"),
         r["countryiso3code"].alias("country_iso3"),
         r["date"].alias("date_text"),
         json_number(r["value"]).alias("value"),
         r["unit"].alias("unit"),
         r["obs_status"].alias("obs_status"),
-        r["decimal"].alias("decimal"),
+        json_int(r["decimal"]).alias("decimal"),
     )
 
 

@@ -134,3 +134,21 @@ def test_coerce_numeric_keeps_number_spelling(spark):
     rows = quality.coerce_numeric(_landed(spark, payloads)).collect()
     assert [r["value_raw"] for r in rows] == ["1e3", "68639195513.807", " 2 ", "1,5", "true", None, "1.0"]
     assert [r["value_num"] for r in rows] == [1000.0, 68639195513.807, 2.0, None, None, None, 1.0]
+
+
+def test_field_of_unexpected_type_keeps_the_record(spark):
+    payloads = [
+        _json(_record(date="2001", decimal="2")),
+        _json(_record(date="2002", decimal=1.5)),
+        _json(_record(date="2003", decimal=99999999999)),
+        _json(_record(date="2004", decimal=7)),
+        _json(_record(date="2005", indicator="not an object")),
+        _json(_record(date="2006", country=[1, 2])),
+        _json(_record(date="2007", indicator={"id": 5, "value": "n"})),
+    ]
+    got = {r["year"]: r for r in silver.candidates(_landed(spark, payloads)).collect()}
+    assert sorted(got) == [2001, 2002, 2003, 2004, 2005, 2006, 2007]
+    assert [got[y]["decimal"] for y in (2001, 2002, 2003, 2004)] == [None, None, None, 7]
+    assert got[2005]["indicator_code"] is None and got[2006]["country_name"] is None
+    assert got[2007]["indicator_code"] == "5"
+    assert quality.rejected_observations(_landed(spark, payloads)).count() == 0
