@@ -701,3 +701,99 @@ def validation_summary(raw, silver_rows):
     for s in silver_rows:
         per[s["indicator_id"]] = per.get(s["indicator_id"], 0) + 1
     return {k: (*v, per.get(k, 0)) for k, v in out.items()}
+
+
+def silver_scd2(hist):
+    by = {}
+    for (i, c, y, n), (t, v, p) in hist.items():
+        by.setdefault((i, c, y), []).append((n, t, v))
+    out = {}
+    for k, revs in by.items():
+        revs.sort()
+        for j, (n, t, v) in enumerate(revs):
+            nxt = revs[j + 1][1] if j + 1 < len(revs) else None
+            last = j + 1 == len(revs)
+            out[(*k, n)] = (v, t, None if last else nxt, last)
+    return out
+
+
+def revision_magnitude(hist):
+    out = {}
+    for (i, c, y, n), (t, v, p) in hist.items():
+        if n < 2:
+            continue
+        o = out.setdefault((i, y), [0, set(), []])
+        o[0] += 1
+        o[1].add(c)
+        if rep(v) and rep(p) and p != 0:
+            o[2].append(abs(v - p) / abs(p))
+    return {k: (n, len(s), sum(r) / len(r) if r else None) for k, (n, s, r) in out.items()}
+
+
+def first_release_vs_latest(hist):
+    by = {}
+    for (i, c, y, n), (t, v, p) in hist.items():
+        by.setdefault((i, c, y), []).append((n, t, v))
+    out = {}
+    for k, revs in by.items():
+        revs.sort()
+        _, t1, v1 = revs[0]
+        vl = revs[-1][2]
+        rel = (vl - v1) / abs(v1) if rep(v1) and rep(vl) and v1 != 0 else None
+        out[k] = (t1, v1, vl, len(revs) - 1, rel)
+    return out
+
+
+def latest_kpis(gold_rows):
+    best = {}
+    for k in gold_rows:
+        best[k[0]] = max(best.get(k[0], k[2]), k[2])
+    return {k: g for k, g in gold_rows.items() if k[2] == best[k[0]]}
+
+
+def kpi_changes(before, after):
+    cols = ("gdp_per_capita", "population_yoy_growth", "gdp_yoy_growth")
+    b = {(k[0], k[1]): (k[2], *[g[c] for c in cols]) for k, g in before.items()}
+    a = {(k[0], k[1]): (k[2], *[g[c] for c in cols]) for k, g in after.items()}
+    out = {}
+    none = (None, None, None, None)
+    for key in set(a) | set(b):
+        x, y = b.get(key, none), a.get(key, none)
+        if key not in b or key not in a or not all(_same(p, q) if isinstance(p, float) or isinstance(q, float) else p == q
+                                                  for p, q in zip(x, y)):
+            out[key] = (x[0], y[0], x[1], y[1], x[2], y[2], x[3], y[3])
+    return out
+
+
+def incoming_change_summary(current, incoming):
+    out = {}
+    for k, r in incoming.items():
+        o = out.setdefault(k[0], [0, 0, 0])
+        if k not in current:
+            o[0] += 1
+        elif not _same(r["value"], current[k]["value"]):
+            o[1] += 1
+        else:
+            o[2] += 1
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def quarantine(pages):
+    out = {}
+    for p in pages:
+        s = p["http_status"]
+        state, doc = _load_body(p["body"])
+        if s == 200 and state == "ok" and isinstance(doc, list) and len(doc) >= 2:
+            continue
+        if s is None:
+            reason = "no_response"
+        elif s != 200:
+            reason = "http_error"
+        elif state == "bad":
+            reason = "not_json"
+        elif isinstance(doc, list) and doc and isinstance(doc[0], dict) and "message" in doc[0]:
+            reason = "error_message"
+        else:
+            reason = "wrong_shape"
+        out[p["page_fetch_id"]] = (p["run_id"], p["indicator_id"], p["page"], p["attempt"], s, reason)
+    return out

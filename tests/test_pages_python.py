@@ -47,3 +47,31 @@ def test_landing_matches_python(spark, data_dir, name):
     audit = fetch_audit.page_audit(sr, sp).collect()
     assert len(audit) == len({(p["run_id"], p["request_no"]) for p in pages})
     assert sum(r["records_received"] for r in audit) == sum(len(v[1]) for v in expected.values())
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_quarantine_and_incoming_match_python(spark, data_dir, name):
+    import datetime as dt
+
+    from panelkit.operators.silver import silver_observations
+    from panelkit.plans.incremental import incoming_change_summary
+    from panelkit.sources.tables import read_landed
+
+    folder = os.path.join(data_dir, name)
+    pages = pq.read_table(os.path.join(folder, "feed_pages.parquet")).to_pylist()
+    runs = pq.read_table(os.path.join(folder, "fetch_runs.parquet")).to_pylist()
+    got = {r["page_fetch_id"]: tuple(r)[1:] for r in fetch_audit.quarantine_bad_pages(read_feed_pages(spark, folder)).collect()}
+    assert got == ref.quarantine(pages)
+
+    t = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+    t_us = (t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    landing = ref.landing(pages, runs)
+    new_rows = [(json.dumps(rec), ind, t_us) for _, (lands, recs) in landing.items() if lands for rec, ind in recs]
+    raw = pq.read_table(os.path.join(folder, "raw_observations.parquet")).to_pylist()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    old_rows = [(r["payload"], r["indicator_id"], None if r["ingestion_ts"] is None else (r["ingestion_ts"] - epoch) // dt.timedelta(microseconds=1)) for r in raw]
+    want = ref.incoming_change_summary(ref.silver(old_rows), ref.silver(new_rows))
+    rows, _ = feed.prepare_landing(read_feed_pages(spark, folder), read_fetch_runs(spark, folder), F.lit(t))
+    current = silver_observations(read_landed(spark, folder))
+    got = {r["indicator_id"]: tuple(r)[1:] for r in incoming_change_summary(current, rows).collect()}
+    assert got == want
