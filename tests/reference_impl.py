@@ -797,3 +797,81 @@ def quarantine(pages):
             reason = "wrong_shape"
         out[p["page_fetch_id"]] = (p["run_id"], p["indicator_id"], p["page"], p["attempt"], s, reason)
     return out
+
+
+def coerce_value(payload):
+    """(value_raw, value_num) for an object payload, or None when it is no object."""
+    rec = parse_object(payload)
+    if rec is None:
+        return None
+    if "value" not in rec or rec["value"] is None:
+        return (None, None)
+    v = rec["value"]
+    if isinstance(v, bool):
+        raw = "true" if v else "false"
+    elif isinstance(v, (int, float)):
+        spelled = json.loads(payload, parse_float=str, parse_int=str, parse_constant=str)
+        raw = spelled["value"]
+    elif isinstance(v, str):
+        raw = v
+    else:
+        raw = json.dumps(v, separators=(",", ":"))
+    return (raw, number_text(raw))
+
+
+NUMBER_TEXT = re.compile(r"\A\s*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|infinity))\s*\Z")
+
+
+def number_text(t):
+    if t is None or not NUMBER_TEXT.match(t):
+        return None
+    return float(t.strip())
+
+
+def page_audit(pages, runs):
+    reqs = {}
+    for run in runs:
+        for no, ind in enumerate(requests_of(run), start=1):
+            reqs[(run["run_id"], no)] = ind
+    landing_recs = {}
+    by = {}
+    for p in pages:
+        by.setdefault((p["run_id"], p["request_no"]), []).append(p)
+    out = {}
+    for key, ps in by.items():
+        resp = {}
+        for p in sorted(ps, key=lambda p: p["attempt"]):
+            if p["http_status"] == 200:
+                resp.setdefault(p["page"], p)
+        ann_pages = ann_total = None
+        due = 1
+        recs = 0
+        p1 = resp.get(1)
+        if p1 is not None:
+            st, doc = _load_body(p1["body"])
+            if st == "ok" and isinstance(doc, list) and len(doc) >= 2:
+                meta = doc[0]
+                if isinstance(meta, dict):
+                    if isinstance(meta.get("pages"), int) and not isinstance(meta.get("pages"), bool):
+                        ann_pages = due = meta["pages"]
+                    if isinstance(meta.get("total"), int) and not isinstance(meta.get("total"), bool):
+                        ann_total = meta["total"]
+                if isinstance(doc[1], list):
+                    recs += len(doc[1])
+            for page in range(2, due + 1):
+                pp = resp.get(page)
+                if pp is None:
+                    continue
+                st, d = _load_body(pp["body"])
+                if st == "ok" and isinstance(d, list) and len(d) >= 2 and isinstance(d[1], list):
+                    recs += len(d[1])
+        oks = [p for p in ps if p["http_status"] == 200]
+        unusable = 0
+        for p in oks:
+            st, d = _load_body(p["body"])
+            if not (st == "ok" and isinstance(d, list) and len(d) >= 2):
+                unusable += 1
+        ind = reqs.get(key, ps[0]["indicator_id"])
+        out[key] = (ind, ann_pages, ann_total, len({p["page"] for p in oks}), unusable, recs, len(ps),
+                    sum(1 for p in ps if p["http_status"] != 200))
+    return out

@@ -75,3 +75,15 @@ def test_quarantine_and_incoming_match_python(spark, data_dir, name):
     current = silver_observations(read_landed(spark, folder))
     got = {r["indicator_id"]: tuple(r)[1:] for r in incoming_change_summary(current, rows).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_page_audit_matches_python(spark, data_dir, name):
+    folder = os.path.join(data_dir, name)
+    pages = pq.read_table(os.path.join(folder, "feed_pages.parquet")).to_pylist()
+    runs = pq.read_table(os.path.join(folder, "fetch_runs.parquet")).to_pylist()
+    got = {
+        (r["run_id"], r["request_no"]): tuple(r)[2:]
+        for r in fetch_audit.page_audit(read_fetch_runs(spark, folder), read_feed_pages(spark, folder)).collect()
+    }
+    assert got == ref.page_audit(pages, runs)
