@@ -57,11 +57,12 @@ def gold_kpis_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_feed_pages(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Land the complete fetch runs of the saved pages as one load; return the landed rows."""
+    """Land the complete fetch runs of the saved pages as one load appended to the landed
+    table (history plus loads); report the table's total rows and return the new rows."""
     store = _store(spark, folder, "land_feed_pages")
-    store.history = []
     refresh.land_load(store, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), load_ts)
-    return _report("landed", store.landed())
+    _report("landed table", store.landed())
+    return store.read_load(load_ts)
 
 
 def daily_refresh(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
@@ -102,15 +103,6 @@ def refresh_after_stop(spark: SparkSession, folder: str, load_ts: dt.datetime =
     return refresh.daily_refresh(store, pages, runs, load_ts)
 
 
-def landed_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed records of a feed folder."""
-    return read_landed(spark, folder)
-
-
-def fetch_runs_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.run_requests(read_fetch_runs(spark, folder))
-
-
 def landing_preview(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The rows a landing at ``load_ts`` would append, without writing them."""
     configure(spark)
@@ -380,3 +372,8 @@ def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the landed table with the rows silver still needs and return it."""
     store = _store(spark, folder, "bronze_compaction")
     return _report("compacted", store.replace_landed(incremental.compact_landed(store.landed())))
+
+
+def gdp_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each economy's share of the year's summed GDP, from the gold metrics."""
+    return panels.gdp_share_by_year(_gold(spark, folder))

@@ -155,6 +155,14 @@ class LayerStore:
             if e[0] == "landed" and e[3] is not None and (want is None or e[2] == want)
         }
 
+    def read_load(self, load_ts: dt.datetime) -> DataFrame:
+        """The rows of the load committed at ``load_ts``."""
+        want = _micros(load_ts)
+        paths = sorted({e[1] for e in self._entries() if e[0] == "landed" and e[2] == want})
+        if not paths:
+            raise LookupError(f"no load at {load_ts} under {self.root}")
+        return self.spark.read.schema(LANDED_SCHEMA).parquet(*paths).select(*LANDED_COLUMNS)
+
     def has_load(self, load_ts: dt.datetime) -> bool:
         """Whether a load at ``load_ts`` is committed."""
         want = _micros(load_ts)

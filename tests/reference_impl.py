@@ -875,3 +875,16 @@ def page_audit(pages, runs):
         out[key] = (ind, ann_pages, ann_total, len({p["page"] for p in oks}), unusable, recs, len(ps),
                     sum(1 for p in ps if p["http_status"] != 200))
     return out
+
+
+def gdp_share_by_year(gold_rows):
+    by = {}
+    for k, g in gold_rows.items():
+        if rep(g["gdp_current_usd"]):
+            by.setdefault(k[2], []).append((k, g["gdp_current_usd"]))
+    out = {}
+    for y, rows in by.items():
+        total = sum(v for _, v in rows)
+        for k, v in rows:
+            out[(y, k[0], k[1])] = (v, total, v / total if total != 0 else None)
+    return out
