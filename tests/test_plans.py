@@ -41,3 +41,31 @@ def test_top_k_is_limited_before_the_shuffle(spark, data_dir):
     landed = read_landed(spark, os.path.join(data_dir, "sf0.001"))
     top = panels.top_gdp_per_capita_by_year(gold.gold_metrics(silver.silver_observations(landed)))
     assert "WindowGroupLimit" in _plan(top)
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark):
+    import datetime as dt
+    import json
+
+    from panelkit.model import LANDED_SCHEMA
+
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    # Invented records: one key delivered by 3000 loads, beside 6000 distinct keys.
+    hot = [
+        (json.dumps({"countryiso3code": "HOT", "date": "2020", "value": i % 97}), "SP.POP.TOTL", "s",
+         base + dt.timedelta(minutes=i % 500))
+        for i in range(3000)
+    ]
+    cold = [
+        (json.dumps({"countryiso3code": "COL", "date": str(1000 + i), "value": i}), "SP.POP.TOTL", "s", base)
+        for i in range(6000)
+    ]
+    landed = spark.createDataFrame(hot + cold, LANDED_SCHEMA).repartition(8)
+    s = silver.silver_observations(landed)
+    assert "partial_min" in _plan(s)
+    winner = s.where("country_iso3 = 'HOT'").collect()
+    assert len(winner) == 1
+    latest = max(i % 500 for i in range(3000))
+    best = max(i % 97 for i in range(3000) if i % 500 == latest)
+    assert winner[0]["value"] == best
+    assert s.count() == 6001
