@@ -111,10 +111,11 @@ def page_facts(pages: DataFrame, with_records: bool = True) -> DataFrame:
 
 def responses(facts: DataFrame) -> DataFrame:
     """The response of each (run_id, request_no, page): its status-200 attempt (the first one
-    should a page have several)."""
+    should a page have several), chosen in one aggregate over the small per-attempt facts."""
+    rest = [c for c in facts.columns if c not in PAGE_KEY and c != "attempt"]
     ok = facts.where(F.col("ok"))
-    first = ok.groupBy(*PAGE_KEY).agg(F.min("attempt").alias("attempt"))
-    return ok.join(first, PAGE_KEY + ["attempt"], "left_semi")
+    first = ok.groupBy(*PAGE_KEY).agg(F.min(F.struct("attempt", *rest)).alias("r"))
+    return first.select(*PAGE_KEY, "r.*")
 
 
 def request_status(requests: DataFrame, resp: DataFrame) -> DataFrame:
