@@ -6,11 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every panelkit job relies on: UTC wall clock so that "year of a timestamp" is the
-# UTC year, adaptive execution for runtime re-planning (partition coalescing, skew splits,
-# broadcast of sides measured small at run time).
+# Settings every panelkit job relies on: adaptive execution for runtime re-planning
+# (partition coalescing, skew splits, broadcast of sides measured small at run time). The
+# session time zone is left alone; code that needs a UTC calendar field converts explicitly.
 JOB_CONF = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

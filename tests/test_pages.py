@@ -115,3 +115,16 @@ def test_run_requests_defaults(spark):
     )
     got = [tuple(r) for r in feed.run_requests(runs).orderBy("run_id", "request_no").collect()]
     assert got == [(1, 1, "a", 1995, 2024, 20000), (1, 2, "b", 1995, 2024, 20000), (1, 3, "a", 1995, 2024, 20000)]
+
+
+def test_run_year_is_the_utc_year_in_any_session_time_zone(spark):
+    # 02:00 UTC on New Year's day is still the previous year in Bogota.
+    started = dt.datetime(2025, 1, 1, 2, tzinfo=dt.timezone.utc)
+    runs = spark.createDataFrame([(1, "manual", None, started, None, "A", None, None, None, "x")], RUNS_DDL)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
+        row = feed.run_requests(runs).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (row["start_year"], row["end_year"]) == (1995, 2024)
