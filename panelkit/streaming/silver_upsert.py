@@ -1,10 +1,10 @@
 """Keep silver current by upserting landed rows read as a stream.
 
 Each micro-batch's candidates are merged into the published silver with the silver
-selection rule, so a late row older than the current winner never replaces it and a
-repeated row changes nothing: the result is the same whatever the batch split. Only the
-keys a batch delivers are re-decided; the other silver rows are carried over unchanged.
-The new silver version commits together with the batch id, so a replayed batch is skipped.
+selection rule (one aggregate over current silver plus the batch's candidates, reduced
+map-side), so a late row older than the current winner never replaces it and a repeated row
+changes nothing: the result is the same whatever the batch split. The new silver version
+commits together with the batch id, so a replayed batch is skipped.
 """
 
 from __future__ import annotations
@@ -12,18 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkit.model import LANDED_SCHEMA, SERIES_KEY, SILVER_COLUMNS, SILVER_SCHEMA
-from panelkit.operators.silver import candidates, pick_winners
+from panelkit.model import LANDED_SCHEMA, SILVER_SCHEMA
+from panelkit.plans.incremental import merge_into_silver
 from panelkit.sources.layers import LayerStore
 
 
 def upsert_silver(current: DataFrame, batch: DataFrame) -> DataFrame:
     """``current`` silver with the candidates of the landed rows in ``batch`` merged in."""
-    cands = candidates(batch).select(*SILVER_COLUMNS)
-    keys = cands.select(*SERIES_KEY).distinct()
-    contested = current.join(keys, SERIES_KEY, "left_semi").select(*SILVER_COLUMNS).unionByName(cands)
-    decided = pick_winners(contested, SERIES_KEY).select(*SILVER_COLUMNS)
-    return current.join(keys, SERIES_KEY, "left_anti").select(*SILVER_COLUMNS).unionByName(decided)
+    return merge_into_silver(current, batch)
 
 
 class SilverUpserter:
