@@ -170,10 +170,15 @@ def record_pages(runs: DataFrame, facts: DataFrame) -> DataFrame:
     return carrying.select("page_fetch_id", "run_id", "request_no")
 
 
-# A bare NaN / Infinity token can only follow '[', ':' or ',' (white space allowed). Spark
-# re-serialises such a token as the *string* "NaN", so pages that may hold one are split by
-# a small Python helper instead, which writes the token back as it was.
+# Two things Spark's JSON writer cannot give back exactly when it splits a page into records:
+# a bare NaN / Infinity token (it becomes the *string* "NaN"), and an array element that is a
+# bare string (it loses its quotes). A NaN token can only follow '[', ':' or ','; a string
+# element sits between '[' or ',' and ',' or ']'. Pages that may hold either are split by a
+# small Python helper, which writes every record back exactly; matching more pages than
+# needed only sends them down that exact path.
 NON_NUMERIC_TOKEN = r"[\[:,]\s*-?(?:NaN|Infinity)\b"
+STRING_ELEMENT = r'[\[,]\s*"(?:[^"\\]|\\.)*"\s*[,\]]'
+NEEDS_PYTHON = f"{NON_NUMERIC_TOKEN}|{STRING_ELEMENT}"
 RECORDS_DDL = "run_id bigint, request_no int, payload string"
 
 
@@ -208,7 +213,7 @@ def page_records(pages: DataFrame, which: DataFrame) -> DataFrame:
     chosen = pages.join(which.select("page_fetch_id"), "page_fetch_id", "left_semi").select(
         "run_id", "request_no", "body"
     )
-    special = F.col("body").rlike(NON_NUMERIC_TOKEN)
+    special = F.col("body").rlike(NEEDS_PYTHON)
     second = json_array_items(F.col("body"))[1]
     plain = chosen.where(~special).select(
         "run_id", "request_no", F.explode(json_array_items(second)).alias("item")

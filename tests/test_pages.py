@@ -128,3 +128,19 @@ def test_run_year_is_the_utc_year_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert (row["start_year"], row["end_year"]) == (1995, 2024)
+
+
+def test_string_and_nan_records_round_trip_exactly(spark):
+    runs = _runs(spark, [(1, "A"), (2, "B")])
+    # Invented pages: a record that is a bare string, and one holding a bare NaN token.
+    pages = _pages(
+        spark,
+        [
+            (1, 1, 1, 1, 200, '[{"pages":1},["just text",{"countryiso3code":"AAA","value":2}]]'),
+            (2, 1, 1, 1, 200, '[{"pages":1},[{"countryiso3code":"BBB","value":NaN}]]'),
+        ],
+    )
+    landed = _land(spark, runs, pages)
+    assert [p for p, _ in landed] == sorted(
+        ['"just text"', '{"countryiso3code":"AAA","value":2}', '{"countryiso3code":"BBB","value":NaN}']
+    )
