@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import reference_impl as ref
+import python_versions as ref
 from panelkit.operators import fetch_audit
 from panelkit.sources import pages as feed
 from panelkit.sources.tables import read_feed_pages, read_fetch_runs
