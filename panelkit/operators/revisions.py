@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.values import is_reported, same_value
-from panelkit.model import SERIES_KEY
+from panelkit.model import SERIES_KEY, SILVER_COLUMNS
 from panelkit.operators.gold import gold_kpis_latest, gold_metrics
-from panelkit.operators.silver import pick_winners, silver_observations
+from panelkit.operators.silver import candidates, pick_winners, selection_order, silver_observations
 
 def _load_order() -> list:
     """Loads in time order, the NULL-time load first."""
@@ -124,11 +124,25 @@ def silver_as_of(landed: DataFrame, cutoff) -> DataFrame:
 KPI_COMPARED = ["year", "gdp_per_capita", "population_yoy_growth", "gdp_yoy_growth"]
 
 
+def silver_now_and_as_of(landed: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
+    """Silver today and as of ``cutoff`` from one parse and one shuffle: a single aggregate
+    picks, per key, the winner among all candidates and among those loaded by the cutoff."""
+    cands = candidates(landed)
+    order = selection_order(cands)
+    ts = F.col("ingestion_ts")
+    early = ts.isNull() | (ts <= F.lit(cutoff).cast("timestamp"))
+    won = cands.groupBy(*SERIES_KEY).agg(F.min(order).alias("now"), F.min(F.when(early, order)).alias("then"))
+    now = won.select(*[F.col("now")[c].alias(c) for c in SILVER_COLUMNS])
+    then = won.where(F.col("then").isNotNull()).select(*[F.col("then")[c].alias(c) for c in SILVER_COLUMNS])
+    return now, then
+
+
 def kpi_changes_since_cutoff(landed: DataFrame, cutoff) -> DataFrame:
     """Latest KPIs as of ``cutoff`` against today's, per (country, name); changed pairs only."""
     keys = ["country_iso3", "country_name"]
-    before = gold_kpis_latest(gold_metrics(silver_as_of(landed, cutoff))).select(*keys, *KPI_COMPARED)
-    after = gold_kpis_latest(gold_metrics(silver_observations(landed))).select(*keys, *KPI_COMPARED)
+    now, then = silver_now_and_as_of(landed, cutoff)
+    before = gold_kpis_latest(gold_metrics(then)).select(*keys, *KPI_COMPARED)
+    after = gold_kpis_latest(gold_metrics(now)).select(*keys, *KPI_COMPARED)
     b, a = before.alias("b"), after.alias("a")
     cond = (F.col("b.country_iso3") == F.col("a.country_iso3")) & F.col("b.country_name").eqNullSafe(F.col("a.country_name"))
     j = b.join(a, cond, "full")
@@ -137,7 +151,7 @@ def kpi_changes_since_cutoff(landed: DataFrame, cutoff) -> DataFrame:
         d = ~same_value(F.col(f"b.{c}"), F.col(f"a.{c}"))
         changed = d if changed is None else changed | d
     one_sided = F.col("b.country_iso3").isNull() | F.col("a.country_iso3").isNull()
-    out = j.where(changed | one_sided).select(
+    return j.where(changed | one_sided).select(
         F.coalesce(F.col("b.country_iso3"), F.col("a.country_iso3")).alias("country_iso3"),
         F.when(F.col("b.country_iso3").isNotNull(), F.col("b.country_name")).otherwise(F.col("a.country_name")).alias(
             "country_name"
@@ -151,4 +165,3 @@ def kpi_changes_since_cutoff(landed: DataFrame, cutoff) -> DataFrame:
         F.col("b.gdp_yoy_growth").alias("gdp_yoy_growth_before"),
         F.col("a.gdp_yoy_growth").alias("gdp_yoy_growth_after"),
     )
-    return out
