@@ -27,8 +27,8 @@ from panelkit.operators.layout import spread_for_cpu
 from panelkit.operators.silver import flatten_records, rejection_reason
 
 
-
 def _parsed(landed: DataFrame, ddl: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the payload parsed once against ``ddl`` as column ``r``."""
     return spread_for_cpu(landed).select(*keep, F.inline(F.array(F.struct(parse_json_record(F.col("payload"), ddl).alias("r")))))
 
 
