@@ -354,7 +354,7 @@ def gold_incremental_refresh(spark: SparkSession, folder: str, load_ts: dt.datet
     old_latest = store.replace("gold_latest", gold.gold_kpis_latest(old_gold))
     pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
     refresh.land_load(store, pages, runs, load_ts)
-    new_rows = store.landed().where(F.col("ingestion_ts") == F.lit(load_ts).cast("timestamp"))
+    new_rows = store.read_load(load_ts)
     touched = store.replace("touched_countries", incremental.touched_by_load(old_silver, new_rows))
     new_silver = store.replace("silver", incremental.merge_into_silver(old_silver, new_rows))
     new_gold = store.replace("gold_metrics", incremental.refresh_gold_for(old_gold, new_silver, touched))
