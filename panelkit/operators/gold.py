@@ -43,25 +43,38 @@ def country_order(entity: str = "country_iso3") -> Window:
     return Window.partitionBy(entity).orderBy(F.col("year").asc(), F.col("country_name").asc_nulls_first())
 
 
-def gold_metrics(silver: DataFrame) -> DataFrame:
-    """Gold country-year metrics with per-capita and growth fallbacks, in gold column order."""
-    wide = pivot_indicators(silver)
+def discover_extra_indicators(silver: DataFrame) -> dict[str, str]:
+    """Ids in silver beyond the declared defaults, each mapped to a column of the same name.
+
+    Runs one distinct-ids job and brings the ids (one row per series, not per observation)
+    to the driver; use it when gold should carry every series, not only the defaults."""
+    ids = [r[0] for r in silver.select("indicator_id").distinct().collect()]
+    return {i: i for i in sorted(i for i in ids if i is not None and i not in DEFAULT_INDICATORS)}
+
+
+def gold_metrics(silver: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    """Gold country-year metrics with per-capita and growth fallbacks, in gold column order.
+
+    ``extra`` maps further indicator ids to column names; those columns follow the gold
+    columns, NULL where the series has no value (a dotted id needs backticks in SQL)."""
+    extra = {i: c for i, c in (extra or {}).items() if i not in DEFAULT_INDICATORS}
+    wide = pivot_indicators(silver, {**DEFAULT_INDICATORS, **extra})
     w = country_order()
     pop, gdp = F.col("population_total"), F.col("gdp_current_usd")
     out = wide.select(
-        *wide.columns,
+        *[F.col(f"`{c}`") for c in wide.columns],
         per_capita_with_fallback(F.col("gdp_per_capita_ind"), gdp, pop).alias("gdp_per_capita"),
         safe_growth(pop, F.lag(pop).over(w)).alias("population_yoy_growth_calc"),
         safe_growth(gdp, F.lag(gdp).over(w)).alias("gdp_yoy_growth_calc"),
     )
     out = out.select(
-        *out.columns,
+        *[F.col(f"`{c}`") for c in out.columns],
         growth_with_fallback(F.col("population_growth_pct_ind"), F.col("population_yoy_growth_calc")).alias(
             "population_yoy_growth"
         ),
         growth_with_fallback(F.col("gdp_growth_pct_ind"), F.col("gdp_yoy_growth_calc")).alias("gdp_yoy_growth"),
     )
-    return out.select(*GOLD_COLUMNS)
+    return out.select(*GOLD_COLUMNS, *[F.col(f"`{c}`") for c in extra.values()])
 
 
 def latest_rows(metrics: DataFrame, entity: str = "country_iso3") -> DataFrame:

@@ -76,3 +76,18 @@ def test_absent_indicator_still_has_column(spark):
     g = gold_metrics(only_pop)
     assert "gdp_growth_pct_ind" in g.columns
     assert g.where("gdp_current_usd is not null").count() == 0
+
+
+def test_extra_indicators_get_their_own_columns(spark):
+    from panelkit.operators.gold import discover_extra_indicators
+
+    ts = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    extra_rows = [("SE.XYZ.AAAB", "SE.XYZ.AAAB", "x", "AA", "Alpha", "AAA", 2019, 7.5, "", "", 0, ts)]
+    silver = _silver(spark).unionByName(spark.createDataFrame(extra_rows, SILVER_SCHEMA))
+    extra = discover_extra_indicators(silver)
+    assert extra == {"SE.XYZ.AAAB": "SE.XYZ.AAAB"}
+    g = gold_metrics(silver, extra)
+    assert g.columns[-1] == "SE.XYZ.AAAB" and len(g.columns) == 14
+    row = g.where("country_iso3 = 'AAA' and year = 2019").collect()[0]
+    assert row["SE.XYZ.AAAB"] == 7.5 and row["gdp_per_capita"] == 10.0
+    assert gold_metrics(silver).columns == gold_metrics(_silver(spark)).columns
