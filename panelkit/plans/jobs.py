@@ -131,94 +131,124 @@ def _candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def obs_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (indicator_id, obs_status): rows and rows with a reported value."""
     return coverage.obs_status_breakdown(_silver(spark, folder))
 
 
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per indicator: rows, reported rows, economies and year span of reported rows, share."""
     return coverage.indicator_coverage(_silver(spark, folder))
 
 
 def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (indicator_id, year): economies with a row, those reporting a value, and the share."""
     return coverage.coverage_by_year(_silver(spark, folder))
 
 
 def indicator_year_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (indicator_id, year): rows, reported values, and their min, max and mean."""
     return coverage.indicator_year_stats(_silver(spark, folder))
 
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (indicator_id, year): n reported values and approximate p10, p50, p90."""
     return coverage.approx_value_quantiles(_silver(spark, folder))
 
 
 def approx_distinct_economies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per indicator_id: HyperLogLog++ estimate of distinct economy codes among candidates."""
     return coverage.approx_distinct_economies(_candidates(spark, folder))
 
 
 def most_recent_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (indicator_id, country_iso3): the greatest year with a reported value, that value and
+    the country name of that row."""
     return coverage.most_recent_values(_silver(spark, folder))
 
 
 def stale_series(spark: SparkSession, folder: str, cutoff_year: int = 2020) -> DataFrame:
+    """Series whose last reported year is before ``cutoff_year``, or that never report."""
     return coverage.stale_series(_silver(spark, folder), cutoff_year)
 
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing years strictly inside each series' reported span."""
     return coverage.series_gaps(_silver(spark, folder))
 
 
 def economy_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per economy: years with any default indicator, years where all of them report, and the
+    latest complete year."""
     return coverage.economy_completeness(_silver(spark, folder))
 
 
 def country_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per economy code: current name and short code, year span, indicator count."""
     return coverage.country_dimension(_silver(spark, folder))
 
 
 def indicator_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per requested indicator: current name and code, economies and year span."""
     return coverage.indicator_dimension(_silver(spark, folder))
 
 
 def dense_country_year_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Every year from each economy's first to last silver year, with population and GDP."""
     return panels.dense_country_year_panel(_silver(spark, folder))
 
 
 def forward_filled_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The dense panel with population and GDP carried forward from the latest earlier reported
+    year of the same economy."""
     return panels.forward_filled_panel(panels.dense_country_year_panel(_silver(spark, folder)))
 
 
 def annual_growth_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth against the immediately preceding calendar year only; a gap gives NULL."""
     return panels.annual_growth_strict(_silver(spark, folder))
 
 
 def cagr_first_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Compound annual growth of population and GDP between each economy's first and last reported
+    years."""
     return panels.cagr_first_last(_silver(spark, folder))
 
 
 def rolling_gdp_growth_3y(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gold row: mean GDP growth over the economy's rows of years y-2..y, any name."""
     return panels.rolling_gdp_growth_3y(_gold(spark, folder))
 
 
 def top_gdp_per_capita_by_year(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per year, the economies ranked in the top ``k`` by GDP per capita, ties included."""
     return panels.top_gdp_per_capita_by_year(_gold(spark, folder), k)
 
 
 def latest_non_null_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per economy, the latest year and value of each KPI that is available."""
     return panels.latest_non_null_kpis(_gold(spark, folder))
 
 
 def kpi_source_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, how many gold rows take each KPI from a reported figure, a computation, or have
+    none."""
     return panels.kpi_source_breakdown(_gold(spark, folder))
 
 
 def growth_correlation_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the Pearson correlation across economies of population and GDP growth."""
     return panels.growth_correlation_by_year(_gold(spark, folder))
 
 
 def growth_discrepancy_audit(spark: SparkSession, folder: str, threshold: float = 0.02) -> DataFrame:
+    """Gold rows whose reported growth and growth computed from levels differ by more than
+    ``threshold``, per measure."""
     return panels.growth_discrepancy_audit(_gold(spark, folder), threshold)
 
 
 def per_capita_discrepancy_audit(spark: SparkSession, folder: str, threshold: float = 0.01) -> DataFrame:
+    """Gold rows whose reported GDP per capita differs from GDP / population by more than
+    ``threshold``, relative."""
     return panels.per_capita_discrepancy_audit(_gold(spark, folder), threshold)
 
 
@@ -226,31 +256,39 @@ def per_capita_discrepancy_audit(spark: SparkSession, folder: str, threshold: fl
 
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, each load that first delivered or changed its value, numbered from 1."""
     return revisions.revision_history(_candidates(spark, folder))
 
 
 def silver_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity intervals of each key's values: [valid_from, valid_to), current when open."""
     return revisions.silver_scd2(revisions.revision_history(_candidates(spark, folder)))
 
 
 def load_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (load, indicator): keys delivered, first seen, revised, and unchanged."""
     return revisions.load_change_log(_candidates(spark, folder))
 
 
 def revision_magnitude(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (indicator, year): revisions after the first release, keys revised, and the mean
+    absolute relative revision."""
     return revisions.revision_magnitude(revisions.revision_history(_candidates(spark, folder)))
 
 
 def first_release_vs_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key: the first delivered value against the current one."""
     return revisions.first_release_vs_latest(revisions.revision_history(_candidates(spark, folder)))
 
 
 def silver_as_of(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Silver as it stood at ``cutoff``."""
     configure(spark)
     return revisions.silver_as_of(read_landed(spark, folder), cutoff)
 
 
 def kpi_changes_since_cutoff(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Latest KPIs as of ``cutoff`` against today's, per (country, name); changed pairs only."""
     configure(spark)
     return revisions.kpi_changes_since_cutoff(read_landed(spark, folder), cutoff)
 
@@ -264,14 +302,17 @@ def _landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_numeric_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed row: whether its raw value is a number, null, a boolean or absent."""
     return quality.flag_numeric_value(_landed(spark, folder))
 
 
 def validate_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed row: the code, year and value rules on its raw JSON, and their AND."""
     return quality.validate_observations(_landed(spark, folder))
 
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed object row: the raw value as text and that text read as a number."""
     return quality.coerce_numeric(_landed(spark, folder))
 
 
@@ -282,31 +323,39 @@ def rejected_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested indicator: landed rows kept and rejected by each silver rule."""
     landed = _landed(spark, folder)
     return quality.validation_summary(landed, silver.silver_observations(landed))
 
 
 def payload_shape_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level keys found in landed object payloads, plus the eight expected ones, with how many
+    object rows carry each."""
     return quality.payload_shape_drift(_landed(spark, folder))
 
 
 def indicator_id_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """(requested id, payload id) pairs that differ, with row counts and load time span."""
     return quality.indicator_id_mismatches(_landed(spark, folder))
 
 
 def country_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Country codes seen under two or more names, with the newest load's name."""
     return quality.country_name_variants(_candidates(spark, folder))
 
 
 def same_load_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Series keys that one load delivered more than once with different values."""
     return quality.same_load_conflicts(_candidates(spark, folder))
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows written more than once, with their number of copies."""
     return quality.exact_duplicate_rows(_landed(spark, folder))
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (ingestion_ts, source): rows, distinct requested ids, and JSON object rows."""
     return quality.load_summary(_landed(spark, folder))
 
 
@@ -314,16 +363,20 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_indicator_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (run_id, request_no): the typed indicator list split on commas, items trimmed,
+    blanks dropped, repeats kept; year window and page size with their defaults."""
     configure(spark)
     return feed.run_requests(read_fetch_runs(spark, folder))
 
 
 def run_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch run: complete, failed or stopped, with attempt, page and record counts."""
     configure(spark)
     return fetch_audit.run_fetch_outcomes(read_fetch_runs(spark, folder), read_feed_pages(spark, folder))
 
 
 def page_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetch request: pages and records announced by page 1 against those received."""
     configure(spark)
     return fetch_audit.page_audit(read_fetch_runs(spark, folder), read_feed_pages(spark, folder))
 
@@ -363,6 +416,8 @@ def gold_incremental_refresh(spark: SparkSession, folder: str, load_ts: dt.datet
 
 
 def incoming_change_summary(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Per indicator: keys of the new load that are new, revised or unchanged against the current
+    silver."""
     configure(spark)
     current = silver.silver_observations(read_landed(spark, folder))
     return incremental.incoming_change_summary(current, landing_preview(spark, folder, load_ts))
