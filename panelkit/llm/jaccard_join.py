@@ -14,6 +14,9 @@ documents has. A similarity of t bounds that number by (1-t)/(1+t) of both sizes
 Documents with the same shingles are one node from the start. Candidates come in two passes:
 first each document's nearest neighbours, then only pairs that are still in different
 components, so a large group of near copies costs links in proportion to its size.
+
+Short sketches serve the comparison within groups; the pairs that pass are compared again by
+sketches whose width follows the size band.
 """
 
 from __future__ import annotations
@@ -90,15 +93,30 @@ def _key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], U64)).view(np.int64)[0])
 
 
-def _sketch(shingles: np.ndarray) -> bytes:
-    bits = np.bincount((shingles >> U64(32)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+def _sketch(shingles: np.ndarray, width: int = SKETCH_BITS) -> bytes:
+    bits = np.bincount((shingles >> U64(32)).astype(np.int64) % width, minlength=width) & 1
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
+def _width(n: int) -> int:
+    """Bits of the wide sketch in the size band of n: a power of two, 4 to 8 for each shingle."""
+    return max(SKETCH_BITS, 4 << n.bit_length())
+
+
+def _distance(x: bytes, y: bytes) -> int:
+    """Hamming distance of two wide sketches. Halves laid over each other make the next band's sketch."""
+    x, y = np.frombuffer(x, U64), np.frombuffer(y, U64)
+    while len(x) != len(y):
+        if len(x) > len(y):
+            x, y = y, x
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n (set size), key (the set's hash), sketch, first (its first shingles).
+    """Per document: doc_id, n (set size), key (the set's hash), sketch, wide, first (its first shingles).
 
-    A task gives sketch and first only once for each key.
+    A task gives the last three only once for each key.
     """
     frequent, times = frequent_shingles(docs, size)
     level = np.log2(np.append(times, 1)).astype(np.int64)
@@ -107,7 +125,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[int] = set()
         for batch, hashes, offsets in _shingles(batches, size):
-            n, keys, sketches, firsts = [], [], [], []
+            n, keys, sketches, wides, firsts = [], [], [], [], []
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
                 own = np.unique(hashes[a:b])
                 key = _key(own)
@@ -115,6 +133,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 keys.append(key)
                 if key in given or not len(own):
                     sketches.append(None)
+                    wides.append(None)
                     firsts.append(None)
                     continue
                 if len(given) < 1 << 20:
@@ -127,6 +146,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 if len(rare) < share:
                     rare = own[np.lexsort((own, often))]
                 sketches.append(_sketch(own))
+                wides.append(_sketch(own, _width(len(own))))
                 firsts.append(rare[:share].view(np.int64))
             yield pa.record_batch(
                 {
@@ -134,13 +154,14 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     "n": pa.array(n, pa.int64()),
                     "key": pa.array(keys, pa.int64()),
                     "sketch": pa.array(sketches, pa.binary()),
+                    "wide": pa.array(wides, pa.binary()),
                     "first": pa.array(firsts, pa.list_(pa.int64())),
                 }
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sets, f"doc_id {kind}, n long, key long, sketch binary, first array<long>"
+        sets, f"doc_id {kind}, n long, key long, sketch binary, wide binary, first array<long>"
     )
 
 
@@ -199,7 +220,13 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
 
 
 def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets have the similarity."""
+    """The pairs (a, b) whose whole shingle sets have the similarity; wide sketches go first."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y, n = (batch.column(c).to_pylist() for c in ("x", "y", "n"))
+            fit = [(100 + percent) * _distance(*v) <= (100 - percent) * m for *v, m in zip(x, y, n, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(fit, pa.bool_()))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, hashes, offsets in _shingles(batches, size):
@@ -217,6 +244,12 @@ def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, perce
                 right.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(right, pa.bool_()))
 
+    pairs = stored(
+        pairs.join(nodes.select(F.col("key").alias("a"), F.col("wide").alias("x"), F.col("n").alias("m")), "a")
+        .join(nodes.select(F.col("key").alias("b"), F.col("wide").alias("y"), "n"), "b")
+        .select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("n"))
+        .mapInArrow(near, "a long, b long"), "near-pairs",
+    )
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     wanted = stored(wanted.join(nodes.select("key", "doc_id"), "key"), "compared-documents")
     texts = docs.join(wanted, "doc_id").select("key", "text").mapInArrow(sets, "key long, shingles binary")
@@ -243,14 +276,17 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     sets = stored(shingle_sets(docs, size, percent), "shingle-sets")
     nodes = stored(
         sets.where("sketch is not null and doc_id is not null").groupBy("key", "n")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch")), "shingle-nodes",
+        .agg(F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"), F.min("wide").alias("wide")), "shingle-nodes",
     )
     rows = sets.where(F.col("first").isNotNull()).select(F.explode("first").alias("sig"), "key")
-    group = "partition by sig"
-    shared = stored(
-        rows.selectExpr("sig", "key", f"min(key) over ({group}) low", f"max(key) over ({group}) high", f"count(*) over ({group}) size")
-        .where("low < high").select("sig", "key", "size").distinct(), "shared-shingles",
+    # Near copies share many shingles. Groups with the same members become one: their name is a hash of the members.
+    group = "over (partition by sig)"
+    shared = rows.selectExpr(
+        "key", f"min(key) {group} low", f"max(key) {group} high", f"count(*) {group} size",
+        f"sum(shiftrightunsigned(xxhash64(key), 24)) {group} upper", f"sum(xxhash64(key) & 1099511627775) {group} lower",
     )
+    shared = shared.where("low < high").selectExpr("xxhash64(low, high, size, upper, lower) sig", "key", "size")
+    shared = stored(shared.distinct(), "shared-shingles")
 
     def members(labels: DataFrame | None) -> DataFrame:
         own = shared.join(nodes.select("key", "n", "sketch"), "key")
