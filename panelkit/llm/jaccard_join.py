@@ -5,8 +5,9 @@ distance of two sketches is never larger than the number of shingles that only o
 documents has. A similarity of t bounds that number by (1-t)/(1+t) of both sizes together.
 
 * Pigeonhole: documents so similar share a shingle among the first few of each, in any common
-  order. Frequent shingles come last in that order, so passages that many documents share
-  bring no candidates. Only shingles found in two different documents go on.
+  order. Frequent shingles come last in that order, and of the groups that share a shingle
+  each document leaves out the largest that it can spare, so passages that many documents share
+  bring few candidates. Only shingles found in two different documents go on.
 * Sketches: documents of a size band that share such a shingle are compared by their sketches,
   in blocks, where a pair too far apart ends.
 * Verification: what is left is compared by all its shingles.
@@ -38,6 +39,8 @@ U64 = np.uint64
 SKETCH_BITS = 512
 #: A shingle is frequent if it makes up more than this share of all; so many can be, at most.
 FREQUENT = 1 << 18
+#: Each document gives one in SPARE of its shingles more than it must, and leaves out its largest groups for them.
+SPARE = 20
 #: Documents that share a shingle are compared in blocks of about so many.
 BLOCK = 8192
 
@@ -141,7 +144,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 at = np.searchsorted(frequent, own)
                 at[at == len(frequent)] = 0
                 often = np.where(frequent[at] == own, level[at] + 1, 0)
-                share = len(own) - -(-percent * len(own) // 100) + 1
+                share = len(own) - -(-percent * len(own) // 100) + 1 + len(own) // SPARE
                 rare = own[often == 0]
                 if len(rare) < share:
                     rare = own[np.lexsort((own, often))]
@@ -286,7 +289,13 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         f"sum(shiftrightunsigned(xxhash64(key), 24)) {group} upper", f"sum(xxhash64(key) & 1099511627775) {group} lower",
     )
     shared = shared.where("low < high").selectExpr("xxhash64(low, high, size, upper, lower) sig", "key", "size")
-    shared = stored(shared.distinct(), "shared-shingles")
+    shared = shared.groupBy("sig", "key", "size").agg(F.count("*").alias("weight")).join(nodes.select("key", "n"), "key")
+    # Similar documents share more than `spare` of these shingles. So the smallest group that both are in
+    # stays, although each leaves out its largest ones as long as they hold no more than that.
+    spare = f"floor(ceil({percent} * n / 100) / {SPARE})"
+    gone = "sum(weight) over (partition by key order by size desc, sig rows unbounded preceding)"
+    shared = shared.selectExpr("sig", "key", "size", f"{gone} > {spare} kept").where("kept").drop("kept")
+    shared = stored(shared, "shared-shingles")
 
     def members(labels: DataFrame | None) -> DataFrame:
         own = shared.join(nodes.select("key", "n", "sketch"), "key")
