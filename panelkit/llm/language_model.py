@@ -53,7 +53,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     the different words' bytes after a space, as (data, starts, ends)."""
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
-        for a, b in slices(offsets, 1 << 22):
+        for a, b in slices(offsets, 1 << 21):
             own, at = LOWER[data[offsets[a] : offsets[b]]], offsets[a : b + 1] - offsets[a]
             starts, ends = word_bounds(own, at)
             found, first, which = np.unique(span_hashes(own, starts, ends), return_index=True, return_inverse=True)

@@ -57,7 +57,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
         store = _store(model)
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
-            for a, b in slices(offsets, 1 << 22):
+            for a, b in slices(offsets, 1 << 21):
                 own, at = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
                 ids, first = np.zeros(0, np.int32), np.zeros(b - a + 1, np.int64)
                 if len(own):
