@@ -7,10 +7,13 @@ matters, the field is parsed as ``variant`` and typed with ``schema_of_variant``
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MALFORMED = "_malformed"
+# Single quotes are no JSON.
+STRICT = {"allowSingleQuotes": "false"}
 
 # One observation record as silver reads it. Every field is read as a type that accepts any
 # JSON value (text or variant): a field of an unexpected type must leave that field NULL,
@@ -20,25 +23,36 @@ MALFORMED = "_malformed"
 RECORD_DDL = (
     "indicator variant, country variant, "
     "countryiso3code string, date string, value variant, "
-    "unit string, obs_status string, decimal variant, "
-    f"{MALFORMED} string"
+    "unit string, obs_status string, decimal variant"
 )
 
 # The raw JSON types of the fields the record rules judge.
-RAW_TYPES_DDL = f"countryiso3code variant, date variant, value variant, {MALFORMED} string"
+RAW_TYPES_DDL = "countryiso3code variant, date variant, value variant"
 
 # Only what the object test and the payload's indicator id need.
-INDICATOR_ONLY_DDL = f"indicator variant, {MALFORMED} string"
+INDICATOR_ONLY_DDL = "indicator variant"
+
+
+def one_json_value(text: Column, kind: str) -> Column:
+    """The text as a value of type ``kind``, or NULL when it is not exactly one such JSON value.
+
+    Spark's parser stops after the first value. So the text is read as the first of two elements of
+    an array: whatever follows its first value changes their number or makes the array unreadable.
+    """
+    last = "[]" if kind.startswith("array") else "{}"
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f",{last}]")), f"array<{kind}>", STRICT)
+    return F.get(F.get(F.filter(F.array(items), lambda x: F.size(x) == 2), F.lit(0)), F.lit(0))
 
 
 def parse_json_record(payload: Column, ddl: str = RECORD_DDL) -> Column:
-    """Parse a payload against ``ddl``; text that is not a JSON object lands in ``_malformed``."""
-    return F.from_json(payload, ddl, {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE"})
+    """Parse a payload against ``ddl``; NULL when the text is not one JSON object."""
+    fields = ", ".join(re.sub(r"^(\w+) ", r"\1: ", f) for f in ddl.split(", "))
+    return one_json_value(payload, f"struct<{fields}>")
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed payload was a JSON object (NaN tokens allowed), else False."""
-    return F.coalesce(parsed.isNotNull() & parsed[MALFORMED].isNull(), F.lit(False))
+    return parsed.isNotNull()
 
 
 def json_type(v: Column) -> Column:
@@ -82,7 +96,7 @@ def json_int(v: Column) -> Column:
 def json_array_items(text: Column) -> Column:
     """Items of a JSON array as JSON text (a JSON null item gives SQL NULL); NULL when the
     text is not a JSON array."""
-    return F.from_json(text, "array<string>")
+    return one_json_value(text, "array<string>")
 
 
 # A JSON number token (NaN and Infinity tokens included) right after a "value" key.
@@ -94,19 +108,18 @@ def json_value_text(payload: Column, v: Column) -> Column:
     spelling, ``true``/``false``, the JSON text of an array or object, NULL when null or absent.
 
     A number's spelling is taken from the payload text (the parsed double would re-spell
-    ``1e3`` as ``1000.0``): the single number token following a ``"value"`` key, accepted
-    only when it reads back as the parsed number; otherwise the variant's own rendering.
+    ``1e3`` as ``1000.0``): the first number token following a ``"value"`` key that reads back as
+    the parsed number; otherwise the variant's own rendering.
     """
     t = json_type(v)
     tokens = F.regexp_extract_all(payload, F.lit(VALUE_NUMBER_TOKEN), 1)
-    token = F.when(F.size(tokens) == 1, tokens[0])
     parsed = F.try_variant_get(v, "$", "double")
-    token_ok = token.try_cast("double").eqNullSafe(parsed)
-    number_text = F.when(token_ok, token).otherwise(F.try_variant_get(v, "$", "string"))
+    same = F.filter(tokens, lambda x: x.try_cast("double").eqNullSafe(parsed))
+    number_text = F.coalesce(F.get(same, F.lit(0)), F.try_variant_get(v, "$", "string"))
     return (
         F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string"))
         .when(is_json_number(v), number_text)
         .when(t == "STRING", F.try_variant_get(v, "$", "string"))
         .when(t == "BOOLEAN", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.get_json_object(payload, "$.value"))
+        .otherwise(one_json_value(payload, "struct<value: string>")["value"])
     )

@@ -7,29 +7,28 @@ object is recognised through Spark's corrupt-record column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.json import (
     INDICATOR_ONLY_DDL,
-    MALFORMED,
     RAW_TYPES_DDL,
     is_json_object,
     json_field_text,
     json_type,
     json_value_text,
+    one_json_value,
     parse_json_record,
     value_type_ok,
 )
 from panelkit.functions.values import ANY_DIGITS, ISO3_PATTERN, is_reported, text_to_double
 from panelkit.model import LANDED_COLUMNS, OBSERVATION_FIELDS
-from panelkit.operators.layout import spread_for_cpu
 from panelkit.operators.silver import flatten_records, rejection_reason
 
 
 def _parsed(landed: DataFrame, ddl: str, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the payload parsed once against ``ddl`` as column ``r``."""
-    return spread_for_cpu(landed).select(*keep, F.inline(F.array(F.struct(parse_json_record(F.col("payload"), ddl).alias("r")))))
+    return landed.select(*keep, F.inline(F.array(F.struct(parse_json_record(F.col("payload"), ddl).alias("r")))))
 
 
 def flag_numeric_value(landed: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def validate_observations(landed: DataFrame) -> DataFrame:
 
 def coerce_numeric(landed: DataFrame) -> DataFrame:
     """Per landed object row: the raw value as text and that text read as a number."""
-    p = _parsed(landed, f"value variant, {MALFORMED} string", ["payload", "indicator_id", "ingestion_ts"])
+    p = _parsed(landed, "value variant", ["payload", "indicator_id", "ingestion_ts"])
     out = p.where(is_json_object(F.col("r"))).select(
         "payload", "indicator_id", "ingestion_ts", json_value_text(F.col("payload"), F.col("r.value")).alias("value_raw")
     )
@@ -93,27 +92,22 @@ def payload_shape_drift(landed: DataFrame) -> DataFrame:
     """Top-level keys found in landed object payloads, plus the eight expected ones, with
     how many object rows carry each.
 
-    Each object row contributes its distinct keys and one NULL marker; a single aggregate then
-    counts rows per key and, under the marker, all object rows. The per-key result is tiny
-    (one row per distinct key name), so the marker count is spread to it by a global window.
+    Each object row contributes its distinct keys and one NULL marker, so a single aggregate
+    counts rows per key and, under the marker, all object rows.
     """
-    keys = F.map_keys(F.from_json(F.col("payload"), "map<string,string>"))
-    objs = spread_for_cpu(landed).select(keys.alias("keys")).where(F.col("keys").isNotNull())
+    keys = F.map_keys(one_json_value(F.col("payload"), "map<string, string>"))
+    objs = landed.select(keys.alias("keys")).where(F.col("keys").isNotNull())
     marked = F.concat(F.array_distinct("keys"), F.array(F.lit(None).cast("string")))
     counts = objs.select(F.explode(marked).alias("field")).groupBy("field").agg(F.count(F.lit(1)).alias("n"))
+    objects = F.coalesce(counts.where(F.col("field").isNull()).agg(F.max("n")).scalar(), F.lit(0))
     expected = landed.sparkSession.createDataFrame([(k, True) for k in OBSERVATION_FIELDS], "field string, expected boolean")
-    everything = Window.partitionBy()
-    objects = F.max(F.when(F.col("field").isNull(), F.col("n"))).over(everything)
-    with_total = counts.select("field", "n", F.coalesce(objects, F.lit(0)).alias("objects"))
-    named = with_total.where(F.col("field").isNotNull()).join(expected, "field", "full")
-    total = F.max("objects").over(everything)
+    named = counts.where(F.col("field").isNotNull()).join(expected, "field", "full")
     rows_with = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    out = named.select("field", "expected", rows_with.alias("rows_with"), F.coalesce(total, F.lit(0)).alias("objects"))
-    return out.select(
+    return named.select(
         "field",
         F.coalesce(F.col("expected"), F.lit(False)).alias("expected"),
-        "rows_with",
-        (F.col("objects") - F.col("rows_with")).alias("rows_without"),
+        rows_with.alias("rows_with"),
+        (objects - rows_with).alias("rows_without"),
     )
 
 
@@ -176,7 +170,7 @@ def exact_duplicate_rows(landed: DataFrame) -> DataFrame:
     """Landed rows written more than once, with their number of copies.
 
     Two phases keep the raw payloads out of the big shuffle: rows are first counted by a
-    128-bit hash of all four columns (only hashes move), then the rows whose hash occurs
+    96-bit hash of all four columns (only hashes move), then the rows whose hash occurs
     twice or more are grouped exactly. A hash collision can only add candidates to the
     exact phase, never change its result. Adaptive execution broadcasts the set of repeated
     hashes when it measures it small, and shuffles otherwise.

@@ -15,6 +15,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Landed records can repeat a key inside a nested object; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

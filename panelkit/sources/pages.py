@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.json import json_array_items
-from panelkit.operators.layout import spread_for_cpu
+from panelkit.functions.json import json_array_items, one_json_value
 from panelkit.session import materialize
 from panelkit.model import DEFAULT_PER_PAGE, DEFAULT_YEARS_BACK
 
@@ -82,7 +81,7 @@ def page_facts(pages: DataFrame, with_records: bool = True) -> DataFrame:
     meta_total, records (items of the second element when it is an array, else 0).
     """
     items = json_array_items(F.col("body"))
-    parsed = spread_for_cpu(pages).select(
+    parsed = pages.select(
         "page_fetch_id", "run_id", "request_no", "indicator_id", "page", "attempt", "http_status",
         "body", items.alias("items"),
     )
@@ -91,7 +90,7 @@ def page_facts(pages: DataFrame, with_records: bool = True) -> DataFrame:
     is_array = F.col("items").isNotNull()
     is_array2 = F.coalesce(F.size("items") >= 2, F.lit(False))
     # Only bodies that are not arrays need the general validity test.
-    is_json = is_array | (F.col("body").isNotNull() & F.from_json(F.col("body"), "variant").isNotNull())
+    is_json = is_array | (F.col("body").isNotNull() & one_json_value(F.col("body"), "variant").isNotNull())
     first_obj = F.from_json(first, "map<string,variant>")
     meta = F.when(first_obj.isNotNull(), F.from_json(first, META_DDL))
     records = F.when(is_array2, F.coalesce(F.size(json_array_items(second)), F.lit(0))).otherwise(0)
@@ -159,14 +158,10 @@ def run_verdicts(runs: DataFrame, pages: DataFrame, facts: DataFrame | None = No
 
 
 def record_pages(runs: DataFrame, facts: DataFrame) -> DataFrame:
-    """The responses whose records a run carries: page 1, and each page 2..P that is an
-    array of two or more elements. Columns: page_fetch_id, run_id, request_no."""
-    resp = responses(facts)
-    reqs = run_requests(runs)
-    status = request_status(reqs, resp).select("run_id", "request_no", "pages_due")
-    carrying = resp.join(status, ["run_id", "request_no"]).where(
-        F.col("is_array2") & ((F.col("page") == 1) | (F.col("page") <= F.col("pages_due")))
-    )
+    """The responses whose records a run carries: those that are an array of two or more
+    elements, on whatever page. Columns: page_fetch_id, run_id, request_no."""
+    asked = run_requests(runs).select("run_id", "request_no")
+    carrying = responses(facts).where("is_array2").join(asked, ["run_id", "request_no"], "left_semi")
     return carrying.select("page_fetch_id", "run_id", "request_no")
 
 
@@ -177,7 +172,7 @@ def record_pages(runs: DataFrame, facts: DataFrame) -> DataFrame:
 # small Python helper, which writes every record back exactly; matching more pages than
 # needed only sends them down that exact path.
 NON_NUMERIC_TOKEN = r"[\[:,]\s*-?(?:NaN|Infinity)\b"
-STRING_ELEMENT = r'[\[,]\s*"(?:[^"\\]|\\.)*"\s*[,\]]'
+STRING_ELEMENT = r'[\[,]\s*"(?:[^"\\]++|\\.)*+"\s*[,\]]'
 NEEDS_PYTHON = f"{NON_NUMERIC_TOKEN}|{STRING_ELEMENT}"
 RECORDS_DDL = "run_id bigint, request_no int, payload string"
 
