@@ -167,16 +167,19 @@ def repeated_windows(docs: DataFrame, read: Reader, size: int) -> DataFrame:
         given: set[int] = set()
         for batch, _, _, items in _parts(batches, read):
             _, chosen = _anchors(items)
-            keys = []
+            keys, twice = [], []
             for copy, a, b in zip(batch.column("copy_of").to_pylist(), items.first[:-1], items.first[1:], strict=True):
                 if copy in given:
                     keys.append(None)
+                    twice.append(None)
                     continue
                 if len(given) < 1 << 20:
                     given.add(copy)
                 found, times = np.unique(items.name[a:b][chosen[a:b]], return_counts=True)
-                keys.append(np.append(found, found[times > 1]).view(np.int64))
-            yield pa.record_batch({"copy_of": batch.column("copy_of"), "keys": pa.array(keys, pa.list_(pa.int64()))})
+                keys.append(found.view(np.int64))
+                twice.append(times > 1)
+            lists = {"key": pa.array(keys, pa.list_(pa.int64())), "twice": pa.array(twice, pa.list_(pa.bool_()))}
+            yield pa.record_batch({"copy_of": batch.column("copy_of")} | lists)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, _, items in _parts(batches, read):
@@ -199,8 +202,11 @@ def repeated_windows(docs: DataFrame, read: Reader, size: int) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.where("doc_id is not null")
-    keys = docs.select("text", "copy_of").mapInArrow(anchors, "copy_of long, keys array<long>")
-    keys = keys.select("copy_of", F.explode("keys").alias("key")).selectExpr("copy_of", "count(*) over (partition by key) > 1 again", "key")
+    keys = docs.select("text", "copy_of").mapInArrow(anchors, "copy_of long, key array<long>, twice array<boolean>")
+    keys = keys.select("copy_of", F.inline(F.arrays_zip("key", "twice")))
+    group = "over (partition by key)"  # several tasks can bring the anchors of equal texts, which alone repeat nothing
+    again = f"min(copy_of) {group} < max(copy_of) {group} or max(twice) {group} again"
+    keys = keys.selectExpr("copy_of", "key", again)
     keys = keys.where("again").groupBy("copy_of").agg(F.collect_set("key").alias("keys"))
     first = docs.groupBy("copy_of").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(keys.join(first, "copy_of"), ["doc_id", "copy_of"])
