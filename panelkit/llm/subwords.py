@@ -75,11 +75,21 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     """Per row of (doc_id, ids): doc_id, ids and text."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, ids, _ = vocabulary(model)
-        held = dict(zip(ids.tolist(), pieces, strict=True))
+        pieces, numbers, _ = vocabulary(model)
+        size, first = np.zeros((2, numbers.max() + 1), np.int64)
+        size[numbers] = [len(x) for x in pieces]
+        first[numbers] = np.cumsum(size[numbers]) - size[numbers]
+        held = np.frombuffer(b"".join(pieces), np.uint8)
         for batch in batches:
-            texts = [b"".join(map(held.__getitem__, x or ())).decode() for x in batch.column("ids").to_pylist()]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "text": texts})
+            lists = batch.column("ids")
+            offsets, ids = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy()
+            for a, b in slices(offsets, 1 << 18):
+                own, at = ids[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+                last = np.append(0, np.cumsum(size[own]))
+                data = held[np.arange(last[-1]) + np.repeat(first[own] - last[:-1], size[own])]
+                text = pa.Array.from_buffers(pa.large_string(), b - a, [None, pa.py_buffer(last[at]), pa.py_buffer(data)])
+                part = batch.slice(a, b - a)
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"), "text": text.cast(pa.string())})
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(work, f"doc_id {kind}, ids array<int>, text string")
