@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import stored
 from panelkit.sources.pages import PAGE_KEY, page_facts, record_pages, run_requests, run_verdicts
 
 
@@ -14,8 +15,8 @@ def _failed(facts: DataFrame) -> F.Column:
 
 def run_fetch_outcomes(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Per fetch run: complete, failed or stopped, with attempt, page and record counts."""
-    facts = page_facts(pages)
-    verdicts = run_verdicts(runs, pages, facts)
+    facts = stored(page_facts(pages), "page-facts")
+    verdicts = run_verdicts(runs, facts)
     per_page = facts.groupBy(*PAGE_KEY).agg(
         F.count(F.when(~F.col("ok"), 1)).alias("failed"), F.count(F.when(F.col("ok"), 1)).alias("oks")
     )
@@ -27,8 +28,7 @@ def run_fetch_outcomes(runs: DataFrame, pages: DataFrame) -> DataFrame:
         _failed(facts).alias("failed_attempts"),
         F.count_distinct(F.when(F.col("ok"), F.struct("request_no", "page"))).alias("pages_ok"),
     )
-    carried = record_pages(runs, facts).join(facts.select("page_fetch_id", "records"), "page_fetch_id")
-    records = carried.groupBy("run_id").agg(F.sum("records").alias("records"))
+    records = record_pages(runs, facts).groupBy("run_id").agg(F.sum("records").alias("records"))
     out = (
         verdicts.join(attempts, "run_id", "left")
         .join(exhausted, "run_id", "left")
@@ -48,7 +48,7 @@ def run_fetch_outcomes(runs: DataFrame, pages: DataFrame) -> DataFrame:
 
 def page_audit(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Per fetch request: pages and records announced by page 1 against those received."""
-    facts = page_facts(pages)
+    facts = stored(page_facts(pages), "page-facts")
     req_key = ["run_id", "request_no"]
     first_ok = facts.where(F.col("ok") & (F.col("page") == 1)).groupBy(*req_key).agg(
         F.min_by(F.struct("meta_pages", "meta_total"), "attempt").alias("m")
@@ -60,8 +60,7 @@ def page_audit(runs: DataFrame, pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"),
         _failed(facts).alias("failed_attempts"),
     )
-    carried = record_pages(runs, facts).join(facts.select("page_fetch_id", "records"), "page_fetch_id")
-    records = carried.groupBy(*req_key).agg(F.sum("records").alias("records_received"))
+    records = record_pages(runs, facts).groupBy(*req_key).agg(F.sum("records").alias("records_received"))
     reqs = run_requests(runs).select(*req_key, F.col("indicator_id").alias("requested_id"))
     out = per_req.join(first_ok, req_key, "left").join(records, req_key, "left").join(reqs, req_key, "left")
     return out.select(

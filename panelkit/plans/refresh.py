@@ -32,8 +32,8 @@ def land_load(store: LayerStore, pages: DataFrame, runs: DataFrame, load_ts: dt.
     """Land every complete fetch run as one load at ``load_ts``, at most once per load time."""
     if store.has_load(load_ts):
         return
-    rows, run_ids = prepare_landing(pages, runs, F.lit(load_ts))
-    store.append_load(rows, load_ts, run_ids)
+    rows, landed = prepare_landing(pages, runs, F.lit(load_ts))
+    store.append_load(rows, load_ts, landed)
 
 
 def layer_row_counts(landed: DataFrame, silver: DataFrame, metrics: DataFrame, latest: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelkit.model import LANDED_COLUMNS, LANDED_SCHEMA
@@ -89,11 +90,6 @@ class LayerStore:
         df.write.parquet(path)
         return path
 
-    def read_all(self, layer: str, extra: list[str] | None = None) -> DataFrame:
-        """Every committed folder of an appended layer (plus ``extra`` folders), as one table."""
-        paths = sorted({e[1] for e in self._entries() if e[0] == layer} | set(extra or []))
-        return self.spark.read.parquet(*paths)
-
     # -- stream batches ---------------------------------------------------------------
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether micro-batch ``batch_id`` of ``stream`` already committed."""
@@ -147,13 +143,12 @@ class LayerStore:
         self._commit([("landed_base", path, None, None)])
         return self.landed()
 
-    def landed_run_ids(self, load_ts: dt.datetime | None = None) -> set[int]:
-        """Ids of the fetch runs landed so far, optionally only those of one load time."""
-        want = _micros(load_ts)
-        return {
-            e[3] for e in self._entries()
-            if e[0] == "landed" and e[3] is not None and (want is None or e[2] == want)
-        }
+    def landed_runs(self) -> DataFrame:
+        """Ids (run_id) of the fetch runs landed so far."""
+        paths = sorted({e[1] for e in self._entries() if e[0] == "landed_runs"})
+        if not paths:
+            return self.spark.createDataFrame([], "run_id bigint")
+        return self.spark.read.schema("run_id bigint").parquet(*paths)
 
     def read_load(self, load_ts: dt.datetime) -> DataFrame:
         """The rows of the load committed at ``load_ts``."""
@@ -168,9 +163,12 @@ class LayerStore:
         want = _micros(load_ts)
         return any(e[0] == "landed" and e[2] == want for e in self._entries())
 
-    def append_load(self, rows: DataFrame, load_ts: dt.datetime, run_ids: list[int]) -> str:
-        """Append one load (possibly empty) and record the runs it landed, in that order."""
+    def write_load(self, rows: DataFrame, load_ts: dt.datetime, runs: DataFrame) -> list[tuple]:
+        """Write one load and the ids of the runs it lands; return the entries that commit both."""
         path = self.write_folder("landed", rows.select(*LANDED_COLUMNS))
-        entries = [("landed", path, load_ts, int(r)) for r in run_ids] or [("landed", path, load_ts, None)]
-        self._commit(entries)
-        return path
+        runs_path = self.write_folder("landed_runs", runs.select(F.col("run_id").cast("bigint")))
+        return [("landed", path, load_ts, None), ("landed_runs", runs_path, load_ts, None)]
+
+    def append_load(self, rows: DataFrame, load_ts: dt.datetime, runs: DataFrame) -> None:
+        """Append one load (possibly empty) together with the ids of the runs it lands."""
+        self._commit(self.write_load(rows, load_ts, runs))

@@ -2,8 +2,8 @@
 
 A fetch run asks for its indicators in list order and pages through each one. Every HTTP
 attempt is one ``feed_pages`` row. A page's *response* is its status-200 attempt. A run is
-*complete* when every request's page 1 has a response, every page 2..P announced by page 1
-has one too, and none of its responses is invalid JSON. Complete runs land their records.
+*complete* when every request's page 1 and every page 2..P that page 1 announces have responses
+of valid JSON. Complete runs land their records.
 
 Bodies are parsed in the JVM with ``from_json``. Verdicts are computed from small per-page
 facts (no bodies), so only the pages of landing runs are exploded into records.
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.json import json_array_items, one_json_value
-from panelkit.session import materialize
-from panelkit.model import DEFAULT_PER_PAGE, DEFAULT_YEARS_BACK
+from panelkit.model import DEFAULT_PER_PAGE, DEFAULT_YEARS_BACK, LANDED_COLUMNS
+from panelkit.session import stored
 
 PAGE_KEY = ["run_id", "request_no", "page"]
 META_DDL = "page int, pages int, per_page int, total bigint"
@@ -72,7 +72,7 @@ def run_requests(runs: DataFrame) -> DataFrame:
     )
 
 
-def page_facts(pages: DataFrame, with_records: bool = True) -> DataFrame:
+def page_facts(pages: DataFrame) -> DataFrame:
     """Per attempt: the response shape, announced pages/total and record count, without body.
 
     Columns: page_fetch_id, run_id, request_no, indicator_id, page, attempt, http_status, ok
@@ -94,8 +94,6 @@ def page_facts(pages: DataFrame, with_records: bool = True) -> DataFrame:
     first_obj = F.from_json(first, "map<string,variant>")
     meta = F.when(first_obj.isNotNull(), F.from_json(first, META_DDL))
     records = F.when(is_array2, F.coalesce(F.size(json_array_items(second)), F.lit(0))).otherwise(0)
-    if not with_records:
-        records = F.lit(None)
     return parsed.select(
         "page_fetch_id", "run_id", "request_no", "indicator_id", "page", "attempt", "http_status",
         F.coalesce(F.col("http_status") == 200, F.lit(False)).alias("ok"),
@@ -117,52 +115,51 @@ def responses(facts: DataFrame) -> DataFrame:
     return first.select(*PAGE_KEY, "r.*")
 
 
-def request_status(requests: DataFrame, resp: DataFrame) -> DataFrame:
-    """Per request: whether page 1 and every announced page 2..P has a response, and P."""
-    p1 = resp.where(F.col("page") == 1).select(
-        "run_id", "request_no",
-        F.when(F.col("is_array2"), F.coalesce(F.col("meta_pages"), F.lit(1))).otherwise(1).alias("pages_due"),
-    )
-    req = requests.select("run_id", "request_no").join(p1, ["run_id", "request_no"], "left")
-    later = resp.where(F.col("page") >= 2).select("run_id", "request_no", "page")
-    got = (
-        req.join(later, ["run_id", "request_no"], "left")
-        .groupBy("run_id", "request_no", "pages_due")
-        .agg(
-            F.count_distinct(F.when(F.col("page") <= F.col("pages_due"), F.col("page"))).alias("later_pages"),
-        )
-    )
-    has_p1 = F.col("pages_due").isNotNull()
-    complete = has_p1 & (F.col("later_pages") >= F.greatest(F.col("pages_due") - 1, F.lit(0)))
-    return got.select("run_id", "request_no", "pages_due", complete.alias("complete"))
+def pages_due(resp: DataFrame) -> DataFrame:
+    """Per request whose page 1 has a valid response: how many pages it announces (1 when the
+    page does not say)."""
+    announced = F.when(F.col("is_array2"), F.coalesce(F.col("meta_pages"), F.lit(1))).otherwise(1)
+    return resp.where("page = 1 AND is_json").select("run_id", "request_no", announced.alias("pages_due"))
 
 
-def run_verdicts(runs: DataFrame, pages: DataFrame, facts: DataFrame | None = None) -> DataFrame:
-    """Per fetch run: ``lands`` (complete under the landing rule) and ``has_invalid`` (a
-    response that is not valid JSON)."""
-    facts = facts if facts is not None else page_facts(pages)
+def run_verdicts(runs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per fetch run: ``lands`` (every request has valid responses for page 1 and all pages it
+    announces) and ``has_invalid`` (some status-200 body is not valid JSON)."""
     resp = responses(facts)
-    reqs = run_requests(runs)
-    per_req = request_status(reqs, resp).groupBy("run_id").agg(
-        F.bool_and("complete").alias("all_complete")
+    later = resp.where("page >= 2 AND is_json").select("run_id", "request_no", "page")
+    per_request = (
+        run_requests(runs).select("run_id", "request_no")
+        .join(pages_due(resp), ["run_id", "request_no"], "left")
+        .join(later, ["run_id", "request_no"], "left")
+        .groupBy("run_id", "request_no", "pages_due")
+        .agg(F.count(F.when(F.col("page") <= F.col("pages_due"), 1)).alias("later_pages"))
     )
-    invalid = resp.groupBy("run_id").agg(F.bool_or(~F.col("is_json")).alias("has_invalid"))
-    out = (
-        runs.select("run_id", "source_label")
-        .join(per_req, "run_id", "left")
-        .join(invalid, "run_id", "left")
+    complete = F.coalesce(F.col("later_pages") >= F.col("pages_due") - 1, F.lit(False))
+    per_run = per_request.groupBy("run_id").agg(F.bool_and(complete).alias("lands"))
+    invalid = facts.where("ok").groupBy("run_id").agg(F.bool_or(~F.col("is_json")).alias("has_invalid"))
+    out = runs.select("run_id").join(per_run, "run_id", "left").join(invalid, "run_id", "left")
+    return out.select(
+        "run_id",
+        F.coalesce("lands", F.lit(True)).alias("lands"),
+        F.coalesce("has_invalid", F.lit(False)).alias("has_invalid"),
     )
-    has_invalid = F.coalesce(F.col("has_invalid"), F.lit(False))
-    lands = F.coalesce(F.col("all_complete"), F.lit(True)) & ~has_invalid
-    return out.select("run_id", "source_label", lands.alias("lands"), has_invalid.alias("has_invalid"))
 
 
 def record_pages(runs: DataFrame, facts: DataFrame) -> DataFrame:
-    """The responses whose records a run carries: those that are an array of two or more
-    elements, on whatever page. Columns: page_fetch_id, run_id, request_no."""
-    asked = run_requests(runs).select("run_id", "request_no")
-    carrying = responses(facts).where("is_array2").join(asked, ["run_id", "request_no"], "left_semi")
-    return carrying.select("page_fetch_id", "run_id", "request_no")
+    """The responses whose records a run carries, with the requested id and the run's label.
+
+    These are arrays of two or more elements. Pages beyond the announced last one do not count;
+    where page 1 has no valid response, nothing is announced and every page counts."""
+    resp = responses(facts)
+    asked = run_requests(runs).select("run_id", "request_no", F.col("indicator_id").alias("requested_id"))
+    carrying = (
+        resp.where("is_array2").select("page_fetch_id", "run_id", "request_no", "page", "records")
+        .join(pages_due(resp), ["run_id", "request_no"], "left")
+        .where("page = 1 OR pages_due IS NULL OR page <= pages_due")
+        .join(asked, ["run_id", "request_no"])
+        .join(runs.select("run_id", "source_label"), "run_id")
+    )
+    return carrying.select("page_fetch_id", "run_id", "request_no", "requested_id", "source_label", "records")
 
 
 # Two things Spark's JSON writer cannot give back exactly when it splits a page into records:
@@ -174,7 +171,7 @@ def record_pages(runs: DataFrame, facts: DataFrame) -> DataFrame:
 NON_NUMERIC_TOKEN = r"[\[:,]\s*-?(?:NaN|Infinity)\b"
 STRING_ELEMENT = r'[\[,]\s*"(?:[^"\\]++|\\.)*+"\s*[,\]]'
 NEEDS_PYTHON = f"{NON_NUMERIC_TOKEN}|{STRING_ELEMENT}"
-RECORDS_DDL = "run_id bigint, request_no int, payload string"
+RECORDS_DDL = "payload string, indicator_id string, source string"
 
 
 def _record_splitter():
@@ -189,74 +186,38 @@ def _record_splitter():
         import pandas as pd
 
         for pdf in batches:
-            runs, reqs, payloads = [], [], []
-            for run_id, request_no, body in zip(pdf["run_id"], pdf["request_no"], pdf["body"]):
-                doc = json.loads(body)
-                items = doc[1] if isinstance(doc, list) and len(doc) >= 2 and isinstance(doc[1], list) else []
-                for item in items:
-                    runs.append(run_id)
-                    reqs.append(request_no)
-                    payloads.append(json.dumps(item, ensure_ascii=False, separators=(",", ":")))
-            yield pd.DataFrame({"run_id": runs, "request_no": reqs, "payload": payloads})
+            for body, indicator_id, source in zip(pdf["body"], pdf["indicator_id"], pdf["source"]):
+                records = [json.dumps(r, ensure_ascii=False, separators=(",", ":")) for r in json.loads(body)[1] or []]
+                yield pd.DataFrame({"payload": records, "indicator_id": indicator_id, "source": source}, dtype=object)
 
     return split
 
 
 def page_records(pages: DataFrame, which: DataFrame) -> DataFrame:
-    """Explode the records of the pages listed in ``which`` (page_fetch_id, run_id,
-    request_no): one row per item of the second element, a JSON null item as 'null'."""
-    chosen = pages.join(which.select("page_fetch_id"), "page_fetch_id", "left_semi").select(
-        "run_id", "request_no", "body"
-    )
-    special = F.col("body").rlike(NEEDS_PYTHON)
-    second = json_array_items(F.col("body"))[1]
-    plain = chosen.where(~special).select(
-        "run_id", "request_no", F.explode(json_array_items(second)).alias("item")
-    )
-    plain = plain.select("run_id", "request_no", F.coalesce(F.col("item"), F.lit("null")).alias("payload"))
-    tokens = chosen.where(special).mapInPandas(_record_splitter(), RECORDS_DDL)
-    return plain.unionByName(tokens)
-
-
-def land_feed_pages(
-    pages: DataFrame, runs: DataFrame, load_time: Column, facts: DataFrame | None = None, run_ids: list | None = None
-) -> DataFrame:
-    """Landed rows (payload, indicator_id, source, ingestion_ts) for every complete run.
-
-    ``facts`` may pass precomputed page facts; ``run_ids`` the already known landing runs,
-    which are then pushed down to the page scan so only their bodies are read again.
-    """
-    facts = facts if facts is not None else page_facts(pages, with_records=False)
-    if run_ids is None:
-        landing = run_verdicts(runs, pages, facts).where(F.col("lands")).select("run_id")
-    else:
-        landing = runs.where(F.col("run_id").isin(list(run_ids))).select("run_id")
-        pages = pages.where(F.col("run_id").isin(list(run_ids)))
-    which = record_pages(runs, facts).join(landing, "run_id", "left_semi")
-    recs = page_records(pages, which)
-    reqs = run_requests(runs).select("run_id", "request_no", "indicator_id")
-    labels = runs.select("run_id", "source_label").join(landing, "run_id", "left_semi")
-    out = recs.join(reqs, ["run_id", "request_no"]).join(labels, "run_id")
-    return out.select(
-        "payload",
-        "indicator_id",
-        F.col("source_label").alias("source"),
-        load_time.cast("timestamp").alias("ingestion_ts"),
-    )
+    """One row (payload, indicator_id, source) per item of the second element of the pages in
+    ``which`` (see ``record_pages``), a JSON null item as 'null'.
 
-
-def landing_runs(pages: DataFrame, runs: DataFrame, facts: DataFrame | None = None) -> DataFrame:
-    """Ids of the runs that land (complete under the landing rule)."""
-    return run_verdicts(runs, pages, facts).where(F.col("lands")).select("run_id")
+    Ids and labels join the pages, not the records, so that a page's records stay where it was read."""
+    labels = which.select("page_fetch_id", F.col("requested_id").alias("indicator_id"), F.col("source_label").alias("source"))
+    chosen = pages.select("page_fetch_id", "body").join(labels, "page_fetch_id")
+    special = F.col("body").rlike(NEEDS_PYTHON)
+    items = json_array_items(json_array_items(F.col("body"))[1])
+    plain = chosen.where(~special).select(F.explode(items).alias("item"), "indicator_id", "source")
+    plain = plain.select(F.coalesce(F.col("item"), F.lit("null")).alias("payload"), "indicator_id", "source")
+    listed = chosen.where(special & json_array_items(json_array_items(F.col("body"))[1]).isNotNull())
+    return plain.unionByName(listed.mapInPandas(_record_splitter(), RECORDS_DDL))
 
 
-def prepare_landing(pages: DataFrame, runs: DataFrame, load_time: Column) -> tuple[DataFrame, list]:
-    """The rows to land and the ids of the landing runs.
+def prepare_landing(pages: DataFrame, runs: DataFrame, load_time: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows (payload, indicator_id, source, ingestion_ts) that complete runs land, and those
+    runs' ids (run_id).
 
-    Page facts (one small row per attempt, no body) are checkpointed once and shared by the
-    verdicts and the choice of record pages; the run ids, one per fetch run, are collected
-    and pushed down to the page scan, so only landing runs' bodies are read again.
+    Each body is read once for small per-page facts and, if its run lands, once more for its
+    records. The list of pages to land is written as a table, so that Spark knows its size and
+    broadcasts it only when small.
     """
-    facts = materialize(page_facts(pages, with_records=False))
-    run_ids = sorted(r["run_id"] for r in landing_runs(pages, runs, facts).collect())
-    return land_feed_pages(pages, runs, load_time, facts=facts, run_ids=run_ids), run_ids
+    facts = stored(page_facts(pages), "page-facts")
+    landed = stored(run_verdicts(runs, facts).where("lands").select("run_id"), "landing-runs")
+    which = stored(record_pages(runs, facts).join(landed, "run_id", "left_semi"), "landing-pages")
+    rows = page_records(pages, which).withColumn("ingestion_ts", load_time.cast("timestamp"))
+    return rows.select(*LANDED_COLUMNS), landed

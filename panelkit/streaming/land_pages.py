@@ -2,12 +2,13 @@
 
 ``feed_pages`` rows arrive as a stream (any batch size). Each micro-batch, in ``foreachBatch``:
 
-1. the batch's pages are added to the store's ``received_pages`` layer;
-2. only the runs that received a page in this batch can have become complete, so their
-   verdicts are recomputed over all of their received pages (read with the run ids pushed
-   down to the scan);
-3. runs that are now complete and not landed yet are landed as one load stamped with the
-   batch's processing time.
+1. the batch's pages join those of earlier batches whose runs have not landed yet;
+2. only the runs that received a page in this batch can have become complete, so only their
+   verdicts are computed;
+3. runs that are now complete land as one load stamped with the batch's processing time, and
+   the pages of the others stay pending.
+
+So the work of a batch depends on its own size and on what is pending, not on what has landed.
 
 Steps 1 and 3 commit together with the batch id in the store's commit log, so a batch that
 Spark replays after a failure or restart is recognised and applies nothing twice; Spark's
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelkit.model import FEED_PAGES_COLUMNS
+from panelkit.session import stored
 from panelkit.sources.layers import LayerStore
 from panelkit.sources.pages import prepare_landing
 
@@ -42,20 +45,18 @@ class PageLander:
         store = self.store
         if store.has_batch("land_pages", batch_id):
             return
-        received_path = store.write_folder("received_pages", batch)
-        touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
-        landed_before = store.landed_run_ids()
-        candidates = [r for r in touched if r not in landed_before]
-        commits = [("received_pages", received_path, None, None)]
-        if candidates:
-            pages = store.read_all("received_pages", extra=[received_path]).where(F.col("run_id").isin(candidates))
-            runs = self.runs.where(F.col("run_id").isin(candidates))
-            now = dt.datetime.now(dt.timezone.utc)
-            rows, lands = prepare_landing(pages, runs, F.lit(now))
-            if lands:
-                path = store.write_folder("landed", rows)
-                commits += [("landed", path, now, int(r)) for r in lands]
-        store.commit_batch("land_pages", batch_id, commits)
+        arrived = batch.join(store.landed_runs(), "run_id", "left_anti").select(*FEED_PAGES_COLUMNS)
+        pending = arrived
+        if store.current_path("pending_pages"):
+            pending = store.read("pending_pages").unionByName(arrived)
+        touched = stored(arrived.select("run_id").distinct(), "touched-runs")
+        now = dt.datetime.now(dt.timezone.utc)
+        rows, landed = prepare_landing(
+            pending.join(touched, "run_id", "left_semi"), self.runs.join(touched, "run_id", "left_semi"), F.lit(now)
+        )
+        commits = [] if landed.isEmpty() else store.write_load(rows, now, landed)
+        left = store.write_folder("pending_pages", pending.join(landed, "run_id", "left_anti"))
+        store.commit_batch("land_pages", batch_id, [*commits, ("pending_pages", left, None, None)])
 
 
 def start_landing_stream(

@@ -572,45 +572,43 @@ def requests_of(run):
     return [x for x in items if x]
 
 
+def _number(meta, key):
+    v = meta.get(key) if isinstance(meta, dict) else None
+    return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+
+def request_pages(attempts):
+    """Of one request's attempts: (all announced pages are there, meta of page 1, records)."""
+    resp = {}
+    for p in sorted(attempts, key=lambda p: (p["attempt"], p["page_fetch_id"])):
+        if p["http_status"] == 200:
+            resp.setdefault(p["page"], _load_body(p["body"]))
+    docs = {page: doc for page, (state, doc) in resp.items() if state == "ok"}
+    wide = {page: doc for page, doc in docs.items() if isinstance(doc, list) and len(doc) >= 2}
+    meta = wide[1][0] if 1 in wide else None
+    due = None
+    if 1 in docs:
+        due = 1 if _number(meta, "pages") is None else _number(meta, "pages")
+    whole = due is not None and all(page in docs for page in range(2, due + 1))
+    counted = [doc[1] for page, doc in wide.items() if page == 1 or due is None or page <= due]
+    return whole, meta, [r for items in counted if isinstance(items, list) for r in items]
+
+
 def landing(pages, runs):
     """{run_id: (lands, [record json texts with requested id])} under the landing rule."""
-    by_run = {}
+    by = {}
     for p in pages:
-        by_run.setdefault(p["run_id"], []).append(p)
+        by.setdefault((p["run_id"], p["request_no"]), []).append(p)
     out = {}
     for run in runs:
-        rid = run["run_id"]
-        resp = {}
-        for p in sorted(by_run.get(rid, []), key=lambda p: p["attempt"]):
-            if p["http_status"] == 200:
-                resp.setdefault((p["request_no"], p["page"]), p)
-        invalid = any(_load_body(p["body"])[0] == "bad" for p in resp.values())
-        complete, records = True, []
-        for no, ind in enumerate(requests_of(run), start=1):
-            p1 = resp.get((no, 1))
-            if p1 is None:
-                complete = False
-                continue
-            state, doc = _load_body(p1["body"])
-            pages_due = 1
-            if state == "ok" and isinstance(doc, list) and len(doc) >= 2:
-                meta = doc[0]
-                if isinstance(meta, dict) and isinstance(meta.get("pages"), int) and not isinstance(meta.get("pages"), bool):
-                    pages_due = meta["pages"]
-                if isinstance(doc[1], list):
-                    records += [(r, ind) for r in doc[1]]
-            for page in range(2, pages_due + 1):
-                pp = resp.get((no, page))
-                if pp is None:
-                    complete = False
-                    continue
-                st, d = _load_body(pp["body"])
-                if st == "ok" and isinstance(d, list) and len(d) >= 2 and isinstance(d[1], list):
-                    records += [(r, ind) for r in d[1]]
-        out[rid] = (complete and not invalid, records)
+        found = [(request_pages(by.get((run["run_id"], no), [])), ind) for no, ind in enumerate(requests_of(run), start=1)]
+        out[run["run_id"]] = (all(f[0] for f, _ in found), [(r, ind) for f, ind in found for r in f[2]])
     return out
 
 
+# -- raw-record audits ---------------------------------------------------------------------
+
+
 def candidates(raw_rows):
     out = []
     for payload, ind, ts in raw_rows:
@@ -833,38 +831,13 @@ def page_audit(pages, runs):
     for run in runs:
         for no, ind in enumerate(requests_of(run), start=1):
             reqs[(run["run_id"], no)] = ind
-    landing_recs = {}
     by = {}
     for p in pages:
         by.setdefault((p["run_id"], p["request_no"]), []).append(p)
     out = {}
     for key, ps in by.items():
-        resp = {}
-        for p in sorted(ps, key=lambda p: p["attempt"]):
-            if p["http_status"] == 200:
-                resp.setdefault(p["page"], p)
-        ann_pages = ann_total = None
-        due = 1
-        recs = 0
-        p1 = resp.get(1)
-        if p1 is not None:
-            st, doc = _load_body(p1["body"])
-            if st == "ok" and isinstance(doc, list) and len(doc) >= 2:
-                meta = doc[0]
-                if isinstance(meta, dict):
-                    if isinstance(meta.get("pages"), int) and not isinstance(meta.get("pages"), bool):
-                        ann_pages = due = meta["pages"]
-                    if isinstance(meta.get("total"), int) and not isinstance(meta.get("total"), bool):
-                        ann_total = meta["total"]
-                if isinstance(doc[1], list):
-                    recs += len(doc[1])
-            for page in range(2, due + 1):
-                pp = resp.get(page)
-                if pp is None:
-                    continue
-                st, d = _load_body(pp["body"])
-                if st == "ok" and isinstance(d, list) and len(d) >= 2 and isinstance(d[1], list):
-                    recs += len(d[1])
+        _, meta, records = request_pages(ps)
+        ann_pages, ann_total, recs = _number(meta, "pages"), _number(meta, "total"), len(records)
         oks = [p for p in ps if p["http_status"] == 200]
         unusable = 0
         for p in oks:

@@ -17,7 +17,7 @@ def _rows(spark, payloads, ts):
 def test_reopened_store_sees_exactly_the_commits(spark):
     root = new_work_dir(spark, "layers-test")
     store = LayerStore(spark, root)
-    store.append_load(_rows(spark, ["{}", "{}"], T1), T1, [1, 2])
+    store.append_load(_rows(spark, ["{}", "{}"], T1), T1, spark.range(1, 3).toDF("run_id"))
     store.replace("silver", spark.range(3))
     store.replace("silver", spark.range(5))
     # A write that never committed (a stopped step) stays invisible.
@@ -28,7 +28,7 @@ def test_reopened_store_sees_exactly_the_commits(spark):
     assert again.read("silver").count() == 5
     assert again.landed().count() == 2
     assert again.has_load(T1) and not again.has_load(T2)
-    assert again.landed_run_ids(T1) == {1, 2} and again.landed_run_ids(T2) == set()
+    assert sorted(r["run_id"] for r in again.landed_runs().collect()) == [1, 2]
     assert again.has_batch("s", 0) and not again.has_batch("s", 1)
 
 
@@ -37,9 +37,9 @@ def test_history_loads_and_compaction(spark, tmp_path):
     _rows(spark, ["a", "b", "c"], None).write.parquet(history)
     store = LayerStore(spark, new_work_dir(spark, "layers-test"), history=[history])
     assert store.landed().count() == 3
-    store.append_load(_rows(spark, ["d"], T1), T1, [])
+    store.append_load(_rows(spark, ["d"], T1), T1, spark.range(0).toDF("run_id"))
     assert store.landed().count() == 4 and store.read_load(T1).count() == 1
     store.replace_landed(store.landed().where("payload in ('a', 'd')"))
     assert sorted(r["payload"] for r in store.landed().collect()) == ["a", "d"]
-    store.append_load(_rows(spark, ["e"], T2), T2, [9])
+    store.append_load(_rows(spark, ["e"], T2), T2, spark.range(9, 10).toDF("run_id"))
     assert sorted(r["payload"] for r in store.landed().collect()) == ["a", "d", "e"]

@@ -38,7 +38,7 @@ def test_pages_are_fetched_and_land(spark):
         "indicators string, start_year int, end_year int, per_page int, source_label string",
     )
     landed, ids = feed.prepare_landing(pages, runs, F.lit("2025-07-01 00:00:00"))
-    assert ids == [7]
+    assert [r["run_id"] for r in ids.collect()] == [7]
     assert sorted(json.loads(r["payload"])["countryiso3code"] for r in landed.collect()) == ["AAA", "BBB"]
 
 

@@ -33,7 +33,7 @@ def _pages(spark, rows):
 
 
 def _land(spark, runs, pages):
-    out = feed.land_feed_pages(pages, runs, F.lit(T0))
+    out, _ = feed.prepare_landing(pages, runs, F.lit(T0))
     return sorted((r["payload"], r["indicator_id"]) for r in out.collect())
 
 
@@ -60,7 +60,7 @@ def test_empty_and_error_first_pages(spark):
         ],
     )
     assert _land(spark, runs, pages) == []
-    lands = {r["run_id"]: r["lands"] for r in feed.run_verdicts(runs, pages).collect()}
+    lands = {r["run_id"]: r["lands"] for r in feed.run_verdicts(runs, feed.page_facts(pages)).collect()}
     assert lands == {1: True, 2: True, 3: True, 4: True}
 
 
@@ -91,7 +91,7 @@ def test_missing_and_failed_pages(spark):
             (4, 1, 1, 1, 200, '[{"pages":1},[{"countryiso3'),
         ],
     )
-    verdicts = {r["run_id"]: r["lands"] for r in feed.run_verdicts(runs, pages).collect()}
+    verdicts = {r["run_id"]: r["lands"] for r in feed.run_verdicts(runs, feed.page_facts(pages)).collect()}
     assert verdicts == {1: True, 2: True, 3: False, 4: False}
     assert len(_land(spark, runs, pages)) == 3
     outcomes = {r["run_id"]: r["outcome"] for r in fetch_audit.run_fetch_outcomes(runs, pages).collect()}
@@ -101,6 +101,24 @@ def test_missing_and_failed_pages(spark):
                        9: "http_error", 10: "not_json"}
 
 
+def test_pages_beyond_the_announced_last_one_do_not_count(spark):
+    runs = _runs(spark, [(1, "A"), (2, "B")])
+    pages = _pages(
+        spark,
+        [
+            (1, 1, 1, 1, 200, f'[{{"pages":1}},[{R1}]]'),
+            (1, 1, 2, 1, 200, f'[{{"pages":1}},[{R2}]]'),
+            (1, 1, 3, 1, 200, "not JSON"),
+            # Without a valid page 1 nothing is announced, so every received page counts.
+            (2, 1, 1, 1, 200, "not JSON"),
+            (2, 1, 2, 1, 200, f'[{{"pages":9}},[{R1},{R2}]]'),
+        ],
+    )
+    assert _land(spark, runs, pages) == [(R1, "A")]
+    found = {r["run_id"]: (r["outcome"], r["records"]) for r in fetch_audit.run_fetch_outcomes(runs, pages).collect()}
+    assert found == {1: ("complete", 1), 2: ("failed", 2)}
+
+
 def test_stopped_run_lands_nothing(spark):
     runs = _runs(spark, [(1, "A,B")])
     pages = _pages(spark, [(1, 1, 1, 1, 200, f'[{{"pages":1}},[{R1}]]')])

@@ -21,17 +21,20 @@ def test_landing_matches_python(spark, data_dir, name):
     expected = ref.landing(pages, runs)
 
     sp, sr = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
-    verdicts = {r["run_id"]: r["lands"] for r in feed.run_verdicts(sr, sp).collect()}
+    verdicts = {r["run_id"]: r["lands"] for r in feed.run_verdicts(sr, feed.page_facts(sp)).collect()}
     assert verdicts == {rid: v[0] for rid, v in expected.items()}
 
     rows, ids = feed.prepare_landing(sp, sr, F.lit("2025-07-01 00:00:00"))
+    labels = sorted(run["source_label"] for run in runs for _ in expected[run["run_id"]][1] if expected[run["run_id"]][0])
+    assert sorted(r["source"] for r in rows.collect()) == labels
+    assert rows.where("ingestion_ts = timestamp'2025-07-01 00:00:00'").count() == len(labels)
     got = sorted((json.loads(r["payload"]) is None, r["payload"] if r["payload"] == "null" else json.dumps(json.loads(r["payload"]), sort_keys=True), r["indicator_id"]) for r in rows.collect())
     want = sorted(
         (rec is None, "null" if rec is None else json.dumps(rec, sort_keys=True), ind)
         for rid, (lands, recs) in expected.items() if lands for rec, ind in recs
     )
     assert got == want
-    assert ids == sorted(rid for rid, (lands, _) in expected.items() if lands)
+    assert sorted(r["run_id"] for r in ids.collect()) == sorted(rid for rid, (lands, _) in expected.items() if lands)
 
     outcomes = {r["run_id"]: r for r in fetch_audit.run_fetch_outcomes(sr, sp).collect()}
     for run in runs:

@@ -29,12 +29,11 @@ def test_silver_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<payload:string,indicator_id:string,ingestion_ts:timestamp>" in plan
 
 
-def test_landing_pushes_run_ids_to_the_page_scan(spark, data_dir):
+def test_landed_records_are_never_shuffled(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
-    rows = feed.land_feed_pages(pages, runs, F.lit("2025-07-01 00:00:00"), run_ids=[1, 4])
+    rows, _ = feed.prepare_landing(read_feed_pages(spark, folder), read_fetch_runs(spark, folder), F.lit("2025-07-01"))
     plan = _plan(rows)
-    assert "PushedFilters: [In(run_id, [1,4])" in plan or "In(run_id" in plan
+    assert "Generate explode" in plan and "Exchange hashpartitioning" not in plan.replace("BroadcastExchange", "")
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, data_dir):

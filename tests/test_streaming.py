@@ -68,4 +68,4 @@ def test_landing_stream_lands_each_run_once(spark, data_dir):
     rows, ids = feed.prepare_landing(pages, runs, F.lit("2025-07-01 00:00:00"))
     cols = LANDED_COLUMNS[:3]
     assert sorted(store.landed().select(*cols).collect()) == sorted(rows.select(*cols).collect())
-    assert store.landed_run_ids() == set(ids)
+    assert sorted(store.landed_runs().collect()) == sorted(ids.collect())

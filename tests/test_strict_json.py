@@ -37,4 +37,4 @@ def test_long_strings_and_bad_pages_do_not_stop_landing(spark):
     pages = spark.createDataFrame(rows, names)
     facts = page_facts(pages)
     assert [r["is_json"] for r in facts.orderBy("page_fetch_id").collect()] == [True, False, False, False]
-    assert page_records(pages, facts.where("is_array2")).count() == 2
+    assert page_records(pages, facts.where("is_array2").selectExpr("page_fetch_id", "'X' requested_id", "'s' source_label")).count() == 2
