@@ -38,3 +38,8 @@ def same_value(a: Column, b: Column) -> Column:
 def safe_growth(v: Column, p: Column) -> Column:
     """(v - p) / p; NULL when either is NULL or p is 0. NaN propagates."""
     return F.when(p != 0, F.try_divide(v - p, p))
+
+
+def is_finite(c: Column) -> Column:
+    """Neither NULL, NaN nor infinite (Spark orders NaN above infinity)."""
+    return F.coalesce(F.abs(c) < float("inf"), F.lit(False))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.values import is_reported, same_value
+from panelkit.functions.values import is_finite, is_reported, same_value
 from panelkit.model import SERIES_KEY, SILVER_COLUMNS
 from panelkit.operators.gold import gold_kpis_latest, gold_metrics
 from panelkit.operators.silver import candidates, pick_winners, selection_order, silver_observations
@@ -165,3 +165,27 @@ def kpi_changes_since_cutoff(landed: DataFrame, cutoff) -> DataFrame:
         F.col("b.gdp_yoy_growth").alias("gdp_yoy_growth_before"),
         F.col("a.gdp_yoy_growth").alias("gdp_yoy_growth_after"),
     )
+
+
+def revision_alerts(cands: DataFrame, threshold: float = 0.02) -> DataFrame:
+    """Keys whose newest load moved the value by more than ``threshold``, relative to the load
+    before it. Every move away from 0 counts; its relative change is NULL."""
+    per_load = pick_winners(cands, SERIES_KEY + ["ingestion_ts"])
+    w = Window.partitionBy(*SERIES_KEY).orderBy(*_load_order())
+    steps = per_load.select(
+        *SERIES_KEY,
+        "ingestion_ts",
+        F.lag("value").over(w).alias("previous_value"),
+        "value",
+        F.lead(F.lit(True)).over(w).isNull().alias("is_newest"),
+    )
+    value, previous = F.col("value"), F.col("previous_value")
+    moved = F.abs(value - previous) > threshold * F.abs(previous)
+    alerts = steps.where(F.col("is_newest") & is_finite(value) & is_finite(previous) & moved)
+    return alerts.select(
+        *SERIES_KEY,
+        "ingestion_ts",
+        "previous_value",
+        "value",
+        F.try_divide(value - previous, F.abs(previous)).alias("relative_change"),
+    )

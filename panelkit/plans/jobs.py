@@ -14,12 +14,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import coverage, fetch_audit, gold, panels, quality, revisions, silver
+from panelkit.operators import coverage, fetch_audit, gold, panels, quality, regions, revisions, silver, withdrawals
 from panelkit.plans import incremental, refresh
 from panelkit.session import configure, new_work_dir
 from panelkit.sources import pages as feed
 from panelkit.sources.layers import LayerStore
-from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed, table_path
+from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed, read_table, table_path
 
 log = logging.getLogger("panelkit")
 
@@ -103,6 +103,30 @@ def refresh_after_stop(spark: SparkSession, folder: str, load_ts: dt.datetime =
     return refresh.daily_refresh(store, pages, runs, load_ts)
 
 
+def refresh_named_tables(
+    spark: SparkSession, folder: str, root: str | None = None, prefix: str = "panelkit_", take_over: bool = False
+) -> DataFrame:
+    """Each day's refresh in turn over the same lasting tables, kept under ``root`` (default: a new
+    folder) and open to SQL by name, from ``<prefix>landed`` to ``<prefix>gold_latest``. Called
+    again with the same root, it resumes after the last finished refresh."""
+    configure(spark)
+    history = [table_path(folder, "raw_observations")]
+    store = LayerStore(spark, root or new_work_dir(spark, "refresh_named_tables"), history)
+    return refresh.refresh_each_day(store, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), prefix, take_over)
+
+
+def undo_load(spark: SparkSession, folder: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Publish the layers over the history, then take back one load (default: the newest). One row
+    per key whose value came from it, with what the key has now."""
+    store = _store(spark, folder, "undo_load")
+    metrics = gold.gold_metrics(store.replace("silver", silver.silver_observations(store.landed())))
+    store.replace("gold_latest", gold.gold_kpis_latest(store.replace("gold_metrics", metrics)))
+    if load_ts is None:
+        newest = store.landed().agg(F.unix_micros(F.max("ingestion_ts"))).first()[0] or 0
+        load_ts = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest)
+    return refresh.undo_load(store, load_ts)
+
+
 def landing_preview(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The rows a landing at ``load_ts`` would append, without writing them."""
     configure(spark)
@@ -252,6 +276,11 @@ def per_capita_discrepancy_audit(spark: SparkSession, folder: str, threshold: fl
     return panels.per_capita_discrepancy_audit(_gold(spark, folder), threshold)
 
 
+def regional_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest KPIs by region, income group and both, weighted by population."""
+    return regions.regional_kpis(gold.gold_kpis_latest(_gold(spark, folder)), read_table(spark, folder, "economy_listings"))
+
+
 # -- vintage history ------------------------------------------------------------------------
 
 
@@ -281,6 +310,11 @@ def first_release_vs_latest(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.first_release_vs_latest(revisions.revision_history(_candidates(spark, folder)))
 
 
+def revision_alerts(spark: SparkSession, folder: str, threshold: float = 0.02) -> DataFrame:
+    """Keys whose newest load moved the value by more than ``threshold``, for review before publishing."""
+    return revisions.revision_alerts(_candidates(spark, folder), threshold)
+
+
 def silver_as_of(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Silver as it stood at ``cutoff``."""
     configure(spark)
@@ -387,6 +421,13 @@ def quarantine_bad_pages(spark: SparkSession, folder: str) -> DataFrame:
     return _report("quarantined", store.replace("bad_pages", fetch_audit.quarantine_bad_pages(read_feed_pages(spark, folder))))
 
 
+def withdrawn_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows that the newest complete fetch of their indicator no longer delivered."""
+    return withdrawals.withdrawn_observations(
+        _silver(spark, folder), read_fetch_runs(spark, folder), read_feed_pages(spark, folder)
+    )
+
+
 # -- incremental maintenance ------------------------------------------------------------------
 
 

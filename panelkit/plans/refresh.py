@@ -6,7 +6,8 @@ tables alone:
 
 1. land      append the records of complete fetch runs as one load at time T (skipped when a
              load at T is already committed, so a restart lands nothing twice)
-2. silver    rebuild from the whole landed table
+2. silver    merge the load into silver, or rebuild it from the whole landed table when silver
+             may lack anything else
 3. gold      pivot, fallbacks and growth from silver
 4. latest    each country's rows at its greatest year
 5. counts    row counts of the four layers
@@ -20,8 +21,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.model import SERIES_KEY, SILVER_COLUMNS
 from panelkit.operators.gold import gold_kpis_latest, gold_metrics
-from panelkit.operators.silver import silver_observations
+from panelkit.operators.silver import candidates, pick_winners, silver_observations
+from panelkit.plans.incremental import merge_into_silver, refresh_gold_for, refresh_latest_for
+from panelkit.session import stored
 from panelkit.sources.layers import LayerStore
 from panelkit.sources.pages import prepare_landing
 
@@ -54,18 +58,88 @@ def daily_refresh(
     runs: DataFrame,
     load_ts: dt.datetime,
     stop_before: Callable[[str], None] | None = None,
+    take_over: bool = False,
 ) -> DataFrame:
     """Run the refresh; return the latest KPI table. ``stop_before(stage)`` is called before
-    each stage (a hook for tests that interrupt the refresh)."""
+    each stage (a hook for tests that interrupt the refresh). A second refresh of the same tables
+    is refused while one runs; for ``take_over`` see ``LayerStore.exclusive``."""
     hook = stop_before or (lambda stage: None)
-    hook("land")
-    land_load(store, pages, runs, load_ts)
-    hook("silver")
-    silver = store.replace("silver", silver_observations(store.landed()))
-    hook("gold_metrics")
-    metrics = store.replace("gold_metrics", gold_metrics(silver))
-    hook("gold_latest")
-    return store.replace("gold_latest", gold_kpis_latest(metrics))
+    with store.exclusive(take_over):
+        hook("land")
+        land_load(store, pages, runs, load_ts)
+        hook("silver")
+        if store.lacks_only("silver", load_ts):
+            silver = merge_into_silver(store.read("silver"), store.read_load(load_ts))
+        else:
+            silver = silver_observations(store.landed())
+        silver = store.replace("silver", silver)
+        hook("gold_metrics")
+        metrics = store.replace("gold_metrics", gold_metrics(silver))
+        hook("gold_latest")
+        return store.replace("gold_latest", gold_kpis_latest(metrics))
+
+
+HOUR_US = 3_600_000_000
+
+
+def refresh_day(runs: DataFrame) -> DataFrame:
+    """``runs`` with ``refresh_ts``: the first 07:00 UTC after each run started."""
+    day, seven = 24 * HOUR_US, 7 * HOUR_US
+    days = F.floor((F.unix_micros("started_at") - seven) / day)
+    return runs.withColumn("refresh_ts", F.timestamp_micros((days + 1) * day + seven))
+
+
+def refresh_each_day(store: LayerStore, pages: DataFrame, runs: DataFrame, prefix: str, take_over: bool = False) -> DataFrame:
+    """One refresh for every day with fetch runs, in order, published as SQL views (see
+    ``LayerStore.publish``). Finished ones are not repeated, so a stopped series is simply called
+    again. One row per refresh: the rows it landed and the rows of the four tables after it."""
+    dated = refresh_day(runs)
+    days = sorted(r["us"] for r in dated.select(F.unix_micros("refresh_ts").alias("us")).distinct().collect())
+    for us in days:
+        load_ts = dt.datetime.fromtimestamp(us // 1_000_000, dt.timezone.utc)
+        if store.has_refresh(load_ts):
+            continue
+        due = dated.where(F.unix_micros("refresh_ts") == us).drop("refresh_ts")
+        daily_refresh(store, pages.join(due.select("run_id"), "run_id", "left_semi"), due, load_ts, take_over=take_over)
+        store.publish(prefix)
+        counts = {r["layer"]: r["row_count"] for r in refresh_counts(store).collect()}
+        store.log_refresh(load_ts, {"landed": store.read_load(load_ts).count(), **counts})
+    return store.refreshes()
+
+
+def undo_load(store: LayerStore, load_ts: dt.datetime) -> DataFrame:
+    """Take back the load at ``load_ts``: its rows leave the landed table for one of their own, and
+    silver, gold metrics and latest KPIs become what they were without it, in a single commit.
+
+    Only keys whose silver row came from that load are looked up again in the landed table. One
+    row per such key: 'restored' to an older load's value, or 'removed'."""
+    of_load = F.col("ingestion_ts").eqNullSafe(F.lit(load_ts))
+    landed, before = store.landed(), store.read("silver")
+    lost = before.where(of_load)
+    older = candidates(landed.where(~of_load)).join(lost.select(*SERIES_KEY), SERIES_KEY, "left_semi")
+    regained = stored(pick_winners(older, SERIES_KEY).select(*SILVER_COLUMNS), "regained")
+
+    def written(layer: str, df: DataFrame) -> tuple[DataFrame, tuple]:
+        path = store.write_folder(layer, df)
+        return store.spark.read.schema(df.schema).parquet(path), (layer, path, None, None)
+
+    touched = lost.select("country_iso3").distinct()
+    silver, silver_entry = written("silver", before.where(~of_load).unionByName(regained))
+    metrics, metrics_entry = written("gold_metrics", refresh_gold_for(store.read("gold_metrics"), silver, touched))
+    _, latest_entry = written("gold_latest", refresh_latest_for(store.read("gold_latest"), metrics, touched))
+    removed = store.write_folder("undone", landed.where(of_load))
+    store.commit([("undone", removed, load_ts, None), silver_entry, metrics_entry, latest_entry])
+
+    after = regained.select(
+        *SERIES_KEY, F.col("value").alias("value_after"), F.col("ingestion_ts").alias("ingestion_ts_after"), F.lit(True).alias("kept")
+    )
+    return lost.join(after, SERIES_KEY, "left").select(
+        *SERIES_KEY,
+        F.when(F.col("kept"), "restored").otherwise("removed").alias("outcome"),
+        F.col("value").alias("value_before"),
+        "value_after",
+        "ingestion_ts_after",
+    )
 
 
 def refresh_counts(store: LayerStore) -> DataFrame:

@@ -8,17 +8,22 @@ that no reader sees, and a restarted step simply writes again. Nothing is ever d
   an existing ``raw_observations`` table) plus every committed load. A load commits together
   with the ids of the fetch runs it landed, which makes landing exactly-once per load time.
   A compaction commits a new base that replaces the history and earlier loads.
+  A load that is taken back stays in its folder; readers leave its rows out.
 * ``silver``, ``gold_metrics``, ``gold_latest`` and any other layer: replaced whole (or per
   country, see ``plans.incremental``) by committing a new folder.
 
-The commit log is metadata (one row per commit entry). It is read once per store object and
-then kept up to date by the store's own commits; one refresh runs at a time per root.
+A root outlives the session: a later one opens the same tables with ``LayerStore(spark, root)``,
+or by name in SQL (see ``publish``). The commit log is metadata (one row per commit entry). It is
+read once per store object and then kept up to date by the store's own commits; ``exclusive``
+lets one refresh run at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +42,12 @@ COMMIT_SCHEMA = StructType(
     ]
 )
 
+REFRESHES_DDL = (
+    "refresh_ts timestamp, landed_rows bigint, bronze_rows bigint, silver_rows bigint, "
+    "gold_metrics_rows bigint, gold_latest_rows bigint"
+)
+PUBLISHED_LAYERS = ("silver", "gold_metrics", "gold_latest")
+
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -48,6 +59,10 @@ def _micros(ts: dt.datetime | None) -> int | None:
     return (ts - _EPOCH) // dt.timedelta(microseconds=1)
 
 
+class RefreshRunning(RuntimeError):
+    """Another session is refreshing the same tables."""
+
+
 @dataclass
 class LayerStore:
     spark: SparkSession
@@ -76,6 +91,8 @@ class LayerStore:
         now = _micros(dt.datetime.now(dt.timezone.utc))
         last = max((e[4] for e in self._entries()), default=0)
         now = max(now, last + 1)
+        if not self._entries():
+            rows = [("history", path, None, None) for path in self.history] + rows
         data = [(layer, path, _micros(load_ts), run_id, now) for layer, path, load_ts, run_id in rows]
         # One small file per commit: the append becomes visible as a single file move.
         self.spark.createDataFrame(data, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
@@ -90,6 +107,32 @@ class LayerStore:
         df.write.parquet(path)
         return path
 
+    def commit(self, entries: list[tuple]) -> None:
+        """Make written folders current, all at once: (layer, path, load time or None, None)."""
+        self._commit(entries)
+
+    @contextmanager
+    def exclusive(self, take_over: bool = False) -> Iterator[None]:
+        """Hold the tables for one refresh; RefreshRunning if another one holds them.
+
+        A session that was killed holds them for ever. ``take_over`` passes it by: give it only
+        once that session is known to be gone. Turns are files that are created once and never
+        deleted, so the file system must refuse to create a file twice, as HDFS does."""
+        fs = self.spark._jvm.org.apache.hadoop.fs
+        folder = fs.Path(f"{self.root}/_turns")
+        files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        files.mkdirs(folder)
+        names = {f.getPath().getName() for f in files.listStatus(folder)}
+        turn = sum(not n.endswith(".done") for n in names)
+        if turn and f"{turn}.done" not in names and not take_over:
+            raise RefreshRunning(f"another refresh holds {self.root}")
+        files.create(fs.Path(folder, str(turn + 1)), False).close()
+        self._log = None  # others may have committed since it was read
+        try:
+            yield
+        finally:
+            files.create(fs.Path(folder, f"{turn + 1}.done"), False).close()
+
     # -- stream batches ---------------------------------------------------------------
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether micro-batch ``batch_id`` of ``stream`` already committed."""
@@ -116,26 +159,66 @@ class LayerStore:
             raise LookupError(f"layer {layer!r} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
+    # -- finished refreshes -----------------------------------------------------------
+    def has_refresh(self, load_ts: dt.datetime) -> bool:
+        """Whether the refresh at ``load_ts`` finished."""
+        return any(e[0] == "refreshes" and e[2] == _micros(load_ts) for e in self._entries())
+
+    def log_refresh(self, load_ts: dt.datetime, rows: dict[str, int]) -> None:
+        """Record a finished refresh: ``rows`` landed, and in each of the four layers after it."""
+        counts = [rows[k] for k in ("landed", "bronze", "silver", "gold_metrics", "gold_latest")]
+        path = self.write_folder("refreshes", self.spark.createDataFrame([(load_ts, *counts)], REFRESHES_DDL).coalesce(1))
+        self._commit([("refreshes", path, load_ts, None)])
+
+    def refreshes(self) -> DataFrame:
+        """One row per finished refresh."""
+        paths = [e[1] for e in self._entries() if e[0] == "refreshes"]
+        if not paths:
+            return self.spark.createDataFrame([], REFRESHES_DDL)
+        return self.spark.read.schema(REFRESHES_DDL).parquet(*paths)
+
     # -- landed layer -----------------------------------------------------------------
-    def _landed_paths(self) -> list[str]:
-        """The current base (the history, or the latest compacted copy) and the loads
-        committed after it."""
+    def _standing(self, layer: str) -> list[tuple]:
+        """The entries of a layer whose load was not taken back later."""
         entries = self._entries()
-        bases = [e for e in entries if e[0] == "landed_base"]
-        since = bases[-1][4] if bases else None
-        loads = []
-        for e in entries:
-            if e[0] == "landed" and (since is None or e[4] > since) and e[1] not in loads:
-                loads.append(e[1])
-        base = [bases[-1][1]] if bases else list(self.history)
-        return base + loads
+        undone = [(e[2], e[4]) for e in entries if e[0] == "undone"]
+        return [e for e in entries if e[0] == layer and not any(u == e[2] and at > e[4] for u, at in undone)]
+
+    def _landed_folders(self) -> dict[tuple, list[str]]:
+        """The folders of the landed table, by the load times (microseconds) taken back after they
+        were committed: the base (the history, or the latest compacted copy) and later loads."""
+        entries = self._entries()
+        bases = [e for e in entries if e[0] == "landed_base"][-1:]
+        since = bases[0][4] if bases else 0
+        history = [e for e in entries if e[0] == "history"] or [("history", path, None, None, 0) for path in self.history]
+        folders: dict[tuple, list[str]] = {}
+        for e in (bases or history) + [e for e in self._standing("landed") if e[4] > since]:
+            undone = tuple(sorted({u[2] for u in entries if u[0] == "undone" and u[4] > e[4]}))
+            folders.setdefault(undone, []).append(e[1])
+        return folders
 
     def landed(self) -> DataFrame:
         """The landed records as (payload, indicator_id, source, ingestion_ts)."""
-        paths = self._landed_paths()
-        if not paths:
-            return self.spark.createDataFrame([], LANDED_SCHEMA)
-        return self.spark.read.schema(LANDED_SCHEMA).parquet(*paths).select(*LANDED_COLUMNS)
+        landed = None
+        for undone, paths in self._landed_folders().items():
+            part = self.spark.read.schema(LANDED_SCHEMA).parquet(*paths)
+            for load_us in undone:
+                part = part.where(~F.col("ingestion_ts").eqNullSafe(F.timestamp_micros(F.lit(load_us))))
+            landed = part if landed is None else landed.unionByName(part)
+        return self.spark.createDataFrame([], LANDED_SCHEMA) if landed is None else landed
+
+    def publish(self, prefix: str) -> None:
+        """Point the SQL views ``<prefix>landed``, ``<prefix>silver``, ``<prefix>gold_metrics`` and
+        ``<prefix>gold_latest`` at the current tables. With a metastore the views outlast the session;
+        without one, each session calls this first. A prefix may name a database: ``kpis.``"""
+        parts = []
+        for undone, paths in self._landed_folders().items():
+            kept = " AND ".join(["true", *(f"NOT ingestion_ts <=> timestamp_micros({u})" for u in undone)])
+            parts += [f"SELECT {', '.join(LANDED_COLUMNS)} FROM parquet.`{path}` WHERE {kept}" for path in paths]
+        views = {"landed": " UNION ALL ".join(parts)}
+        views |= {layer: f"SELECT * FROM parquet.`{self.current_path(layer)}`" for layer in PUBLISHED_LAYERS}
+        for layer, query in views.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer} AS {query}")
 
     def replace_landed(self, rows: DataFrame) -> DataFrame:
         """Replace the whole landed table (history and loads) with ``rows``."""
@@ -145,7 +228,7 @@ class LayerStore:
 
     def landed_runs(self) -> DataFrame:
         """Ids (run_id) of the fetch runs landed so far."""
-        paths = sorted({e[1] for e in self._entries() if e[0] == "landed_runs"})
+        paths = sorted({e[1] for e in self._standing("landed_runs")})
         if not paths:
             return self.spark.createDataFrame([], "run_id bigint")
         return self.spark.read.schema("run_id bigint").parquet(*paths)
@@ -153,7 +236,7 @@ class LayerStore:
     def read_load(self, load_ts: dt.datetime) -> DataFrame:
         """The rows of the load committed at ``load_ts``."""
         want = _micros(load_ts)
-        paths = sorted({e[1] for e in self._entries() if e[0] == "landed" and e[2] == want})
+        paths = sorted({e[1] for e in self._standing("landed") if e[2] == want})
         if not paths:
             raise LookupError(f"no load at {load_ts} under {self.root}")
         return self.spark.read.schema(LANDED_SCHEMA).parquet(*paths).select(*LANDED_COLUMNS)
@@ -161,7 +244,15 @@ class LayerStore:
     def has_load(self, load_ts: dt.datetime) -> bool:
         """Whether a load at ``load_ts`` is committed."""
         want = _micros(load_ts)
-        return any(e[0] == "landed" and e[2] == want for e in self._entries())
+        return any(e[2] == want for e in self._standing("landed"))
+
+    def lacks_only(self, layer: str, load_ts: dt.datetime) -> bool:
+        """Whether ``layer`` was written after every change of the landed table, other than the
+        load at ``load_ts``."""
+        written = max((e[4] for e in self._entries() if e[0] == layer), default=-1)
+        want = _micros(load_ts)
+        changes = [e[4] for e in self._entries() if e[0] in ("landed_base", "undone") or (e[0] == "landed" and e[2] != want)]
+        return written >= max(changes, default=0)
 
     def write_load(self, rows: DataFrame, load_ts: dt.datetime, runs: DataFrame) -> list[tuple]:
         """Write one load and the ids of the runs it lands; return the entries that commit both."""
