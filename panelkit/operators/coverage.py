@@ -6,10 +6,11 @@ indicator or economy costs no more than its share of the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.values import is_reported
+from panelkit.functions.years import each_year
 from panelkit.model import DEFAULT_INDICATORS
 
 def _reported() -> F.Column:
@@ -103,12 +104,10 @@ def stale_series(silver: DataFrame, cutoff_year: int = 2020) -> DataFrame:
 
 def series_gaps(silver: DataFrame) -> DataFrame:
     """Missing years strictly inside each series' reported span."""
-    rep = silver.where(_reported()).select("indicator_id", "country_iso3", "year")
-    spans = rep.groupBy("indicator_id", "country_iso3").agg(F.min("year").alias("f"), F.max("year").alias("l"))
-    inner = spans.where(F.col("l") - F.col("f") >= 2).select(
-        "indicator_id", "country_iso3", F.explode(F.sequence(F.col("f") + 1, F.col("l") - 1)).alias("year")
-    )
-    return inner.join(rep, ["indicator_id", "country_iso3", "year"], "left_anti")
+    series = Window.partitionBy("indicator_id", "country_iso3").orderBy("year")
+    rep = silver.where(_reported()).select("indicator_id", "country_iso3", "year", F.lead("year").over(series).alias("following"))
+    gaps = rep.where(F.col("following") - F.col("year") >= 2)
+    return each_year(gaps, F.col("year") + 1, F.col("following") - 1).select("indicator_id", "country_iso3", "year")
 
 
 def economy_completeness(silver: DataFrame, indicators: list[str] | None = None) -> DataFrame:

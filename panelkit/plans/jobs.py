@@ -224,7 +224,7 @@ def dense_country_year_panel(spark: SparkSession, folder: str) -> DataFrame:
 def forward_filled_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The dense panel with population and GDP carried forward from the latest earlier reported
     year of the same economy."""
-    return panels.forward_filled_panel(panels.dense_country_year_panel(_silver(spark, folder)))
+    return panels.forward_filled_panel(_silver(spark, folder))
 
 
 def annual_growth_strict(spark: SparkSession, folder: str) -> DataFrame:

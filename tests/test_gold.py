@@ -4,6 +4,7 @@ country whose name changes within a year."""
 import datetime as dt
 
 from panelkit.model import SILVER_SCHEMA
+from panelkit.operators import coverage, panels
 from panelkit.operators.gold import gold_kpis_latest, gold_metrics
 
 POP, GDP, PCAP, PGROW, GGROW = "SP.POP.TOTL", "NY.GDP.MKTP.CD", "NY.GDP.PCAP.CD", "SP.POP.GROW", "NY.GDP.MKTP.KD.ZG"
@@ -91,3 +92,11 @@ def test_extra_indicators_get_their_own_columns(spark):
     row = g.where("country_iso3 = 'AAA' and year = 2019").collect()[0]
     assert row["SE.XYZ.AAAB"] == 7.5 and row["gdp_per_capita"] == 10.0
     assert gold_metrics(silver).columns == gold_metrics(_silver(spark)).columns
+
+
+def test_a_span_as_wide_as_integers_can_be_started(spark):
+    rows = [("AAA", POP, 1990, 1.0), ("AAA", POP, 2147483646, 2.0)]
+    silver = spark.createDataFrame(rows, "country_iso3 string, indicator_id string, year int, value double")
+    for found in (panels.dense_country_year_panel(silver), panels.forward_filled_panel(silver), coverage.series_gaps(silver)):
+        years = [r["year"] for r in found.limit(3).collect()]
+        assert years == list(range(years[0], years[0] + 3)) and years[0] in (1990, 1991)
