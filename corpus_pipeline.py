@@ -28,7 +28,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without runs of lines that came earlier."""
+    """All documents, without long lines and runs of lines that came earlier."""
     return _like(docs, line_dedup.dedup_lines(docs))
 
 

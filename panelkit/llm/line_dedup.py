@@ -1,4 +1,4 @@
-"""Repeated runs of lines, found by winnowing and deleted wherever they come again."""
+"""Repeated lines and runs of lines, found by winnowing and deleted wherever they come again."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from panelkit.llm.repeats import read_lines, without_repeats
 
 #: Lines of a window: every repeated run of so many or more is found.
 LINES = 2
-#: Words that a window must have, so that short common lines stay.
+#: Words that a window must have, so that short common lines stay. A line with so many is a window by itself.
 WORDS = 10
 
 
@@ -21,15 +21,16 @@ def _without_lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, remov
 
 
 def dedup_lines(docs: DataFrame, lines: int = LINES, words: int = WORDS) -> DataFrame:
-    """docs with repeated runs of lines deleted from `text`, and the columns n_lines and n_removed.
+    """docs with repeated lines deleted from `text`, and the columns n_lines and n_removed.
 
-    A line that is not blank goes when a window of `lines` such lines with `words` words or more covers it
-    and starts earlier too, in a smaller doc_id or further up. Blank lines stay and do not break a run.
+    A line that is not blank goes when a window of one or of `lines` such lines with `words` words or more
+    covers it and starts earlier too, in a smaller doc_id or further up. So a long line goes whatever stands
+    around it, and a short one only with its neighbour. Blank lines stay and do not break a run.
     A null text becomes empty. Columns named n_lines or n_removed are replaced.
     """
     return without_repeats(docs, read_lines(lines, words), lines, _without_lines, "text string, n_lines long, n_removed long")
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without repeated runs of lines: doc_id, text, n_lines, n_removed."""
+    """All documents without repeated lines: doc_id, text, n_lines, n_removed."""
     return dedup_lines(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))

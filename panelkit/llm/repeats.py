@@ -2,7 +2,8 @@
 
 An item (a word or a line) is removed when a window of consecutive items covers it whose
 sequence also starts earlier: in a document with a smaller doc_id, or further up in its own.
-Runs of any length are chains of such windows, so they go from end to end.
+Runs of any length are chains of such windows, so they go from end to end. An item can also be a
+window by itself, and then goes whatever its neighbours are.
 
 Few windows repeat, so the work narrows in three steps. Every window holds an anchor, a position
 that its own items alone decide, so equal windows have equal anchors. Anchors found only once
@@ -38,7 +39,8 @@ NONE = U64(2**64 - 1)
 
 class Items(NamedTuple):
     """The items of some rows: first bytes, ends, offset of each row's first, hashes, and anchor values and
-    names by position. A window at s has its anchor between s + low and s + high."""
+    names by position. A window at s has its anchor between s + low and s + high; an item that is a window
+    by itself (alone) is its own anchor."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -49,6 +51,7 @@ class Items(NamedTuple):
     open: np.ndarray
     low: int
     high: int
+    alone: np.ndarray
 
 
 Reader = Callable[[np.ndarray, np.ndarray], Items]
@@ -97,7 +100,7 @@ def read_words(size: int, rounds: int = 3) -> Reader:
         if len(hashes) > 2 * reach:
             around[reach:] = _rolled(hashes, 2 * reach)[:-reach]
         value[at] = around[at] >> U64(1)
-        return Items(starts, ends, first, hashes, value, around, _windows(first, size), reach, size - reach)
+        return Items(starts, ends, first, hashes, value, around, _windows(first, size), reach, size - reach, np.zeros(len(hashes), bool))
 
     if size - 2 * 2 ** (rounds - 1) + 1 < 2**rounds:
         raise ValueError(f"{rounds} rounds leave windows of {size} words without an anchor")
@@ -105,7 +108,7 @@ def read_words(size: int, rounds: int = 3) -> Reader:
 
 
 def read_lines(size: int, least_words: int) -> Reader:
-    """Lines that are not blank as items, windows of `size` of them with `least_words` words or more."""
+    """Lines that are not blank as items, windows of one or `size` of them with `least_words` words or more."""
 
     def read(data: np.ndarray, offsets: np.ndarray) -> Items:
         head = np.zeros(len(data) + 1, bool)
@@ -122,8 +125,11 @@ def read_lines(size: int, least_words: int) -> Reader:
         total = np.append(0, np.cumsum(words))
         open_ = _windows(first, size)
         at = np.flatnonzero(open_)
-        open_[at] = total[at + size] - total[at] >= least_words
-        return Items(starts, ends, first, hashes, hashes >> U64(1), hashes, open_, 0, size - 1)
+        alone = words >= least_words
+        # Where every line is a window by itself, the window of them all adds nothing.
+        single = np.append(0, np.cumsum(alone))
+        open_[at] = (total[at + size] - total[at] >= least_words) & (single[at + size] - single[at] < size)
+        return Items(starts, ends, first, hashes, hashes >> U64(1), hashes, open_, 0, size - 1, alone)
 
     return read
 
@@ -146,7 +152,7 @@ def _anchors(items: Items) -> tuple[np.ndarray, np.ndarray]:
     """The anchor value of each open window (0 for others), and which positions are anchors."""
     least = np.where(items.open, _slide(items.value, items.low, items.high, np.minimum, NONE), U64(0))
     most = _slide(least, -items.high, -items.low, np.maximum, U64(0))
-    return least, (items.value == most) & (most > 0)
+    return least, (items.value == most) & (most > 0) | items.alone
 
 
 def _parts(batches: Iterator[pa.RecordBatch], read: Reader) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Items]]:
@@ -160,7 +166,8 @@ def _parts(batches: Iterator[pa.RecordBatch], read: Reader) -> Iterator[tuple[pa
 def repeated_windows(docs: DataFrame, read: Reader, size: int) -> DataFrame:
     """Per distinct text that repeats anything: copy_of (its hash), first_id (least doc_id), windows.
 
-    docs: doc_id, text, copy_of. windows: first items of the windows that start earlier somewhere.
+    docs: doc_id, text, copy_of. windows: the windows that start earlier somewhere, as twice the position of
+    the first item, plus 1 for an item by itself.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,17 +197,20 @@ def repeated_windows(docs: DataFrame, read: Reader, size: int) -> DataFrame:
                 again[a:b] = np.isin(items.name[a:b], keys.values.to_numpy().view(U64))
             value = np.where(again & chosen, items.value, NONE)
             open_ = items.open & (_slide(value, items.low, items.high, np.minimum, NONE) == least)
-            at = np.flatnonzero(open_)
+            at, single = np.flatnonzero(open_), np.flatnonzero(items.alone & again)
+            hashes = np.append(_rolled(items.hashes, size)[at], _rolled(items.hashes, 1)[single])
+            kind = np.repeat([0, 1], [len(at), len(single)])
+            at = np.append(at, single)
             yield pa.record_batch(
                 {
-                    "h": _rolled(items.hashes, size)[at].view(np.int64),
+                    "h": hashes.view(np.int64),
                     "first_id": batch.column("doc_id").take(pa.array(rows[at])),
                     "copy_of": batch.column("copy_of").take(pa.array(rows[at])),
-                    "at": (at - items.first[rows[at]]).astype(np.int32),
+                    "at": (2 * (at - items.first[rows[at]]) + kind).astype(np.int32),
                 }
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.where("doc_id is not null")
     keys = docs.select("text", "copy_of").mapInArrow(anchors, "copy_of long, key array<long>, twice array<boolean>")
     keys = keys.select("copy_of", F.inline(F.arrays_zip("key", "twice")))
@@ -210,7 +220,7 @@ def repeated_windows(docs: DataFrame, read: Reader, size: int) -> DataFrame:
     keys = keys.where("again").groupBy("copy_of").agg(F.collect_set("key").alias("keys"))
     first = docs.groupBy("copy_of").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(keys.join(first, "copy_of"), ["doc_id", "copy_of"])
-    found = texts.select("doc_id", "text", "copy_of", "keys").mapInArrow(windows, f"h long, first_id {kind}, copy_of long, at int")
+    found = texts.select("doc_id", "text", "copy_of", "keys").mapInArrow(windows, f"h long, first_id {id_type}, copy_of long, at int")
     earlier = "first(struct(first_id, at)) over (partition by h order by first_id, at rows unbounded preceding)"
     found = found.selectExpr("copy_of", "first_id", "at", f"{earlier} < struct(first_id, at) later").where("later")
     return found.groupBy("copy_of").agg(F.collect_set("at").alias("windows"))
@@ -236,13 +246,17 @@ def without_repeats(
             rows = []
             for row, (a, b) in enumerate(zip(items.first[:-1], items.first[1:], strict=True)):
                 edge = np.zeros(b - a + size + 1, np.int64)
-                at = np.flatnonzero(items.open[a:b]) if copy[row] else gone[row].values
-                if at is not None and len(at):
-                    at = np.asarray(at)
-                    edge[at] += 1
-                    edge[at + size] -= 1
+                if copy[row]:
+                    at, single = np.flatnonzero(items.open[a:b]), np.flatnonzero(items.alone[a:b])
+                else:
+                    found = np.asarray(gone[row].values if gone[row].is_valid else [], np.int64)
+                    at, single = found[found % 2 == 0] // 2, found[found % 2 == 1] // 2
+                edge[at] += 1
+                edge[at + size] -= 1
+                removed = np.cumsum(edge)[: b - a] > 0
+                removed[single] = True
                 low, high = offsets[row], offsets[row + 1]
-                rows.append(finish(data[low:high], items.starts[a:b] - low, items.ends[a:b] - low, np.cumsum(edge)[: b - a] > 0))
+                rows.append(finish(data[low:high], items.starts[a:b] - low, items.ends[a:b] - low, removed))
             kept = {c: batch.column(c) for c in columns if c not in names}
             new = dict(zip(names, zip(*rows, strict=True), strict=True)) if rows else {n: [] for n in names}
             yield pa.record_batch([*kept.values(), *(pa.array(v) for v in new.values())], [*kept, *new])

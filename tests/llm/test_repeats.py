@@ -71,6 +71,28 @@ def test_lines_covered_by_repeated_windows_go(spark):
         assert r["n_removed"] == sum(gone[r["doc_id"]]) and r["key"] == "k"
 
 
+def test_long_lines_go_whatever_stands_around_them(spark):
+    long = " ".join(f"word{i}" for i in range(12))
+    texts = [f"one\n{long}\ntwo\n", f"three\n{long}\nfour\n{long}", long, "one\nfive\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in dedup_lines(docs).collect()}
+    assert found == {0: (texts[0], 0), 1: ("three\nfour\n", 2), 2: ("", 1), 3: (texts[3], 0)}
+
+
+def test_long_lines_and_pairs_go_together(spark):
+    rng = random.Random(4)
+    lines = [" ".join(rng.choices(["x", "yé", "z", "u", "v"], k=rng.choice([1, 3, 9, 10, 14]))) for _ in range(90)] + [""]
+    texts = ["\n".join(rng.choices(lines, k=rng.choice([0, 1, 4, 9]))) for _ in range(50)]
+    texts += [texts[5], texts[7], None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sequences = [(i, [x for x in (t or "").split("\n") if x.strip()]) for i, t in enumerate(texts)]
+    one, two = (covered(sequences, n, lambda window: len(" ".join(window).split()) >= 10) for n in (1, 2))
+    for r in dedup_lines(docs.repartition(3)).collect():
+        flags = [a or b for a, b in zip(one[r["doc_id"]], two[r["doc_id"]])]
+        left = [x for x, gone in zip(dict(sequences)[r["doc_id"]], flags) if not gone]
+        assert [x for x in r["text"].split("\n") if x.strip()] == left and r["n_removed"] == sum(flags)
+
+
 def test_rows_without_id_and_empty_tables(spark):
     text = " ".join(map(str, range(30)))
     docs = spark.createDataFrame([(None, text), (4, text), (None, text + " x"), (4, text)], "doc_id long, text string")
