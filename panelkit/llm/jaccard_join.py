@@ -119,7 +119,7 @@ def _distance(x: bytes, y: bytes) -> int:
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: doc_id, n (set size), key (the set's hash), sketch, wide, first (its first shingles).
 
-    A task gives the last three only once for each key.
+    A task gives the last three only once for each key, with a row that has a doc_id.
     """
     frequent, times = frequent_shingles(docs, size)
     level = np.log2(np.append(times, 1)).astype(np.int64)
@@ -129,12 +129,13 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         given: set[int] = set()
         for batch, hashes, offsets in _shingles(batches, size):
             n, keys, sketches, wides, firsts = [], [], [], [], []
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            named = batch.column("doc_id").is_valid().to_pylist()
+            for a, b, has_id in zip(offsets[:-1].tolist(), offsets[1:].tolist(), named, strict=True):
                 own = np.unique(hashes[a:b])
                 key = _key(own)
                 n.append(len(own))
                 keys.append(key)
-                if key in given or not len(own):
+                if key in given or not len(own) or not has_id:
                     sketches.append(None)
                     wides.append(None)
                     firsts.append(None)

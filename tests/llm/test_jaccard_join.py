@@ -58,3 +58,10 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (2, "c")], "doc_id long, text string")
     found = sorted((tuple(r) for r in jaccard_components(docs).collect()), key=str)
     assert found == [(1, 1, 1), (1, 1, 1), (2, 1, 2), (None, 1, 1)]
+
+
+def test_a_row_without_id_does_not_hide_equal_texts(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, text), (5, text), (6, text + " more")], "doc_id long, text string").coalesce(1)
+    found = sorted((tuple(r) for r in jaccard_components(docs).collect()), key=str)
+    assert found == [(5, 56, 5), (6, 57, 5), (None, 56, 5)]
