@@ -193,7 +193,10 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
     def pairs(rows: dict[str, np.ndarray], old: int) -> Iterator[pa.RecordBatch]:
         """Each row from `old` on with the rows before it, one distance in the table after another."""
         later = np.arange(max(old, 1), len(rows["n"]))
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        # Of a large group's pairs only the best one of each row is held.
+        least = np.full(len(rows["n"]), SKETCH_BITS + 1)
+        partner = np.zeros(len(rows["n"]), np.int64)
         step = 1
         while len(later):
             later = later[later >= step]
@@ -207,15 +210,18 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
             x, y = later[fit], early[fit]
             far = np.bitwise_count(rows["sketch"][x] ^ rows["sketch"][y]).sum(1, dtype=np.int64)
             near = (100 + percent) * far <= (100 - percent) * (rows["n"][x] + rows["n"][y])
-            if near.any():
-                found.append((x[near], y[near], far[near]))
+            if nearest:
+                near &= far < least[x]
+                least[x[near]] = far[near]
+                partner[x[near]] = y[near]
+            elif near.any():
+                found.append((x[near], y[near]))
             step += 1
+        if nearest:
+            x = np.flatnonzero(least <= SKETCH_BITS)
+            found = [(x, partner[x])] if len(x) else []
         if found:
-            x, y, far = (np.concatenate(v) for v in zip(*found, strict=True))
-            if nearest:
-                order = np.lexsort((far, x))
-                order = order[np.append(True, x[order][1:] != x[order][:-1])]
-                x, y = x[order], y[order]
+            x, y = (np.concatenate(v) for v in zip(*found, strict=True))
             a, b = rows["key"][x], rows["key"][y]
             two = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0)
             yield pa.record_batch({"a": two[:, 0], "b": two[:, 1]})

@@ -1,7 +1,11 @@
 import random
 import re
+import tracemalloc
 
-from panelkit.llm.jaccard_join import jaccard_components
+import numpy as np
+import pyarrow as pa
+
+from panelkit.llm.jaccard_join import jaccard_components, near_pairs
 
 
 def brute_force(rows, size=5, percent=80):
@@ -65,3 +69,33 @@ def test_a_row_without_id_does_not_hide_equal_texts(spark):
     docs = spark.createDataFrame([(None, text), (5, text), (6, text + " more")], "doc_id long, text string").coalesce(1)
     found = sorted((tuple(r) for r in jaccard_components(docs).collect()), key=str)
     assert found == [(5, 56, 5), (6, 57, 5), (None, 56, 5)]
+
+
+class Members:
+    """A group of texts in one task, whose comparison runs right here."""
+
+    def __init__(self, n):
+        rng = np.random.default_rng(2)
+        self.sketches = np.tile(rng.integers(0, 256, 64, np.uint8), (n, 1))
+        self.sketches[:, :4] = rng.integers(0, 256, (n, 4), np.uint8)
+        zero = np.zeros(n, np.int64)
+        columns = {"sig": zero, "cell": zero, "part": zero, "n": zero + 1000, "key": np.arange(n), "label": np.arange(n)}
+        self.batch = pa.record_batch(columns | {"sketch": pa.array([x.tobytes() for x in self.sketches], pa.binary())})
+
+    def mapInArrow(self, compare, fields):
+        self.pairs = [tuple(p.values()) for found in compare(iter([self.batch])) for p in found.to_pylist()]
+        return self
+
+    def distinct(self):
+        return self.pairs
+
+
+def test_nearest_partners_take_no_room_for_all_pairs():
+    members = Members(1500)
+    tracemalloc.start()
+    pairs = near_pairs(members, 80, nearest=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    far = np.bitwise_count(members.sketches[:, None, :4] ^ members.sketches[None, :, :4]).sum(2)
+    assert len(pairs) == 1499 and all(far[b, a] == far[b, :b].min() for a, b in pairs)
+    assert peak < 8_000_000
