@@ -33,9 +33,21 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least doc_id of each group of near copies."""
-    groups = jaccard_join.jaccard_components(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near copies: that with the least doc_id, or any if none has one.
+
+    Each row counts as a document, also without a doc_id or with one that other rows have. Blank texts
+    are no copies of each other: one stays for each doc_id, and one without.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "document-rows")
+    groups = jaccard_join.jaccard_components(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    blank = F.col("n_shingles") == 0
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (
+        groups.join(rows.select("_row", "doc_id"), "_row")
+        .groupBy(F.when(~blank, F.col("component_id")).alias("copies"), F.when(blank, F.col("doc_id")).alias("blank"))
+        .agg(first.alias("first")).select("first._row")
+    )
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
