@@ -8,6 +8,7 @@ matters, the field is parsed as ``variant`` and typed with ``schema_of_variant``
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,15 +34,30 @@ RAW_TYPES_DDL = "countryiso3code variant, date variant, value variant"
 INDICATOR_ONLY_DDL = "indicator variant"
 
 
+# Ends a text while it is parsed. Made up anew in each process, so no stored text can hold it.
+END = uuid.uuid4().hex
+
+
 def one_json_value(text: Column, kind: str) -> Column:
     """The text as a value of type ``kind``, or NULL when it is not exactly one such JSON value.
 
     Spark's parser stops after the first value. So the text is read as the first of two elements of
-    an array: whatever follows its first value changes their number or makes the array unreadable.
+    an array that closes with an end mark: if anything follows the text's first value, the array does
+    not have two elements, or the second is not the mark. A struct gets a last field ``_end``, NULL.
     """
-    last = "[]" if kind.startswith("array") else "{}"
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(f",{last}]")), f"array<{kind}>", STRICT)
-    return F.get(F.get(F.filter(F.array(items), lambda x: F.size(x) == 2), F.lit(0)), F.lit(0))
+    if kind.startswith("struct<"):
+        kind, mark = f"{kind[:-1]}, _end: string>", f'{{"_end":"{END}"}}'
+        ended = lambda last: last["_end"] == END
+    elif kind.startswith("map<"):
+        mark, ended = f'{{"{END}":null}}', lambda last: F.map_contains_key(last, END)
+    elif kind.startswith("array<"):
+        mark, ended = f'["{END}"]', lambda last: F.get(last, F.lit(0)) == END
+    else:
+        mark, ended = f'"{END}"', lambda last: F.try_variant_get(last, "$", "string") == END
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{kind}>", STRICT)
+    # A filter over a single item names the parsed array once, so that it is not parsed again.
+    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & ended(F.get(x, F.lit(1))))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def parse_json_record(payload: Column, ddl: str = RECORD_DDL) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators.silver import candidates
 from panelkit.session import stored
-from panelkit.sources.pages import page_facts, page_records, record_pages, run_requests, run_verdicts
+from panelkit.sources.pages import page_records, parsed_pages, record_pages, run_requests, run_verdicts
 
 
 def newest_fetches(runs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -23,11 +23,11 @@ def newest_fetches(runs: DataFrame, facts: DataFrame) -> DataFrame:
 def withdrawn_observations(silver: DataFrame, runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Silver rows within the years of their indicator's newest complete fetch that this fetch
     did not deliver. A delivered NULL value is not a withdrawal."""
-    facts = stored(page_facts(pages), "page-facts")
+    facts = stored(parsed_pages(pages), "parsed-pages")
     newest = stored(newest_fetches(runs, facts), "newest-fetches")
     fetched = newest.select("run_id", F.col("indicator_id").alias("requested_id"))
     which = stored(record_pages(runs, facts).join(fetched, ["run_id", "requested_id"], "left_semi"), "fetched-pages")
-    records = page_records(pages, which).withColumn("ingestion_ts", F.lit(None).cast("timestamp"))
+    records = page_records(facts, which).withColumn("ingestion_ts", F.lit(None).cast("timestamp"))
     delivered = candidates(records).select("indicator_id", "country_iso3", "year").distinct()
     asked = silver.join(newest, "indicator_id").where("year BETWEEN start_year AND end_year")
     return asked.join(delivered, ["indicator_id", "country_iso3", "year"], "left_anti").select(

@@ -5,8 +5,8 @@ attempt is one ``feed_pages`` row. A page's *response* is its status-200 attempt
 *complete* when every request's page 1 and every page 2..P that page 1 announces have responses
 of valid JSON. Complete runs land their records.
 
-Bodies are parsed in the JVM with ``from_json``. Verdicts are computed from small per-page
-facts (no bodies), so only the pages of landing runs are exploded into records.
+Each body is parsed once, in the JVM with ``from_json``, for its facts and its records together.
+Verdicts read only the small facts, and only the records of landing runs are exploded into rows.
 """
 
 from __future__ import annotations
@@ -72,44 +72,61 @@ def run_requests(runs: DataFrame) -> DataFrame:
     )
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
-    """Per attempt: the response shape, announced pages/total and record count, without body.
+# Two things Spark's JSON writer cannot give back exactly when it splits a page into records:
+# a bare NaN / Infinity token (it becomes the *string* "NaN"), and an array element that is a
+# bare string (it loses its quotes). A NaN token can only follow '[', ':' or ','; a string
+# element sits between '[' or ',' and ',' or ']'. Pages that may hold either are split by a
+# small Python helper, which writes every record back exactly; matching more pages than
+# needed only sends them down that exact path.
+NON_NUMERIC_TOKEN = r"[\[:,]\s*-?(?:NaN|Infinity)\b"
+STRING_ELEMENT = r'[\[,]\s*"(?:[^"\\]++|\\.)*+"\s*[,\]]'
+NEEDS_PYTHON = f"{NON_NUMERIC_TOKEN}|{STRING_ELEMENT}"
 
-    Columns: page_fetch_id, run_id, request_no, indicator_id, page, attempt, http_status, ok
-    (status 200), is_json (body is valid JSON), is_array2 (a JSON array of two or more
-    elements), has_message (first element is an object with a message key), meta_pages,
-    meta_total, records (items of the second element when it is an array, else 0).
-    """
-    items = json_array_items(F.col("body"))
-    parsed = pages.select(
-        "page_fetch_id", "run_id", "request_no", "indicator_id", "page", "attempt", "http_status",
-        "body", items.alias("items"),
-    )
-    first = F.col("items")[0]
-    second = F.col("items")[1]
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Per attempt, from one parse of its body: the facts of ``page_facts``; ``payloads``, the JSON text
+    of its records (a JSON null as 'null'); and ``exact_body``, the body where the records must be split
+    by Python instead (see NEEDS_PYTHON), else NULL."""
+    ids = ["page_fetch_id", "run_id", "request_no", "indicator_id", "page", "attempt", "http_status"]
+    items = pages.select(*ids, "body", json_array_items(F.col("body")).alias("items"))
+    listed = items.withColumn("listed", json_array_items(F.get("items", F.lit(1))))
+    first = F.get("items", F.lit(0))
     is_array = F.col("items").isNotNull()
     is_array2 = F.coalesce(F.size("items") >= 2, F.lit(False))
     # Only bodies that are not arrays need the general validity test.
     is_json = is_array | (F.col("body").isNotNull() & one_json_value(F.col("body"), "variant").isNotNull())
     first_obj = F.from_json(first, "map<string,variant>")
     meta = F.when(first_obj.isNotNull(), F.from_json(first, META_DDL))
-    records = F.when(is_array2, F.coalesce(F.size(json_array_items(second)), F.lit(0))).otherwise(0)
-    return parsed.select(
-        "page_fetch_id", "run_id", "request_no", "indicator_id", "page", "attempt", "http_status",
+    special = F.col("listed").isNotNull() & F.col("body").rlike(NEEDS_PYTHON)
+    return listed.select(
+        *ids,
         F.coalesce(F.col("http_status") == 200, F.lit(False)).alias("ok"),
         F.coalesce(is_json, F.lit(False)).alias("is_json"),
         is_array2.alias("is_array2"),
         F.coalesce(is_array & F.map_contains_key(first_obj, "message"), F.lit(False)).alias("has_message"),
         F.when(is_array2, meta["pages"]).alias("meta_pages"),
         F.when(is_array2, meta["total"]).alias("meta_total"),
-        records.cast("bigint").alias("records"),
+        F.coalesce(F.size("listed"), F.lit(0)).cast("bigint").alias("records"),
+        F.when(~special, F.transform("listed", lambda x: F.coalesce(x, F.lit("null")))).alias("payloads"),
+        F.when(special, F.col("body")).alias("exact_body"),
     )
 
 
+def page_facts(pages: DataFrame) -> DataFrame:
+    """Per attempt: the response shape, announced pages/total and record count, without body.
+
+    Columns: page_fetch_id, run_id, request_no, indicator_id, page, attempt, http_status, ok
+    (status 200), is_json (body is valid JSON), is_array2 (a JSON array of two or more
+    elements), has_message (first element is an object with a message key), meta_pages,
+    meta_total, records (items of the second element when it is an array, else 0).
+    """
+    return parsed_pages(pages).drop("payloads", "exact_body")
+
+
 def responses(facts: DataFrame) -> DataFrame:
     """The response of each (run_id, request_no, page): its status-200 attempt (the first one
     should a page have several), chosen in one aggregate over the small per-attempt facts."""
-    rest = [c for c in facts.columns if c not in PAGE_KEY and c != "attempt"]
+    rest = [c for c in facts.columns if c not in (*PAGE_KEY, "attempt", "payloads", "exact_body")]
     ok = facts.where(F.col("ok"))
     first = ok.groupBy(*PAGE_KEY).agg(F.min(F.struct("attempt", *rest)).alias("r"))
     return first.select(*PAGE_KEY, "r.*")
@@ -162,15 +179,6 @@ def record_pages(runs: DataFrame, facts: DataFrame) -> DataFrame:
     return carrying.select("page_fetch_id", "run_id", "request_no", "requested_id", "source_label", "records")
 
 
-# Two things Spark's JSON writer cannot give back exactly when it splits a page into records:
-# a bare NaN / Infinity token (it becomes the *string* "NaN"), and an array element that is a
-# bare string (it loses its quotes). A NaN token can only follow '[', ':' or ','; a string
-# element sits between '[' or ',' and ',' or ']'. Pages that may hold either are split by a
-# small Python helper, which writes every record back exactly; matching more pages than
-# needed only sends them down that exact path.
-NON_NUMERIC_TOKEN = r"[\[:,]\s*-?(?:NaN|Infinity)\b"
-STRING_ELEMENT = r'[\[,]\s*"(?:[^"\\]++|\\.)*+"\s*[,\]]'
-NEEDS_PYTHON = f"{NON_NUMERIC_TOKEN}|{STRING_ELEMENT}"
 RECORDS_DDL = "payload string, indicator_id string, source string"
 
 
@@ -193,31 +201,28 @@ def _record_splitter():
     return split
 
 
-def page_records(pages: DataFrame, which: DataFrame) -> DataFrame:
-    """One row (payload, indicator_id, source) per item of the second element of the pages in
-    ``which`` (see ``record_pages``), a JSON null item as 'null'.
+def page_records(parsed: DataFrame, which: DataFrame) -> DataFrame:
+    """One row (payload, indicator_id, source) per record of the pages in ``which`` (see
+    ``record_pages``), from ``parsed_pages``.
 
     Ids and labels join the pages, not the records, so that a page's records stay where it was read."""
     labels = which.select("page_fetch_id", F.col("requested_id").alias("indicator_id"), F.col("source_label").alias("source"))
-    chosen = pages.select("page_fetch_id", "body").join(labels, "page_fetch_id")
-    special = F.col("body").rlike(NEEDS_PYTHON)
-    items = json_array_items(json_array_items(F.col("body"))[1])
-    plain = chosen.where(~special).select(F.explode(items).alias("item"), "indicator_id", "source")
-    plain = plain.select(F.coalesce(F.col("item"), F.lit("null")).alias("payload"), "indicator_id", "source")
-    listed = chosen.where(special & json_array_items(json_array_items(F.col("body"))[1]).isNotNull())
-    return plain.unionByName(listed.mapInPandas(_record_splitter(), RECORDS_DDL))
+    chosen = parsed.select("page_fetch_id", "payloads", "exact_body").join(labels, "page_fetch_id")
+    plain = chosen.select(F.explode("payloads").alias("payload"), "indicator_id", "source")
+    exact = chosen.where("exact_body IS NOT NULL").select(F.col("exact_body").alias("body"), "indicator_id", "source")
+    return plain.unionByName(exact.mapInPandas(_record_splitter(), RECORDS_DDL))
 
 
 def prepare_landing(pages: DataFrame, runs: DataFrame, load_time: Column) -> tuple[DataFrame, DataFrame]:
     """The rows (payload, indicator_id, source, ingestion_ts) that complete runs land, and those
     runs' ids (run_id).
 
-    Each body is read once for small per-page facts and, if its run lands, once more for its
-    records. The list of pages to land is written as a table, so that Spark knows its size and
+    The parsed pages are written once: verdicts read their facts alone, the landing only the records of
+    complete runs. The list of pages to land is written too, so that Spark knows its size and
     broadcasts it only when small.
     """
-    facts = stored(page_facts(pages), "page-facts")
-    landed = stored(run_verdicts(runs, facts).where("lands").select("run_id"), "landing-runs")
-    which = stored(record_pages(runs, facts).join(landed, "run_id", "left_semi"), "landing-pages")
-    rows = page_records(pages, which).withColumn("ingestion_ts", load_time.cast("timestamp"))
+    parsed = stored(parsed_pages(pages), "parsed-pages")
+    landed = stored(run_verdicts(runs, parsed).where("lands").select("run_id"), "landing-runs")
+    which = stored(record_pages(runs, parsed).join(landed, "run_id", "left_semi"), "landing-pages")
+    rows = page_records(parsed, which).withColumn("ingestion_ts", load_time.cast("timestamp"))
     return rows.select(*LANDED_COLUMNS), landed
