@@ -1,9 +1,8 @@
 """Runnable jobs: each takes a Spark session and the folder holding the feed tables
 (``raw_observations``, ``feed_pages``, ``fetch_runs`` as Parquet) and returns its result.
 
-Jobs that publish tables write them under a fresh folder of the session's shared root
-(``spark.checkpoint.dir``) through a ``LayerStore`` whose history is the folder's
-``raw_observations``, and return the committed table read back.
+Jobs that publish tables write them as tables of a catalog database (see ``sources.layers``): the one
+they are given, or else a new one under the session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import coverage, fetch_audit, gold, panels, quality, regions, revisions, silver, withdrawals
 from panelkit.plans import incremental, refresh
-from panelkit.session import configure, new_work_dir
+from panelkit.session import configure, stored
 from panelkit.sources import pages as feed
-from panelkit.sources.layers import LayerStore
-from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed, read_table, table_path
+from panelkit.sources.layers import Layers
+from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed, read_table
 
 log = logging.getLogger("panelkit")
 
@@ -27,9 +26,17 @@ log = logging.getLogger("panelkit")
 DEFAULT_LOAD_TIME = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def _store(spark: SparkSession, folder: str, name: str) -> LayerStore:
+def _layers(spark: SparkSession, folder: str, database: str | None = None, root: str | None = None) -> Layers:
+    """Tables whose landed layer began with the folder's ``raw_observations``."""
     configure(spark)
-    return LayerStore(spark, new_work_dir(spark, name), history=[table_path(folder, "raw_observations")])
+    layers = Layers(spark, database, root)
+    layers.begin_with(read_landed(spark, folder))
+    return layers
+
+
+def _empty_layers(spark: SparkSession, database: str | None = None) -> Layers:
+    configure(spark)
+    return Layers(spark, database)
 
 
 def _report(name: str, df: DataFrame) -> DataFrame:
@@ -37,48 +44,48 @@ def _report(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def silver_observations(spark: SparkSession, folder: str) -> DataFrame:
+def silver_observations(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Rebuild silver from the landed history and publish it."""
-    store = _store(spark, folder, "silver_observations")
-    return _report("silver", store.replace("silver", silver.silver_observations(store.landed())))
+    return _report("silver", _empty_layers(spark, database).replace("silver", _silver(spark, folder)))
 
 
-def gold_country_year_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild silver, then the gold metrics from it."""
-    store = _store(spark, folder, "gold_country_year_metrics")
-    return store.replace("gold_metrics", gold.gold_metrics(silver.silver_observations(store.landed())))
+def gold_country_year_metrics(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Rebuild silver, then publish the gold metrics from it."""
+    return _empty_layers(spark, database).replace("gold_metrics", _gold(spark, folder))
 
 
-def gold_kpis_latest(spark: SparkSession, folder: str) -> DataFrame:
+def gold_kpis_latest(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Rebuild silver and gold metrics, then publish each country's latest rows."""
-    store = _store(spark, folder, "gold_kpis_latest")
-    metrics = gold.gold_metrics(silver.silver_observations(store.landed()))
-    return store.replace("gold_latest", gold.gold_kpis_latest(metrics))
+    return _empty_layers(spark, database).replace("gold_latest", gold.gold_kpis_latest(_gold(spark, folder)))
 
 
-def land_feed_pages(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Land the complete fetch runs of the saved pages as one load appended to the landed
-    table (history plus loads); report the table's total rows and return the new rows."""
-    store = _store(spark, folder, "land_feed_pages")
-    refresh.land_load(store, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), load_ts)
-    _report("landed table", store.landed())
-    return store.read_load(load_ts)
+def land_feed_pages(
+    spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME, database: str | None = None
+) -> DataFrame:
+    """Land the complete fetch runs of the saved pages as one load appended to the landed table;
+    report the table's total rows and return the new rows."""
+    layers = _empty_layers(spark, database)
+    refresh.land_load(layers, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), load_ts)
+    _report("landed table", layers.read("landed"))
+    return layers.load(load_ts)
 
 
-def daily_refresh(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME, database: str | None = None
+) -> DataFrame:
     """The scheduled refresh over the history plus the saved pages; returns the latest KPIs."""
-    store = _store(spark, folder, "daily_refresh")
-    latest = refresh.daily_refresh(store, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), load_ts)
-    for r in refresh.refresh_counts(store).collect():
+    layers = _layers(spark, folder, database)
+    latest = refresh.daily_refresh(layers, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), load_ts)
+    for r in refresh.refresh_counts(layers).collect():
         log.info("layer %s rows: %d", r["layer"], r["row_count"])
     return latest
 
 
 def layer_row_counts(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Row counts of the four layers after a refresh."""
-    store = _store(spark, folder, "layer_row_counts")
-    refresh.daily_refresh(store, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), load_ts)
-    return refresh.refresh_counts(store)
+    layers = _layers(spark, folder)
+    refresh.daily_refresh(layers, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), load_ts)
+    return refresh.refresh_counts(layers)
 
 
 class StopRefresh(RuntimeError):
@@ -88,8 +95,8 @@ class StopRefresh(RuntimeError):
 def refresh_after_stop(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """A refresh stopped after landing and publishing silver, then started again with the
     same load time; returns the latest KPIs of the completed run. The restart finds the load
-    committed and lands nothing twice, then rebuilds silver and gold from the landed table."""
-    store = _store(spark, folder, "refresh_after_stop")
+    in the landed table and lands nothing twice."""
+    layers = _layers(spark, folder)
     pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
 
     def stop(current: str) -> None:
@@ -97,34 +104,33 @@ def refresh_after_stop(spark: SparkSession, folder: str, load_ts: dt.datetime =
             raise StopRefresh(current)
 
     try:
-        refresh.daily_refresh(store, pages, runs, load_ts, stop_before=stop)
+        refresh.daily_refresh(layers, pages, runs, load_ts, stop_before=stop)
     except StopRefresh:
         log.info("refresh stopped before gold_metrics; restarting")
-    return refresh.daily_refresh(store, pages, runs, load_ts)
+    return refresh.daily_refresh(layers, pages, runs, load_ts)
 
 
 def refresh_named_tables(
-    spark: SparkSession, folder: str, root: str | None = None, prefix: str = "panelkit_", take_over: bool = False
+    spark: SparkSession, folder: str, database: str | None = None, root: str | None = None, take_over: bool = False
 ) -> DataFrame:
-    """Each day's refresh in turn over the same lasting tables, kept under ``root`` (default: a new
-    folder) and open to SQL by name, from ``<prefix>landed`` to ``<prefix>gold_latest``. Called
-    again with the same root, it resumes after the last finished refresh."""
-    configure(spark)
-    history = [table_path(folder, "raw_observations")]
-    store = LayerStore(spark, root or new_work_dir(spark, "refresh_named_tables"), history)
-    return refresh.refresh_each_day(store, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), prefix, take_over)
+    """Each day's refresh in turn over the same lasting tables, open to SQL by name, from
+    ``<database>.landed`` to ``<database>.gold_latest``. Called again for the same tables, it resumes
+    after the last finished refresh. For ``root`` and ``take_over`` see ``sources.layers.Layers``."""
+    layers = _layers(spark, folder, database, root)
+    return refresh.refresh_each_day(layers, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), take_over)
+
+
+def _newest_load(landed: DataFrame) -> dt.datetime:
+    newest = landed.agg(F.unix_micros(F.max("ingestion_ts"))).first()[0] or 0
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest)
 
 
 def undo_load(spark: SparkSession, folder: str, load_ts: dt.datetime | None = None) -> DataFrame:
     """Publish the layers over the history, then take back one load (default: the newest). One row
     per key whose value came from it, with what the key has now."""
-    store = _store(spark, folder, "undo_load")
-    metrics = gold.gold_metrics(store.replace("silver", silver.silver_observations(store.landed())))
-    store.replace("gold_latest", gold.gold_kpis_latest(store.replace("gold_metrics", metrics)))
-    if load_ts is None:
-        newest = store.landed().agg(F.unix_micros(F.max("ingestion_ts"))).first()[0] or 0
-        load_ts = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest)
-    return refresh.undo_load(store, load_ts)
+    layers = _layers(spark, folder)
+    refresh.publish(layers)
+    return refresh.undo_load(layers, load_ts or _newest_load(layers.read("landed")))
 
 
 def landing_preview(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
@@ -352,8 +358,8 @@ def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rejected landed rows to their quarantine table and return it."""
-    store = _store(spark, folder, "rejected_observations")
-    return _report("rejected", store.replace("rejected_observations", quality.rejected_observations(store.landed())))
+    rejected = quality.rejected_observations(_landed(spark, folder))
+    return _report("rejected", _empty_layers(spark).replace("rejected_observations", rejected))
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,8 +423,8 @@ def page_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the unusable saved attempts to their own table and return it."""
-    store = _store(spark, folder, "quarantine_bad_pages")
-    return _report("quarantined", store.replace("bad_pages", fetch_audit.quarantine_bad_pages(read_feed_pages(spark, folder))))
+    bad = fetch_audit.quarantine_bad_pages(read_feed_pages(spark, folder))
+    return _report("quarantined", _empty_layers(spark).replace("bad_pages", bad))
 
 
 def withdrawn_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,26 +439,26 @@ def withdrawn_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_merge_new_load(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Publish silver over the history, then upsert the new load into it."""
-    store = _store(spark, folder, "silver_merge_new_load")
-    existing = store.replace("silver", silver.silver_observations(store.landed()))
-    new_rows = landing_preview(spark, folder, load_ts)
-    return _report("silver", store.replace("silver", incremental.merge_into_silver(existing, new_rows)))
+    layers = _empty_layers(spark)
+    layers.replace("silver", _silver(spark, folder))
+    refresh.merge_loads(layers, stored(landing_preview(spark, folder, load_ts), "new-load"))
+    return _report("silver", layers.silver())
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Publish silver, gold and latest KPIs over the history; then land the new load, merge it
     into silver, and rebuild gold and latest KPIs for the touched countries only."""
-    store = _store(spark, folder, "gold_incremental_refresh")
-    old_silver = store.replace("silver", silver.silver_observations(store.landed()))
-    old_gold = store.replace("gold_metrics", gold.gold_metrics(old_silver))
-    old_latest = store.replace("gold_latest", gold.gold_kpis_latest(old_gold))
-    pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
-    refresh.land_load(store, pages, runs, load_ts)
-    new_rows = store.read_load(load_ts)
-    touched = store.replace("touched_countries", incremental.touched_by_load(old_silver, new_rows))
-    new_silver = store.replace("silver", incremental.merge_into_silver(old_silver, new_rows))
-    new_gold = store.replace("gold_metrics", incremental.refresh_gold_for(old_gold, new_silver, touched))
-    store.replace("gold_latest", incremental.refresh_latest_for(old_latest, new_gold, touched))
+    layers = _empty_layers(spark)
+    old_silver = layers.replace("silver", _silver(spark, folder))
+    old_gold = layers.replace("gold_metrics", gold.gold_metrics(old_silver))
+    old_latest = layers.replace("gold_latest", gold.gold_kpis_latest(old_gold))
+    refresh.land_load(layers, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), load_ts)
+    new_rows = layers.load(load_ts)
+    touched = stored(incremental.touched_by_load(old_silver, new_rows), "touched-countries")
+    refresh.merge_loads(layers, new_rows)
+    new_gold = stored(incremental.refresh_gold_for(old_gold, layers.silver(), touched), "gold-metrics")
+    new_gold = layers.replace("gold_metrics", new_gold)
+    layers.replace("gold_latest", stored(incremental.refresh_latest_for(old_latest, new_gold, touched), "gold-latest"))
     return new_gold
 
 
@@ -464,10 +470,10 @@ def incoming_change_summary(spark: SparkSession, folder: str, load_ts: dt.dateti
     return incremental.incoming_change_summary(current, landing_preview(spark, folder, load_ts))
 
 
-def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the landed table with the rows silver still needs and return it."""
-    store = _store(spark, folder, "bronze_compaction")
-    return _report("compacted", store.replace_landed(incremental.compact_landed(store.landed())))
+def bronze_compaction(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Publish a landed table with only the rows silver still needs and return it."""
+    layers = _empty_layers(spark, database)
+    return _report("compacted", layers.replace("landed", incremental.compact_landed(read_landed(spark, folder))))
 
 
 def gdp_share_by_year(spark: SparkSession, folder: str) -> DataFrame:

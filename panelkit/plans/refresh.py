@@ -1,16 +1,13 @@
-"""The scheduled refresh: land complete fetch runs, rebuild silver and gold, publish KPIs.
+"""The scheduled refresh: land complete fetch runs, bring silver and gold up to date, publish KPIs.
 
-Stages run in order inside one Spark application. Each stage reads the previous stage's
-*committed* table, so lineage is cut at every layer and a stopped refresh restarts from the
-tables alone:
+Stages run in order inside one Spark application, and each reads the table that the one before wrote:
 
-1. land      append the records of complete fetch runs as one load at time T (skipped when a
-             load at T is already committed, so a restart lands nothing twice)
-2. silver    merge the load into silver, or rebuild it from the whole landed table when silver
-             may lack anything else
+1. land      append the records of complete fetch runs as one load at time T (skipped when that load
+             is there, so a restart lands nothing twice)
+2. silver    merge the loads that silver lacks, whoever landed them; rebuild it from the whole landed
+             table when it has none, or when rows were taken out
 3. gold      pivot, fallbacks and growth from silver
 4. latest    each country's rows at its greatest year
-5. counts    row counts of the four layers
 """
 
 from __future__ import annotations
@@ -26,18 +23,17 @@ from panelkit.operators.gold import gold_kpis_latest, gold_metrics
 from panelkit.operators.silver import candidates, pick_winners, silver_observations
 from panelkit.plans.incremental import merge_into_silver, refresh_gold_for, refresh_latest_for
 from panelkit.session import stored
-from panelkit.sources.layers import LayerStore
+from panelkit.sources.layers import LOADS_SCHEMA, Layers, at_load, series_group
 from panelkit.sources.pages import prepare_landing
 
 STAGES = ("land", "silver", "gold_metrics", "gold_latest")
 
 
-def land_load(store: LayerStore, pages: DataFrame, runs: DataFrame, load_ts: dt.datetime) -> None:
+def land_load(layers: Layers, pages: DataFrame, runs: DataFrame, load_ts: dt.datetime) -> None:
     """Land every complete fetch run as one load at ``load_ts``, at most once per load time."""
-    if store.has_load(load_ts):
-        return
-    rows, landed = prepare_landing(pages, runs, F.lit(load_ts))
-    store.append_load(rows, load_ts, landed)
+    if not layers.has_load(load_ts):
+        rows, landed = prepare_landing(pages, runs, F.lit(load_ts))
+        layers.land(rows, load_ts, landed)
 
 
 def layer_row_counts(landed: DataFrame, silver: DataFrame, metrics: DataFrame, latest: DataFrame) -> DataFrame:
@@ -52,8 +48,54 @@ def layer_row_counts(landed: DataFrame, silver: DataFrame, metrics: DataFrame, l
     return out
 
 
+def merge_loads(layers: Layers, new_rows: DataFrame) -> None:
+    """Upsert landed rows into silver, rewriting only the groups of series that they touch."""
+    groups = [r[0] for r in new_rows.select(series_group()).distinct().collect()]
+    if groups:
+        touched = layers.read("silver").where(F.col("series_group").isin(groups))
+        layers.replace_partitions("silver", merge_into_silver(touched, new_rows))
+
+
+def update_silver(layers: Layers) -> DataFrame:
+    """Bring silver to the state of the whole landed table, and return it.
+
+    ``silver_loads`` tells which loads silver holds, and how many rows of each. Loads with more rows
+    now are merged, also when another program inserted them. The table is empty while silver is being
+    written, so an update that was stopped ends in a rebuild."""
+    landed = layers.read("landed")
+    loads = stored(landed.groupBy("ingestion_ts").agg(F.count(F.lit(1)).alias("row_count")), "loads")
+    held = layers.read("silver_loads").withColumnRenamed("row_count", "held")
+    both = loads.join(held.withColumnRenamed("ingestion_ts", "at"), F.col("ingestion_ts").eqNullSafe(F.col("at")), "full")
+    now, then = F.coalesce("row_count", F.lit(0)), F.coalesce("held", F.lit(0))
+    changed = both.where(now != then).select(
+        F.unix_micros(F.coalesce("ingestion_ts", "at")).alias("us"), (now < then).alias("fewer")
+    )
+    changes = changed.collect()  # one row per changed load
+    rebuild = held.isEmpty() or any(r["fewer"] for r in changes)
+    if changes or rebuild:
+        layers.replace("silver_loads", layers.spark.createDataFrame([], LOADS_SCHEMA))
+        if rebuild:
+            layers.replace("silver", silver_observations(landed))
+        else:
+            times = [r["us"] for r in changes]
+            lacking = F.unix_micros("ingestion_ts").isin([us for us in times if us is not None])
+            merge_loads(layers, landed.where(lacking | F.col("ingestion_ts").isNull() if None in times else lacking))
+        layers.replace("silver_loads", loads)
+    return layers.silver()
+
+
+def publish(layers: Layers, hook: Callable[[str], None] = lambda stage: None) -> DataFrame:
+    """Bring silver, gold metrics and latest KPIs to the state of the landed table; return the last."""
+    hook("silver")
+    silver = update_silver(layers)
+    hook("gold_metrics")
+    metrics = layers.replace("gold_metrics", gold_metrics(silver))
+    hook("gold_latest")
+    return layers.replace("gold_latest", gold_kpis_latest(metrics))
+
+
 def daily_refresh(
-    store: LayerStore,
+    layers: Layers,
     pages: DataFrame,
     runs: DataFrame,
     load_ts: dt.datetime,
@@ -62,21 +104,12 @@ def daily_refresh(
 ) -> DataFrame:
     """Run the refresh; return the latest KPI table. ``stop_before(stage)`` is called before
     each stage (a hook for tests that interrupt the refresh). A second refresh of the same tables
-    is refused while one runs; for ``take_over`` see ``LayerStore.exclusive``."""
+    is refused while one runs; for ``take_over`` see ``Layers.exclusive``."""
     hook = stop_before or (lambda stage: None)
-    with store.exclusive(take_over):
+    with layers.exclusive(take_over):
         hook("land")
-        land_load(store, pages, runs, load_ts)
-        hook("silver")
-        if store.lacks_only("silver", load_ts):
-            silver = merge_into_silver(store.read("silver"), store.read_load(load_ts))
-        else:
-            silver = silver_observations(store.landed())
-        silver = store.replace("silver", silver)
-        hook("gold_metrics")
-        metrics = store.replace("gold_metrics", gold_metrics(silver))
-        hook("gold_latest")
-        return store.replace("gold_latest", gold_kpis_latest(metrics))
+        land_load(layers, pages, runs, load_ts)
+        return publish(layers, hook)
 
 
 HOUR_US = 3_600_000_000
@@ -89,46 +122,47 @@ def refresh_day(runs: DataFrame) -> DataFrame:
     return runs.withColumn("refresh_ts", F.timestamp_micros((days + 1) * day + seven))
 
 
-def refresh_each_day(store: LayerStore, pages: DataFrame, runs: DataFrame, prefix: str, take_over: bool = False) -> DataFrame:
-    """One refresh for every day with fetch runs, in order, published as SQL views (see
-    ``LayerStore.publish``). Finished ones are not repeated, so a stopped series is simply called
-    again. One row per refresh: the rows it landed and the rows of the four tables after it."""
+def refresh_each_day(layers: Layers, pages: DataFrame, runs: DataFrame, take_over: bool = False) -> DataFrame:
+    """One refresh for every day with fetch runs, in order. Finished ones are not repeated, so a stopped
+    series is simply called again. One row per refresh: the rows it landed and the rows of the four
+    tables after it."""
     dated = refresh_day(runs)
-    days = sorted(r["us"] for r in dated.select(F.unix_micros("refresh_ts").alias("us")).distinct().collect())
-    for us in days:
+    done = layers.read("refreshes").select("refresh_ts")
+    days = dated.select("refresh_ts").distinct().join(done, "refresh_ts", "left_anti")
+    for us in sorted(r[0] for r in days.select(F.unix_micros("refresh_ts")).collect()):
         load_ts = dt.datetime.fromtimestamp(us // 1_000_000, dt.timezone.utc)
-        if store.has_refresh(load_ts):
-            continue
         due = dated.where(F.unix_micros("refresh_ts") == us).drop("refresh_ts")
-        daily_refresh(store, pages.join(due.select("run_id"), "run_id", "left_semi"), due, load_ts, take_over=take_over)
-        store.publish(prefix)
-        counts = {r["layer"]: r["row_count"] for r in refresh_counts(store).collect()}
-        store.log_refresh(load_ts, {"landed": store.read_load(load_ts).count(), **counts})
-    return store.refreshes()
+        daily_refresh(layers, pages.join(due.select("run_id"), "run_id", "left_semi"), due, load_ts, take_over=take_over)
+        rows = {r["layer"]: r["row_count"] for r in refresh_counts(layers).collect()}
+        counts = [rows[k] for k in ("bronze", "silver", "gold_metrics", "gold_latest")]
+        finished = layers.spark.createDataFrame([(load_ts, layers.load(load_ts).count(), *counts)], layers.read("refreshes").schema)
+        layers.append("refreshes", finished.coalesce(1))
+    return layers.read("refreshes")
 
 
-def undo_load(store: LayerStore, load_ts: dt.datetime) -> DataFrame:
+def undo_load(layers: Layers, load_ts: dt.datetime) -> DataFrame:
     """Take back the load at ``load_ts``: its rows leave the landed table for one of their own, and
-    silver, gold metrics and latest KPIs become what they were without it, in a single commit.
+    silver, gold metrics and latest KPIs become what they were without it.
 
     Only keys whose silver row came from that load are looked up again in the landed table. One
     row per such key: 'restored' to an older load's value, or 'removed'."""
-    of_load = F.col("ingestion_ts").eqNullSafe(F.lit(load_ts))
-    landed, before = store.landed(), store.read("silver")
-    lost = before.where(of_load)
-    older = candidates(landed.where(~of_load)).join(lost.select(*SERIES_KEY), SERIES_KEY, "left_semi")
+    lost = stored(layers.silver().where(at_load(load_ts)), "lost")
+    older = candidates(layers.read("landed").where(~at_load(load_ts))).join(lost.select(*SERIES_KEY), SERIES_KEY, "left_semi")
     regained = stored(pick_winners(older, SERIES_KEY).select(*SILVER_COLUMNS), "regained")
 
-    def written(layer: str, df: DataFrame) -> tuple[DataFrame, tuple]:
-        path = store.write_folder(layer, df)
-        return store.spark.read.schema(df.schema).parquet(path), (layer, path, None, None)
-
-    touched = lost.select("country_iso3").distinct()
-    silver, silver_entry = written("silver", before.where(~of_load).unionByName(regained))
-    metrics, metrics_entry = written("gold_metrics", refresh_gold_for(store.read("gold_metrics"), silver, touched))
-    _, latest_entry = written("gold_latest", refresh_latest_for(store.read("gold_latest"), metrics, touched))
-    removed = store.write_folder("undone", landed.where(of_load))
-    store.commit([("undone", removed, load_ts, None), silver_entry, metrics_entry, latest_entry])
+    loads = stored(layers.read("silver_loads").where(~at_load(load_ts)), "loads")
+    layers.replace("silver_loads", layers.spark.createDataFrame([], LOADS_SCHEMA))
+    layers.take_out(load_ts)
+    groups = [r[0] for r in lost.select(series_group()).distinct().collect()]
+    if groups:
+        kept = layers.read("silver").where(F.col("series_group").isin(groups) & ~at_load(load_ts)).select(*SILVER_COLUMNS)
+        _replace_groups(layers, stored(kept.unionByName(regained), "silver-groups"), groups)
+        touched = lost.select("country_iso3").distinct()
+        metrics = refresh_gold_for(layers.read("gold_metrics"), layers.silver(), touched)
+        metrics = layers.replace("gold_metrics", stored(metrics, "gold-metrics"))
+        latest = refresh_latest_for(layers.read("gold_latest"), metrics, touched)
+        layers.replace("gold_latest", stored(latest, "gold-latest"))
+    layers.replace("silver_loads", loads)
 
     after = regained.select(
         *SERIES_KEY, F.col("value").alias("value_after"), F.col("ingestion_ts").alias("ingestion_ts_after"), F.lit(True).alias("kept")
@@ -142,6 +176,16 @@ def undo_load(store: LayerStore, load_ts: dt.datetime) -> DataFrame:
     )
 
 
-def refresh_counts(store: LayerStore) -> DataFrame:
-    """Row counts of the four layers as committed in ``store``."""
-    return layer_row_counts(store.landed(), store.read("silver"), store.read("gold_metrics"), store.read("gold_latest"))
+def _replace_groups(layers: Layers, rows: DataFrame, groups: list[int]) -> None:
+    """Make ``rows`` the whole content of these groups of silver, also where a group has none left."""
+    filled = {r[0] for r in rows.select(series_group()).distinct().collect()}
+    if filled.issuperset(groups):
+        layers.replace_partitions("silver", rows)
+    else:
+        others = layers.read("silver").where(~F.col("series_group").isin(groups)).select(*SILVER_COLUMNS)
+        layers.replace("silver", stored(others.unionByName(rows), "silver"))
+
+
+def refresh_counts(layers: Layers) -> DataFrame:
+    """Row counts of the four layers."""
+    return layer_row_counts(*(layers.read(t) for t in ("landed", "silver", "gold_metrics", "gold_latest")))

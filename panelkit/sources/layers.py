@@ -1,21 +1,19 @@
-"""The layer tables of one deployment, kept as Parquet folders under a shared root.
-
-Every write goes to a fresh folder and becomes visible only when a one-row-per-entry file is
-appended to a small commit log afterwards. A stopped write therefore leaves an orphan folder
-that no reader sees, and a restarted step simply writes again. Nothing is ever deleted.
-
-* ``landed``: the append-only landed records. It is the given history folders (for example
-  an existing ``raw_observations`` table) plus every committed load. A load commits together
-  with the ids of the fetch runs it landed, which makes landing exactly-once per load time.
-  A compaction commits a new base that replaces the history and earlier loads.
-  A load that is taken back stays in its folder; readers leave its rows out.
-* ``silver``, ``gold_metrics``, ``gold_latest`` and any other layer: replaced whole (or per
-  country, see ``plans.incremental``) by committing a new folder.
-
-A root outlives the session: a later one opens the same tables with ``LayerStore(spark, root)``,
-or by name in SQL (see ``publish``). The commit log is metadata (one row per commit entry). It is
-read once per store object and then kept up to date by the store's own commits; ``exclusive``
-lets one refresh run at a time.
+"""The layers of one deployment, kept as ordinary catalog tables of one database.
+
+Any program can open ``<database>.landed``, ``.silver``, ``.gold_metrics`` and ``.gold_latest`` by
+name, and insert rows into ``landed`` with a plain ``INSERT INTO``.
+
+* ``landed`` is partitioned by load time, so one load is written, read or taken back by its partition.
+* ``silver`` is partitioned by a group of series, so a merge rewrites only the groups a load touches.
+  That column comes last, after the twelve columns of an observation.
+* ``gold_metrics`` and ``gold_latest`` have one row per economy and year at most and are replaced whole.
+
+Small tables keep what jobs need to resume: ``landed_runs`` (the fetch runs of each load),
+``silver_loads`` (the loads that silver holds, with their rows), ``history`` and ``refreshes``.
+
+Spark swaps the files of a Parquet table partition by partition, not all at once. A job stopped while
+it does so is simply run again; for readers that must never see a half-written table, keep the
+database in a table format with transactions.
 """
 
 from __future__ import annotations
@@ -24,242 +22,188 @@ import datetime as dt
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from panelkit.model import LANDED_COLUMNS, LANDED_SCHEMA
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("layer", StringType()),
-        StructField("path", StringType()),
-        StructField("load_us", LongType()),
-        StructField("run_id", LongType()),
-        StructField("committed_us", LongType()),
-    ]
-)
+from panelkit.model import GOLD_SCHEMA, LANDED_COLUMNS, LANDED_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from panelkit.session import new_work_dir
 
-REFRESHES_DDL = (
-    "refresh_ts timestamp, landed_rows bigint, bronze_rows bigint, silver_rows bigint, "
-    "gold_metrics_rows bigint, gold_latest_rows bigint"
-)
-PUBLISHED_LAYERS = ("silver", "gold_metrics", "gold_latest")
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+# How many groups silver's series are dealt over. A lasting table keeps the number it began with.
+SERIES_GROUPS = 64
 
+LOADS_SCHEMA = StructType().add("ingestion_ts", TimestampType()).add("row_count", LongType())
+REFRESH_COUNTS = ("landed_rows", "bronze_rows", "silver_rows", "gold_metrics_rows", "gold_latest_rows")
 
-def _micros(ts: dt.datetime | None) -> int | None:
-    if ts is None:
-        return None
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return (ts - _EPOCH) // dt.timedelta(microseconds=1)
+# Schema and partition column of each table.
+TABLES: dict[str, tuple[StructType, str | None]] = {
+    "landed": (LANDED_SCHEMA, "ingestion_ts"),
+    "silver": (StructType([*SILVER_SCHEMA.fields]).add("series_group", IntegerType()), "series_group"),
+    "gold_metrics": (GOLD_SCHEMA, None),
+    "gold_latest": (GOLD_SCHEMA, None),
+    "landed_runs": (StructType().add("run_id", LongType()).add("ingestion_ts", TimestampType()), "ingestion_ts"),
+    "silver_loads": (LOADS_SCHEMA, None),
+    "history": (StructType().add("row_count", LongType()), None),
+    "refreshes": (StructType([StructField("refresh_ts", TimestampType()), *(StructField(c, LongType()) for c in REFRESH_COUNTS)]), None),
+}
 
 
 class RefreshRunning(RuntimeError):
     """Another session is refreshing the same tables."""
 
 
-@dataclass
-class LayerStore:
-    spark: SparkSession
-    root: str
-    history: list[str] = field(default_factory=list)
-    _log: list[tuple] | None = field(default=None, repr=False)
-
-    # -- commit log -------------------------------------------------------------------
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _entries(self) -> list[tuple]:
-        """(layer, path, load_us, run_id, committed_us) of every commit entry, oldest first."""
-        if self._log is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log_path).collect()
-            except Exception as exc:  # the log does not exist before the first commit
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                rows = []
-            self._log = sorted((tuple(r) for r in rows), key=lambda e: (e[4], e[1]))
-        return self._log
-
-    def _commit(self, rows: list[tuple]) -> None:
-        now = _micros(dt.datetime.now(dt.timezone.utc))
-        last = max((e[4] for e in self._entries()), default=0)
-        now = max(now, last + 1)
-        if not self._entries():
-            rows = [("history", path, None, None) for path in self.history] + rows
-        data = [(layer, path, _micros(load_ts), run_id, now) for layer, path, load_ts, run_id in rows]
-        # One small file per commit: the append becomes visible as a single file move.
-        self.spark.createDataFrame(data, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
-        self._entries().extend(data)
-
-    def _new_folder(self, layer: str) -> str:
-        return f"{self.root}/{layer}/v-{uuid.uuid4().hex}"
-
-    def write_folder(self, layer: str, df: DataFrame) -> str:
-        """Write ``df`` to a fresh, not yet committed folder of ``layer``; return its path."""
-        path = self._new_folder(layer)
-        df.write.parquet(path)
-        return path
-
-    def commit(self, entries: list[tuple]) -> None:
-        """Make written folders current, all at once: (layer, path, load time or None, None)."""
-        self._commit(entries)
-
-    @contextmanager
-    def exclusive(self, take_over: bool = False) -> Iterator[None]:
-        """Hold the tables for one refresh; RefreshRunning if another one holds them.
+def series_group() -> Column:
+    """The group of silver that a row's series belongs to."""
+    return F.pmod(F.xxhash64("indicator_id"), F.lit(SERIES_GROUPS)).cast("int")
+
+
+def at_load(load_ts: dt.datetime) -> Column:
+    """Rows of the load at ``load_ts``."""
+    return F.col("ingestion_ts").eqNullSafe(F.lit(load_ts))
+
+
+class Layers:
+    """The tables of ``database``, created where absent.
+
+    ``root`` is the folder for their files; without it they lie where the catalog keeps the database.
+    A session whose catalog forgets tables when it ends opens them again with the same ``root``.
+    Without a ``database``, a new one is made for this object alone.
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None, root: str | None = None):
+        self.spark = spark
+        if database is None:
+            database = f"panelkit_{uuid.uuid4().hex[:12]}"
+            root = root or new_work_dir(spark, database)
+        self.database, self.root = database, root
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for layer, (schema, part) in TABLES.items():
+            self.create(layer, schema, part)
+
+    def name(self, layer: str) -> str:
+        return f"{self.database}.{layer}"
+
+    def create(self, layer: str, schema: StructType, part: str | None = None) -> None:
+        """Create a table if it is absent, partitioned by its last column or columns ``part``."""
+        if self.spark.catalog.tableExists(self.name(layer)):
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parted = f"PARTITIONED BY ({part})" if part else ""
+        location = f"LOCATION '{self.root}/{layer}'" if self.root else ""
+        # Load times in folder names are UTC, whatever the session's time zone.
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(layer)} ({columns}) "
+            f"USING parquet OPTIONS (timeZone 'UTC') {parted} {location}"
+        )
+        if part and self.root:  # the folder, made here if absent, may hold partitions that the catalog has forgotten
+            nothing = self.spark.createDataFrame([], schema)
+            nothing.write.partitionBy(*part.split(", ")).mode("append").parquet(f"{self.root}/{layer}")
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name(layer)}")
 
-        A session that was killed holds them for ever. ``take_over`` passes it by: give it only
-        once that session is known to be gone. Turns are files that are created once and never
-        deleted, so the file system must refuse to create a file twice, as HDFS does."""
-        fs = self.spark._jvm.org.apache.hadoop.fs
-        folder = fs.Path(f"{self.root}/_turns")
-        files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        files.mkdirs(folder)
-        names = {f.getPath().getName() for f in files.listStatus(folder)}
-        turn = sum(not n.endswith(".done") for n in names)
-        if turn and f"{turn}.done" not in names and not take_over:
-            raise RefreshRunning(f"another refresh holds {self.root}")
-        files.create(fs.Path(folder, str(turn + 1)), False).close()
-        self._log = None  # others may have committed since it was read
+    def read(self, layer: str) -> DataFrame:
+        return self.spark.table(self.name(layer))
+
+    def silver(self) -> DataFrame:
+        """Silver without its partition column."""
+        return self.read("silver").select(*SILVER_COLUMNS)
+
+    # -- writing ----------------------------------------------------------------------
+    def _insert(self, layer: str, df: DataFrame, mode: str) -> None:
+        """Overwrite the whole table (``static``) or only the partitions that ``df`` has rows for
+        (``dynamic``)."""
+        before = self.spark.conf.get(OVERWRITE_MODE)
+        self.spark.conf.set(OVERWRITE_MODE, mode)
         try:
-            yield
+            df.write.insertInto(self.name(layer), overwrite=True)
         finally:
-            files.create(fs.Path(folder, f"{turn + 1}.done"), False).close()
-
-    # -- stream batches ---------------------------------------------------------------
-    def has_batch(self, stream: str, batch_id: int) -> bool:
-        """Whether micro-batch ``batch_id`` of ``stream`` already committed."""
-        return any(e[0] == f"batch:{stream}" and e[3] == batch_id for e in self._entries())
+            self.spark.conf.set(OVERWRITE_MODE, before)
 
-    def commit_batch(self, stream: str, batch_id: int, entries: list[tuple]) -> None:
-        """Commit ``entries`` together with the marker of micro-batch ``batch_id``."""
-        self._commit(list(entries) + [(f"batch:{stream}", "", None, int(batch_id))])
+    def _grouped(self, layer: str, df: DataFrame) -> DataFrame:
+        """``df`` with the table's columns; silver's rows gathered by group, large groups split."""
+        if layer == "silver":
+            df = df.select(*SILVER_COLUMNS, series_group().alias("series_group")).hint("rebalance", "series_group")
+        return df.select(*TABLES[layer][0].names) if layer in TABLES else df
 
-    # -- replaced layers --------------------------------------------------------------
     def replace(self, layer: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the new content of ``layer`` and return it read back."""
-        path = self.write_folder(layer, df)
-        self._commit([(layer, path, None, None)])
-        return self.spark.read.parquet(path)
+        """Make ``df`` the whole content of ``layer`` and return it read back."""
+        if layer not in TABLES:
+            self.create(layer, df.schema)
+        self._insert(layer, self._grouped(layer, df), "static")
+        return self.silver() if layer == "silver" else self.read(layer)
+
+    def replace_partitions(self, layer: str, df: DataFrame) -> None:
+        """Replace only the partitions of ``layer`` that ``df`` has rows for."""
+        self._insert(layer, self._grouped(layer, df), "dynamic")
+
+    def append(self, layer: str, df: DataFrame) -> None:
+        self._grouped(layer, df).write.insertInto(self.name(layer))
+
+    # -- the landed table -------------------------------------------------------------
+    def begin_with(self, history: DataFrame) -> None:
+        """Fill the landed table with ``history``, once in the life of the tables."""
+        if self.read("history").isEmpty():
+            rows = self.replace("landed", history).count()
+            self.replace("history", self.spark.createDataFrame([(rows,)], "row_count bigint"))
+
+    def load(self, load_ts: dt.datetime) -> DataFrame:
+        """The landed rows of the load at ``load_ts``."""
+        return self.read("landed").where(at_load(load_ts)).select(*LANDED_COLUMNS)
 
-    def current_path(self, layer: str) -> str | None:
-        paths = [e[1] for e in self._entries() if e[0] == layer]
-        return paths[-1] if paths else None
+    def has_load(self, load_ts: dt.datetime) -> bool:
+        """Whether fetch runs have landed at ``load_ts``."""
+        noted = self.read("landed_runs").where(at_load(load_ts))
+        return not noted.isEmpty() and not self.load(load_ts).isEmpty()
+
+    def land(self, rows: DataFrame, load_ts: dt.datetime, runs: DataFrame) -> None:
+        """Append one load of the fetch runs ``runs``, once per load time.
+
+        The runs are noted first. A landing that was stopped finds them there and writes the load's
+        partition anew, so nothing lands twice. A time that other rows have is refused."""
+        if self.has_load(load_ts):
+            return
+        if not self.load(load_ts).isEmpty():
+            raise ValueError(f"the landed table already has rows of {load_ts} from elsewhere")
+        self.replace_partitions("landed_runs", runs.select("run_id", F.lit(load_ts).alias("ingestion_ts")))
+        self.replace_partitions("landed", rows)
+
+    def take_out(self, load_ts: dt.datetime) -> None:
+        """Move the load at ``load_ts`` from the landed table to ``undone``, and forget its runs."""
+        self.create("undone", LANDED_SCHEMA, "ingestion_ts")
+        self.replace_partitions("undone", self.load(load_ts))
+        utc = load_ts.astimezone(dt.timezone.utc) if load_ts.tzinfo else load_ts
+        text = f"{utc:%Y-%m-%d %H:%M:%S}" + f".{utc.microsecond:06d}".rstrip("0").rstrip(".")
+        before = self.spark.conf.get(OVERWRITE_MODE)
+        self.spark.conf.set(OVERWRITE_MODE, "static")
+        try:
+            for layer in ("landed", "landed_runs"):
+                kept = ", ".join(f"NULL AS {c}" for c in TABLES[layer][0].names[:-1])
+                self.spark.sql(
+                    f"INSERT OVERWRITE {self.name(layer)} PARTITION (ingestion_ts = '{text}') SELECT {kept} WHERE false"
+                )
+        finally:
+            self.spark.conf.set(OVERWRITE_MODE, before)
 
-    def read(self, layer: str) -> DataFrame:
-        path = self.current_path(layer)
-        if path is None:
-            raise LookupError(f"layer {layer!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
-
-    # -- finished refreshes -----------------------------------------------------------
-    def has_refresh(self, load_ts: dt.datetime) -> bool:
-        """Whether the refresh at ``load_ts`` finished."""
-        return any(e[0] == "refreshes" and e[2] == _micros(load_ts) for e in self._entries())
-
-    def log_refresh(self, load_ts: dt.datetime, rows: dict[str, int]) -> None:
-        """Record a finished refresh: ``rows`` landed, and in each of the four layers after it."""
-        counts = [rows[k] for k in ("landed", "bronze", "silver", "gold_metrics", "gold_latest")]
-        path = self.write_folder("refreshes", self.spark.createDataFrame([(load_ts, *counts)], REFRESHES_DDL).coalesce(1))
-        self._commit([("refreshes", path, load_ts, None)])
-
-    def refreshes(self) -> DataFrame:
-        """One row per finished refresh."""
-        paths = [e[1] for e in self._entries() if e[0] == "refreshes"]
-        if not paths:
-            return self.spark.createDataFrame([], REFRESHES_DDL)
-        return self.spark.read.schema(REFRESHES_DDL).parquet(*paths)
-
-    # -- landed layer -----------------------------------------------------------------
-    def _standing(self, layer: str) -> list[tuple]:
-        """The entries of a layer whose load was not taken back later."""
-        entries = self._entries()
-        undone = [(e[2], e[4]) for e in entries if e[0] == "undone"]
-        return [e for e in entries if e[0] == layer and not any(u == e[2] and at > e[4] for u, at in undone)]
-
-    def _landed_folders(self) -> dict[tuple, list[str]]:
-        """The folders of the landed table, by the load times (microseconds) taken back after they
-        were committed: the base (the history, or the latest compacted copy) and later loads."""
-        entries = self._entries()
-        bases = [e for e in entries if e[0] == "landed_base"][-1:]
-        since = bases[0][4] if bases else 0
-        history = [e for e in entries if e[0] == "history"] or [("history", path, None, None, 0) for path in self.history]
-        folders: dict[tuple, list[str]] = {}
-        for e in (bases or history) + [e for e in self._standing("landed") if e[4] > since]:
-            undone = tuple(sorted({u[2] for u in entries if u[0] == "undone" and u[4] > e[4]}))
-            folders.setdefault(undone, []).append(e[1])
-        return folders
-
-    def landed(self) -> DataFrame:
-        """The landed records as (payload, indicator_id, source, ingestion_ts)."""
-        landed = None
-        for undone, paths in self._landed_folders().items():
-            part = self.spark.read.schema(LANDED_SCHEMA).parquet(*paths)
-            for load_us in undone:
-                part = part.where(~F.col("ingestion_ts").eqNullSafe(F.timestamp_micros(F.lit(load_us))))
-            landed = part if landed is None else landed.unionByName(part)
-        return self.spark.createDataFrame([], LANDED_SCHEMA) if landed is None else landed
-
-    def publish(self, prefix: str) -> None:
-        """Point the SQL views ``<prefix>landed``, ``<prefix>silver``, ``<prefix>gold_metrics`` and
-        ``<prefix>gold_latest`` at the current tables. With a metastore the views outlast the session;
-        without one, each session calls this first. A prefix may name a database: ``kpis.``"""
-        parts = []
-        for undone, paths in self._landed_folders().items():
-            kept = " AND ".join(["true", *(f"NOT ingestion_ts <=> timestamp_micros({u})" for u in undone)])
-            parts += [f"SELECT {', '.join(LANDED_COLUMNS)} FROM parquet.`{path}` WHERE {kept}" for path in paths]
-        views = {"landed": " UNION ALL ".join(parts)}
-        views |= {layer: f"SELECT * FROM parquet.`{self.current_path(layer)}`" for layer in PUBLISHED_LAYERS}
-        for layer, query in views.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer} AS {query}")
-
-    def replace_landed(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole landed table (history and loads) with ``rows``."""
-        path = self.write_folder("landed_base", rows.select(*LANDED_COLUMNS))
-        self._commit([("landed_base", path, None, None)])
-        return self.landed()
-
-    def landed_runs(self) -> DataFrame:
-        """Ids (run_id) of the fetch runs landed so far."""
-        paths = sorted({e[1] for e in self._standing("landed_runs")})
-        if not paths:
-            return self.spark.createDataFrame([], "run_id bigint")
-        return self.spark.read.schema("run_id bigint").parquet(*paths)
-
-    def read_load(self, load_ts: dt.datetime) -> DataFrame:
-        """The rows of the load committed at ``load_ts``."""
-        want = _micros(load_ts)
-        paths = sorted({e[1] for e in self._standing("landed") if e[2] == want})
-        if not paths:
-            raise LookupError(f"no load at {load_ts} under {self.root}")
-        return self.spark.read.schema(LANDED_SCHEMA).parquet(*paths).select(*LANDED_COLUMNS)
+    # -- one refresh at a time --------------------------------------------------------
+    @contextmanager
+    def exclusive(self, take_over: bool = False) -> Iterator[None]:
+        """Hold the tables for one refresh; RefreshRunning if another one holds them.
 
-    def has_load(self, load_ts: dt.datetime) -> bool:
-        """Whether a load at ``load_ts`` is committed."""
-        want = _micros(load_ts)
-        return any(e[2] == want for e in self._standing("landed"))
-
-    def lacks_only(self, layer: str, load_ts: dt.datetime) -> bool:
-        """Whether ``layer`` was written after every change of the landed table, other than the
-        load at ``load_ts``."""
-        written = max((e[4] for e in self._entries() if e[0] == layer), default=-1)
-        want = _micros(load_ts)
-        changes = [e[4] for e in self._entries() if e[0] in ("landed_base", "undone") or (e[0] == "landed" and e[2] != want)]
-        return written >= max(changes, default=0)
-
-    def write_load(self, rows: DataFrame, load_ts: dt.datetime, runs: DataFrame) -> list[tuple]:
-        """Write one load and the ids of the runs it lands; return the entries that commit both."""
-        path = self.write_folder("landed", rows.select(*LANDED_COLUMNS))
-        runs_path = self.write_folder("landed_runs", runs.select(F.col("run_id").cast("bigint")))
-        return [("landed", path, load_ts, None), ("landed_runs", runs_path, load_ts, None)]
-
-    def append_load(self, rows: DataFrame, load_ts: dt.datetime, runs: DataFrame) -> None:
-        """Append one load (possibly empty) together with the ids of the runs it lands."""
-        self._commit(self.write_load(rows, load_ts, runs))
+        The mark is a view, which the catalog creates only once. A session that was killed leaves it
+        behind: ``take_over`` passes it by, once that session is known to be gone. Sessions exclude
+        each other as far as they share a catalog."""
+        mark = self.name("refresh_running")
+        create = "CREATE OR REPLACE VIEW" if take_over else "CREATE VIEW"
+        try:
+            self.spark.sql(f"{create} {mark} AS SELECT '{uuid.uuid4().hex}' AS refresh")
+        except AnalysisException as exc:
+            if exc.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
+            raise RefreshRunning(f"another refresh holds {self.database}") from exc
+        try:
+            yield
+        finally:
+            self.spark.sql(f"DROP VIEW IF EXISTS {mark}")

@@ -2,30 +2,30 @@
 
 ``feed_pages`` rows arrive as a stream (any batch size). Each micro-batch, in ``foreachBatch``:
 
-1. the batch's pages join those of earlier batches whose runs have not landed yet;
-2. only the runs that received a page in this batch can have become complete, so only their
-   verdicts are computed;
-3. runs that are now complete land as one load stamped with the batch's processing time, and
-   the pages of the others stay pending.
+1. its pages go to the table ``arrived_pages``, in a partition of its own for each run;
+2. only the runs that received a page in this batch can have become complete, so only they are judged,
+   over all their pages so far;
+3. those that are complete now, and have not landed before, land as one load.
 
-So the work of a batch depends on its own size and on what is pending, not on what has landed.
+So the work of a batch depends on its own size and on the pages of its runs, not on what has landed.
 
-Steps 1 and 3 commit together with the batch id in the store's commit log, so a batch that
-Spark replays after a failure or restart is recognised and applies nothing twice; Spark's
-own checkpoint keeps the source offsets.
+A batch's load time is written down before its first run, and the load and the pages are partitions
+that a second attempt overwrites. So a batch that Spark replays after a failure lands nothing twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from panelkit.model import FEED_PAGES_COLUMNS
 from panelkit.session import stored
-from panelkit.sources.layers import LayerStore
+from panelkit.sources.layers import Layers
 from panelkit.sources.pages import prepare_landing
 
 FEED_PAGES_DDL = (
@@ -35,35 +35,51 @@ FEED_PAGES_DDL = (
 
 
 class PageLander:
-    """The ``foreachBatch`` function of the landing stream."""
+    """The ``foreachBatch`` function of the landing stream. ``times`` is a folder that lives as long as
+    the stream's checkpoint and keeps the load time of each batch."""
 
-    def __init__(self, store: LayerStore, runs: DataFrame):
-        self.store = store
-        self.runs = runs
+    def __init__(self, layers: Layers, runs: DataFrame, times: str):
+        self.layers, self.runs, self.times = layers, runs, times
+        columns = ", ".join(c for c in FEED_PAGES_DDL.split(", ") if not c.startswith("run_id"))
+        schema = StructType.fromDDL(f"{columns}, batch_id bigint, run_id bigint")
+        layers.create("arrived_pages", schema, "batch_id, run_id")
+
+    def load_time(self, spark: SparkSession, batch_id: int) -> dt.datetime:
+        path = f"{self.times}/{batch_id}"
+        try:
+            us = spark.read.schema("us bigint").parquet(path).first()
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            us = None
+        if us is None:
+            now = F.unix_micros(F.current_timestamp()).alias("us")
+            spark.range(1).select(now).coalesce(1).write.mode("overwrite").parquet(path)
+            us = spark.read.schema("us bigint").parquet(path).first()
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us[0])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store
-        if store.has_batch("land_pages", batch_id):
+        layers = self.layers
+        now = self.load_time(batch.sparkSession, batch_id)
+        if layers.has_load(now):
             return
-        arrived = batch.join(store.landed_runs(), "run_id", "left_anti").select(*FEED_PAGES_COLUMNS)
-        pending = arrived
-        if store.current_path("pending_pages"):
-            pending = store.read("pending_pages").unionByName(arrived)
-        touched = stored(arrived.select("run_id").distinct(), "touched-runs")
-        now = dt.datetime.now(dt.timezone.utc)
-        rows, landed = prepare_landing(
-            pending.join(touched, "run_id", "left_semi"), self.runs.join(touched, "run_id", "left_semi"), F.lit(now)
-        )
-        commits = [] if landed.isEmpty() else store.write_load(rows, now, landed)
-        left = store.write_folder("pending_pages", pending.join(landed, "run_id", "left_anti"))
-        store.commit_batch("land_pages", batch_id, [*commits, ("pending_pages", left, None, None)])
+        arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        pages = layers.read("arrived_pages")
+        layers.replace_partitions("arrived_pages", arrived.select(*pages.columns))
+        landed = layers.read("landed_runs").where(F.col("ingestion_ts") != F.lit(now))
+        touched = batch.select("run_id").distinct().join(landed, "run_id", "left_anti")
+        touched = stored(touched, "touched-runs")
+        theirs = pages.join(touched, "run_id", "left_semi").dropDuplicates(["page_fetch_id"]).select(*FEED_PAGES_COLUMNS)
+        rows, complete = prepare_landing(theirs, self.runs.join(touched, "run_id", "left_semi"), F.lit(now))
+        if not complete.isEmpty():
+            layers.land(rows, now, complete)
 
 
 def start_landing_stream(
     spark: SparkSession,
     pages_dir: str,
     runs: DataFrame,
-    store: LayerStore,
+    layers: Layers,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -72,7 +88,7 @@ def start_landing_stream(
     reader = spark.readStream.schema(FEED_PAGES_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(pages_dir)
-    writer = stream.writeStream.foreachBatch(PageLander(store, runs)).option("checkpointLocation", checkpoint)
+    lander = PageLander(layers, runs, f"{checkpoint}-load-times")
+    writer = reader.parquet(pages_dir).writeStream.foreachBatch(lander).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

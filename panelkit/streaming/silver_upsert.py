@@ -1,10 +1,9 @@
 """Keep silver current by upserting landed rows read as a stream.
 
-Each micro-batch's candidates are merged into the published silver with the silver
-selection rule (one aggregate over current silver plus the batch's candidates, reduced
-map-side), so a late row older than the current winner never replaces it and a repeated row
-changes nothing: the result is the same whatever the batch split. The new silver version
-commits together with the batch id, so a replayed batch is skipped.
+Each micro-batch's candidates are merged into silver with the silver selection rule, rewriting only
+the groups of series that the batch touches. A late row older than the current winner never replaces
+it and a repeated row changes nothing: the result is the same whatever the batch split, and a batch
+that Spark replays after a failure changes nothing either.
 """
 
 from __future__ import annotations
@@ -12,46 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelkit.model import LANDED_SCHEMA, SILVER_SCHEMA
-from panelkit.plans.incremental import merge_into_silver
-from panelkit.sources.layers import LayerStore
-
-
-def upsert_silver(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """``current`` silver with the candidates of the landed rows in ``batch`` merged in."""
-    return merge_into_silver(current, batch)
-
-
-class SilverUpserter:
-    """The ``foreachBatch`` function of the silver stream."""
-
-    def __init__(self, store: LayerStore):
-        self.store = store
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store
-        if store.has_batch("silver_upsert", batch_id):
-            return
-        spark = batch.sparkSession
-        path = store.current_path("silver")
-        current = spark.read.parquet(path) if path else spark.createDataFrame([], SILVER_SCHEMA)
-        new_path = store.write_folder("silver", upsert_silver(current, batch))
-        store.commit_batch("silver_upsert", batch_id, [("silver", new_path, None, None)])
+from panelkit.model import LANDED_SCHEMA
+from panelkit.plans.refresh import merge_loads
+from panelkit.sources.layers import Layers
 
 
 def start_silver_stream(
     spark: SparkSession,
     landed_dir: str,
-    store: LayerStore,
+    layers: Layers,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the upsert stream over Parquet files of landed rows in ``landed_dir``."""
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_loads(layers, batch)
+
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(landed_dir).writeStream.foreachBatch(SilverUpserter(store))
+    writer = reader.parquet(landed_dir).writeStream.foreachBatch(upsert)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

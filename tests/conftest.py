@@ -36,8 +36,7 @@ def data_dir():
 
 
 @pytest.fixture()
-def store(spark):
-    from panelkit.session import new_work_dir
-    from panelkit.sources.layers import LayerStore
+def layers(spark):
+    from panelkit.sources.layers import Layers
 
-    return LayerStore(spark, new_work_dir(spark, "test"))
+    return Layers(spark)

@@ -9,8 +9,8 @@ from panelkit.model import GOLD_COLUMNS, LANDED_COLUMNS, SILVER_COLUMNS
 from panelkit.operators import gold, silver
 from panelkit.plans import jobs, refresh
 from panelkit.session import new_work_dir
-from panelkit.sources.layers import LayerStore, RefreshRunning
-from panelkit.sources.tables import read_feed_pages, read_fetch_runs, table_path
+from panelkit.sources.layers import Layers, RefreshRunning
+from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed, table_path
 
 
 def rows(df, columns):
@@ -24,59 +24,52 @@ def folder(data_dir):
 
 def test_daily_refreshes_build_on_each_other(spark, folder):
     root = new_work_dir(spark, "named-test")
-    done = jobs.refresh_named_tables(spark, folder, root, "named_test_").orderBy("refresh_ts").collect()
+    done = jobs.refresh_named_tables(spark, folder, "named_test", root).orderBy("refresh_ts").collect()
     assert len(done) > 1
     bronze = spark.read.parquet(table_path(folder, "raw_observations")).count()
     for r in done:
         bronze += r["landed_rows"]
         assert r["bronze_rows"] == bronze
-    # A later session needs only the root, or the names.
-    later = LayerStore(spark, root)
-    assert rows(spark.table("named_test_landed"), LANDED_COLUMNS) == rows(later.landed(), LANDED_COLUMNS)
-    whole = silver.silver_observations(spark.table("named_test_landed"))
-    assert rows(spark.table("named_test_silver"), SILVER_COLUMNS) == rows(whole, SILVER_COLUMNS)
-    assert spark.table("named_test_gold_latest").count() == done[-1]["gold_latest_rows"]
-    again = jobs.refresh_named_tables(spark, folder, root, "named_test_").orderBy("refresh_ts").collect()
-    assert again == done and later.landed().count() == bronze
+    whole = silver.silver_observations(spark.table("named_test.landed"))
+    assert rows(spark.table("named_test.silver"), SILVER_COLUMNS) == rows(whole, SILVER_COLUMNS)
+    assert spark.table("named_test.gold_latest").count() == done[-1]["gold_latest_rows"]
+    # A later session whose catalog has forgotten the tables needs only the folder.
+    spark.sql("DROP DATABASE named_test CASCADE")
+    again = jobs.refresh_named_tables(spark, folder, "named_test", root).orderBy("refresh_ts").collect()
+    assert again == done and spark.table("named_test.landed").count() == bronze
 
 
 def test_second_refresh_is_refused_while_one_runs(spark, folder):
     pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
-    store = LayerStore(spark, new_work_dir(spark, "lock-test"))
-    other = LayerStore(spark, store.root)
-    now = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
-    with store.exclusive():
+    layers = Layers(spark)
+    other = Layers(spark, layers.database, layers.root)
+    with layers.exclusive():
         with pytest.raises(RefreshRunning):
-            refresh.daily_refresh(other, pages, runs, now)
-        with other.exclusive(take_over=True):
-            pass
-    with other.exclusive():
-        pass
+            refresh.daily_refresh(other, pages, runs, dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc))
 
 
 def test_undone_load_leaves_no_trace_and_can_land_again(spark, folder):
-    store = LayerStore(spark, new_work_dir(spark, "undo-test"), [table_path(folder, "raw_observations")])
-    metrics = gold.gold_metrics(store.replace("silver", silver.silver_observations(store.landed())))
-    store.replace("gold_latest", gold.gold_kpis_latest(store.replace("gold_metrics", metrics)))
-    landed = rows(store.landed(), LANDED_COLUMNS)
-    before = rows(store.read("silver"), SILVER_COLUMNS)
-    us = store.landed().selectExpr("unix_micros(max(ingestion_ts))").first()[0]
+    layers = Layers(spark)
+    layers.begin_with(read_landed(spark, folder))
+    refresh.publish(layers)
+    landed = rows(layers.read("landed"), LANDED_COLUMNS)
+    before = rows(layers.silver(), SILVER_COLUMNS)
+    us = layers.read("landed").selectExpr("unix_micros(max(ingestion_ts))").first()[0]
     newest = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
 
-    found = refresh.undo_load(store, newest)
+    found = refresh.undo_load(layers, newest)
     assert {r["outcome"] for r in found.collect()} <= {"restored", "removed"} and found.count() > 0
-    without = spark.read.parquet(table_path(folder, "raw_observations")).where(
-        f"ingestion_ts IS NULL OR unix_micros(ingestion_ts) != {us}"
-    )
-    assert rows(store.landed(), LANDED_COLUMNS) == rows(without, LANDED_COLUMNS)
+    without = read_landed(spark, folder).where(f"ingestion_ts IS NULL OR unix_micros(ingestion_ts) != {us}")
+    assert rows(layers.read("landed"), LANDED_COLUMNS) == rows(without, LANDED_COLUMNS)
     expected = silver.silver_observations(without)
-    assert rows(store.read("silver"), SILVER_COLUMNS) == rows(expected, SILVER_COLUMNS)
-    assert rows(store.read("gold_metrics"), GOLD_COLUMNS) == rows(gold.gold_metrics(expected), GOLD_COLUMNS)
+    assert rows(layers.silver(), SILVER_COLUMNS) == rows(expected, SILVER_COLUMNS)
+    assert rows(layers.read("gold_metrics"), GOLD_COLUMNS) == rows(gold.gold_metrics(expected), GOLD_COLUMNS)
     latest = gold.gold_kpis_latest(gold.gold_metrics(expected))
-    assert rows(store.read("gold_latest"), GOLD_COLUMNS) == rows(latest, GOLD_COLUMNS)
-    assert refresh.undo_load(store, newest).count() == 0
+    assert rows(layers.read("gold_latest"), GOLD_COLUMNS) == rows(latest, GOLD_COLUMNS)
+    assert refresh.undo_load(layers, newest).count() == 0
 
-    removed = spark.read.parquet(table_path(folder, "raw_observations")).where(f"unix_micros(ingestion_ts) = {us}")
-    store.append_load(removed, newest, spark.range(0).toDF("run_id"))
-    assert rows(store.landed(), LANDED_COLUMNS) == landed
-    assert rows(silver.silver_observations(store.landed()), SILVER_COLUMNS) == before
+    # Another program inserts the removed rows again; the next refresh takes them up.
+    layers.append("landed", layers.read("undone"))
+    refresh.publish(layers)
+    assert rows(layers.read("landed"), LANDED_COLUMNS) == landed
+    assert rows(layers.silver(), SILVER_COLUMNS) == before

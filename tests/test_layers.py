@@ -1,45 +1,80 @@
-"""The layer store: commits, replacement, loads, compaction, batches, reopening."""
+"""The layer tables: opening again, replacing, loads by partition, foreign inserts, one refresh at a time."""
 
 import datetime as dt
 
-from panelkit.model import LANDED_SCHEMA
+import pytest
+
+from panelkit.model import LANDED_SCHEMA, SILVER_SCHEMA
 from panelkit.session import new_work_dir
-from panelkit.sources.layers import LayerStore
+from panelkit.sources.layers import Layers, RefreshRunning
 
 T1 = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
-T2 = dt.datetime(2025, 7, 2, tzinfo=dt.timezone.utc)
+T2 = dt.datetime(2025, 7, 2, 3, 4, 5, 60, tzinfo=dt.timezone.utc)
 
 
 def _rows(spark, payloads, ts):
     return spark.createDataFrame([(p, "X", "s", ts) for p in payloads], LANDED_SCHEMA)
 
 
-def test_reopened_store_sees_exactly_the_commits(spark):
+def payloads(df):
+    return sorted(r["payload"] for r in df.collect())
+
+
+def test_loads_land_once_and_can_be_taken_out(spark):
     root = new_work_dir(spark, "layers-test")
-    store = LayerStore(spark, root)
-    store.append_load(_rows(spark, ["{}", "{}"], T1), T1, spark.range(1, 3).toDF("run_id"))
-    store.replace("silver", spark.range(3))
-    store.replace("silver", spark.range(5))
-    # A write that never committed (a stopped step) stays invisible.
-    store.write_folder("silver", spark.range(100))
-    store.commit_batch("s", 0, [])
-
-    again = LayerStore(spark, root)
-    assert again.read("silver").count() == 5
-    assert again.landed().count() == 2
-    assert again.has_load(T1) and not again.has_load(T2)
-    assert sorted(r["run_id"] for r in again.landed_runs().collect()) == [1, 2]
-    assert again.has_batch("s", 0) and not again.has_batch("s", 1)
-
-
-def test_history_loads_and_compaction(spark, tmp_path):
-    history = str(tmp_path / "history")
-    _rows(spark, ["a", "b", "c"], None).write.parquet(history)
-    store = LayerStore(spark, new_work_dir(spark, "layers-test"), history=[history])
-    assert store.landed().count() == 3
-    store.append_load(_rows(spark, ["d"], T1), T1, spark.range(0).toDF("run_id"))
-    assert store.landed().count() == 4 and store.read_load(T1).count() == 1
-    store.replace_landed(store.landed().where("payload in ('a', 'd')"))
-    assert sorted(r["payload"] for r in store.landed().collect()) == ["a", "d"]
-    store.append_load(_rows(spark, ["e"], T2), T2, spark.range(9, 10).toDF("run_id"))
-    assert sorted(r["payload"] for r in store.landed().collect()) == ["a", "d", "e"]
+    layers = Layers(spark, "layers_test_loads", root)
+    layers.begin_with(_rows(spark, ["a", "b"], None))
+    layers.begin_with(_rows(spark, ["never"], None))
+    runs = spark.range(1, 3).toDF("run_id")
+    layers.land(_rows(spark, ["c"], T1), T1, runs)
+    layers.land(_rows(spark, ["again"], T1), T1, runs)
+    layers.land(_rows(spark, ["d", "e"], T2), T2, runs)
+    spark.sql(f"INSERT INTO layers_test_loads.landed SELECT 'f', 'X', 'other', timestamp'{T2:%Y-%m-%d %H:%M:%S.%f}'")
+    assert payloads(layers.read("landed")) == list("abcdef") and payloads(layers.load(T2)) == list("def")
+    assert layers.has_load(T1) and layers.has_load(T2)
+
+    layers.take_out(T2)
+    assert payloads(layers.read("landed")) == list("abc") and payloads(layers.read("undone")) == list("def")
+    assert layers.has_load(T1) and not layers.has_load(T2)
+    # The tables outlive the catalog: the same folder opens them again, in any time zone.
+    spark.sql("DROP DATABASE layers_test_loads CASCADE")
+    spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
+    try:
+        assert payloads(Layers(spark, "layers_test_loads", root).load(T1)) == ["c"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_stopped_landing_is_written_anew_and_foreign_rows_are_safe(spark, layers):
+    runs = spark.range(1).toDF("run_id")
+    layers.replace_partitions("landed_runs", runs.selectExpr("run_id", "timestamp_micros(1751328000000000) AS ingestion_ts"))
+    assert not layers.has_load(T1)
+    layers.land(_rows(spark, ["c"], T1), T1, runs)
+    assert payloads(layers.read("landed")) == ["c"]
+    layers.append("landed", _rows(spark, ["other"], T2))
+    with pytest.raises(ValueError):
+        layers.land(_rows(spark, ["d"], T2), T2, runs)
+    assert payloads(layers.read("landed")) == ["c", "other"]
+
+
+def test_only_touched_groups_of_silver_are_rewritten(spark, layers):
+    row = (None, None, None, None, "AAA", 2000, 1.0, None, None, None, None)
+    ids = [f"S{i}" for i in range(20)]
+    layers.replace("silver", spark.createDataFrame([(i, *row) for i in ids], SILVER_SCHEMA))
+    files = {r[0] for r in layers.read("silver").selectExpr("input_file_name()").collect()}
+    layers.replace_partitions("silver", layers.silver().where("indicator_id = 'S3'").withColumn("value", -layers.silver()["value"]))
+    kept = {r[0] for r in layers.read("silver").selectExpr("input_file_name()").collect()} & files
+    assert len(kept) == len(files) - 1
+    assert [r["value"] for r in layers.silver().where("indicator_id = 'S3'").collect()] == [-1.0]
+
+
+def test_one_refresh_at_a_time(spark, layers):
+    other = Layers(spark, layers.database, layers.root)
+    with layers.exclusive():
+        with pytest.raises(RefreshRunning):
+            with other.exclusive():
+                pass
+        with other.exclusive(take_over=True):
+            pass
+    with other.exclusive():
+        pass

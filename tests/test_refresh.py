@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from panelkit.model import GOLD_COLUMNS, SILVER_COLUMNS
 from panelkit.operators import gold, silver
 from panelkit.plans import incremental, refresh
-from panelkit.session import new_work_dir
-from panelkit.sources.layers import LayerStore
-from panelkit.sources.tables import read_feed_pages, read_fetch_runs, table_path
+from panelkit.sources.layers import Layers
+from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed
 
 T1 = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2025, 7, 2, tzinfo=dt.timezone.utc)
@@ -22,8 +21,10 @@ def folder(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
-def _store(spark, folder):
-    return LayerStore(spark, new_work_dir(spark, "refresh-test"), history=[table_path(folder, "raw_observations")])
+def _layers(spark, folder):
+    layers = Layers(spark)
+    layers.begin_with(read_landed(spark, folder))
+    return layers
 
 
 def _rows(df, cols):
@@ -31,28 +32,28 @@ def _rows(df, cols):
 
 
 def test_second_refresh_appends_again_and_keeps_gold(spark, folder):
-    store = _store(spark, folder)
+    layers = _layers(spark, folder)
     pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
-    base = store.landed().count()
-    refresh.daily_refresh(store, pages, runs, T1)
-    once = store.landed().count()
-    gold1 = _rows(store.read("gold_metrics"), GOLD_COLUMNS)
-    latest1 = _rows(store.read("gold_latest"), GOLD_COLUMNS)
-    refresh.daily_refresh(store, pages, runs, T2)
-    assert store.landed().count() - once == once - base
-    assert _rows(store.read("gold_metrics"), GOLD_COLUMNS) == gold1
-    assert _rows(store.read("gold_latest"), GOLD_COLUMNS) == latest1
-    counts = {r["layer"]: r["row_count"] for r in refresh.refresh_counts(store).collect()}
-    assert counts["bronze"] == store.landed().count() and counts["gold_latest"] == len(latest1)
+    base = layers.read("landed").count()
+    refresh.daily_refresh(layers, pages, runs, T1)
+    once = layers.read("landed").count()
+    gold1 = _rows(layers.read("gold_metrics"), GOLD_COLUMNS)
+    latest1 = _rows(layers.read("gold_latest"), GOLD_COLUMNS)
+    refresh.daily_refresh(layers, pages, runs, T2)
+    assert layers.read("landed").count() - once == once - base
+    assert _rows(layers.read("gold_metrics"), GOLD_COLUMNS) == gold1
+    assert _rows(layers.read("gold_latest"), GOLD_COLUMNS) == latest1
+    counts = {r["layer"]: r["row_count"] for r in refresh.refresh_counts(layers).collect()}
+    assert counts["bronze"] == layers.read("landed").count() and counts["gold_latest"] == len(latest1)
 
 
 @pytest.mark.parametrize("stage", refresh.STAGES)
 def test_restart_after_stop_matches_one_run(spark, folder, stage):
     pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
-    clean = _store(spark, folder)
+    clean = _layers(spark, folder)
     refresh.daily_refresh(clean, pages, runs, T1)
 
-    stopped = _store(spark, folder)
+    stopped = _layers(spark, folder)
 
     class Stop(Exception):
         pass
@@ -66,20 +67,20 @@ def test_restart_after_stop_matches_one_run(spark, folder, stage):
         refresh.daily_refresh(stopped, pages, runs, T1, stop_before=hook)
     refresh.daily_refresh(stopped, pages, runs, T1)
     refresh.daily_refresh(stopped, pages, runs, T1)
-    assert stopped.landed().count() == clean.landed().count()
+    assert stopped.read("landed").count() == clean.read("landed").count()
     for layer, cols in (("silver", SILVER_COLUMNS), ("gold_metrics", GOLD_COLUMNS), ("gold_latest", GOLD_COLUMNS)):
         assert _rows(stopped.read(layer), cols) == _rows(clean.read(layer), cols)
 
 
 def test_merge_and_incremental_gold_match_rebuild(spark, folder):
     pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
-    store = _store(spark, folder)
-    old_silver = store.replace("silver", silver.silver_observations(store.landed()))
-    old_gold = store.replace("gold_metrics", gold.gold_metrics(old_silver))
-    refresh.land_load(store, pages, runs, T1)
-    new_rows = store.landed().where(F.col("ingestion_ts") == F.lit(T1))
+    layers = _layers(spark, folder)
+    old_silver = layers.replace("silver", silver.silver_observations(layers.read("landed")))
+    old_gold = layers.replace("gold_metrics", gold.gold_metrics(old_silver))
+    refresh.land_load(layers, pages, runs, T1)
+    new_rows = layers.read("landed").where(F.col("ingestion_ts") == F.lit(T1))
     merged = incremental.merge_into_silver(old_silver, new_rows)
-    rebuilt = silver.silver_observations(store.landed())
+    rebuilt = silver.silver_observations(layers.read("landed"))
     assert _rows(merged, SILVER_COLUMNS) == _rows(rebuilt, SILVER_COLUMNS)
 
     touched = incremental.touched_by_load(old_silver, new_rows)
@@ -88,14 +89,14 @@ def test_merge_and_incremental_gold_match_rebuild(spark, folder):
 
 
 def test_compaction_keeps_silver(spark, folder):
-    store = _store(spark, folder)
-    full = silver.silver_observations(store.landed())
-    compacted = store.replace_landed(incremental.compact_landed(store.landed()))
+    landed = read_landed(spark, folder)
+    full = silver.silver_observations(landed)
+    compacted = Layers(spark).replace("landed", incremental.compact_landed(landed))
     assert compacted.count() == full.count()
     assert _rows(silver.silver_observations(compacted), SILVER_COLUMNS) == _rows(full, SILVER_COLUMNS)
 
 
-def test_empty_load_still_creates_landed_table(spark, store):
+def test_empty_load_still_creates_landed_table(spark, layers):
     empty_pages = spark.createDataFrame(
         [],
         "page_fetch_id bigint, run_id bigint, request_no int, indicator_id string, page int, per_page int, "
@@ -106,6 +107,5 @@ def test_empty_load_still_creates_landed_table(spark, store):
         "run_id bigint, run_kind string, scheduled_for timestamp, started_at timestamp, finished_at timestamp, "
         "indicators string, start_year int, end_year int, per_page int, source_label string",
     )
-    refresh.land_load(store, empty_pages, empty_runs, T1)
-    assert store.has_load(T1)
-    assert store.landed().count() == 0
+    refresh.land_load(layers, empty_pages, empty_runs, T1)
+    assert layers.read("landed").count() == 0

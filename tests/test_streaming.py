@@ -9,7 +9,7 @@ from panelkit.model import LANDED_COLUMNS, SILVER_COLUMNS
 from panelkit.operators.silver import silver_observations
 from panelkit.session import new_work_dir
 from panelkit.sources import pages as feed
-from panelkit.sources.layers import LayerStore
+from panelkit.sources.layers import Layers
 from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed
 from panelkit.streaming.land_pages import start_landing_stream
 from panelkit.streaming.silver_upsert import start_silver_stream
@@ -37,16 +37,16 @@ def test_silver_stream_restart_matches_batch(spark, data_dir):
     # Reverse table order, so late (older) rows arrive after newer ones.
     ordered = raw.withColumn("_o", -F.monotonically_increasing_id())
     first = second = f"{work}/in"
-    store = LayerStore(spark, f"{work}/store")
+    layers = Layers(spark)
     _write_parts(ordered, F.col("_o"), first, 3)
-    q = start_silver_stream(spark, first, store, f"{work}/ckpt", max_files_per_trigger=1)
+    q = start_silver_stream(spark, first, layers, f"{work}/ckpt", max_files_per_trigger=1)
     q.awaitTermination()
-    done = store.read("silver").count()
+    done = layers.silver().count()
     # More files arrive (the same rows again: repeats must change nothing); restart.
     _write_parts(ordered, F.col("_o"), second, 2)
-    q = start_silver_stream(spark, second, store, f"{work}/ckpt", max_files_per_trigger=1)
+    q = start_silver_stream(spark, second, layers, f"{work}/ckpt", max_files_per_trigger=1)
     q.awaitTermination()
-    got = store.read("silver").select(*SILVER_COLUMNS)
+    got = layers.silver().select(*SILVER_COLUMNS)
     want = silver_observations(raw).select(*SILVER_COLUMNS)
     assert got.count() == done == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -56,16 +56,16 @@ def test_landing_stream_lands_each_run_once(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     work = new_work_dir(spark, "landing-stream-test")
     pages, runs = read_feed_pages(spark, folder), read_fetch_runs(spark, folder)
-    store = LayerStore(spark, f"{work}/store")
+    layers = Layers(spark)
     src = f"{work}/in"
     _write_parts(pages, F.unix_micros("fetched_at"), src, 3)
-    q = start_landing_stream(spark, src, runs, store, f"{work}/ckpt", max_files_per_trigger=1)
+    q = start_landing_stream(spark, src, runs, layers, f"{work}/ckpt", max_files_per_trigger=1)
     q.awaitTermination()
     # The same pages arrive again after a restart: no run may land a second time.
     _write_parts(pages, F.unix_micros("fetched_at"), src, 2)
-    q = start_landing_stream(spark, src, runs, store, f"{work}/ckpt", max_files_per_trigger=1)
+    q = start_landing_stream(spark, src, runs, layers, f"{work}/ckpt", max_files_per_trigger=1)
     q.awaitTermination()
     rows, ids = feed.prepare_landing(pages, runs, F.lit("2025-07-01 00:00:00"))
     cols = LANDED_COLUMNS[:3]
-    assert sorted(store.landed().select(*cols).collect()) == sorted(rows.select(*cols).collect())
-    assert sorted(store.landed_runs().collect()) == sorted(ids.collect())
+    assert sorted(layers.read("landed").select(*cols).collect()) == sorted(rows.select(*cols).collect())
+    assert sorted(layers.read("landed_runs").select("run_id").collect()) == sorted(ids.collect())
