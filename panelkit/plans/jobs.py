@@ -13,9 +13,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import coverage, fetch_audit, gold, panels, quality, regions, revisions, silver, withdrawals
-from panelkit.plans import incremental, refresh
-from panelkit.session import configure, stored
+from panelkit.operators import coverage, export, fetch_audit, forecast, gold, lineage, panels, quality, refetch
+from panelkit.operators import regions, revisions, silver, withdrawals
+from panelkit.plans import incremental, refresh, repair, review
+from panelkit.session import configure, new_work_dir, stored
 from panelkit.sources import pages as feed
 from panelkit.sources.layers import Layers
 from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed, read_table
@@ -133,6 +134,32 @@ def undo_load(spark: SparkSession, folder: str, load_ts: dt.datetime | None = No
     return refresh.undo_load(layers, load_ts or _newest_load(layers.read("landed")))
 
 
+def shared_tables_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the tables over the history without its newest load, which another program then inserts
+    by the landed table's name, and refresh again: how each layer changed."""
+    configure(spark)
+    history = read_landed(spark, folder)
+    newest = F.col("ingestion_ts").eqNullSafe(F.lit(_newest_load(history)))
+    layers = Layers(spark)
+    layers.begin_with(history.where(~newest))
+    return refresh.changes_after_insert(layers, history.where(newest))
+
+
+def reviewed_refresh(
+    spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME, move: float = 0.02, share: float = 0.01
+) -> DataFrame:
+    """Refresh from the fetch runs that pass a review; hold back those that move more than ``share`` of
+    the known values by more than ``move`` (``plans.review.release_run`` lands one later)."""
+    layers = _layers(spark, folder)
+    return review.reviewed_refresh(layers, read_feed_pages(spark, folder), read_fetch_runs(spark, folder), load_ts, move, share)
+
+
+def repair_indicator_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """File landed rows under the right spelling of their indicator id, in all layers; the silver keys
+    that change."""
+    return repair.repair_indicator_ids(_layers(spark, folder))
+
+
 def landing_preview(spark: SparkSession, folder: str, load_ts: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """The rows a landing at ``load_ts`` would append, without writing them."""
     configure(spark)
@@ -287,6 +314,23 @@ def regional_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return regions.regional_kpis(gold.gold_kpis_latest(_gold(spark, folder)), read_table(spark, folder, "economy_listings"))
 
 
+def kpi_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per published KPI, the observations, loads and source labels it rests on."""
+    configure(spark)
+    return lineage.kpi_lineage(read_landed(spark, folder))
+
+
+def series_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series projected three years past its last reported year, with a backtest row each."""
+    return forecast.series_forecast(_silver(spark, folder))
+
+
+def wide_year_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """All series as comma-separated files, a column for each year, written to ``path`` or a new folder."""
+    rows = export.wide_years(stored(_silver(spark, folder), "silver"))
+    return export.written_csv(rows, path or new_work_dir(spark, "wide-years"))
+
+
 # -- vintage history ------------------------------------------------------------------------
 
 
@@ -427,6 +471,12 @@ def quarantine_bad_pages(spark: SparkSession, folder: str) -> DataFrame:
     return _report("quarantined", _empty_layers(spark).replace("bad_pages", bad))
 
 
+def refetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicators and ranges of years whose newest fetch run did not complete."""
+    configure(spark)
+    return refetch.refetch_requests(read_fetch_runs(spark, folder), read_feed_pages(spark, folder))
+
+
 def withdrawn_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows that the newest complete fetch of their indicator no longer delivered."""
     return withdrawals.withdrawn_observations(

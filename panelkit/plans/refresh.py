@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.model import SERIES_KEY, SILVER_COLUMNS
@@ -186,6 +186,48 @@ def _replace_groups(layers: Layers, rows: DataFrame, groups: list[int]) -> None:
         layers.replace("silver", stored(others.unionByName(rows), "silver"))
 
 
+def replace_series(layers: Layers, series: DataFrame, rows: DataFrame) -> None:
+    """Make ``rows`` all that silver has of the indicators in ``series`` (indicator_id)."""
+    groups = [r[0] for r in series.select(series_group()).distinct().collect()]
+    others = layers.read("silver").where(F.col("series_group").isin(groups)).select(*SILVER_COLUMNS)
+    others = others.join(series, "indicator_id", "left_anti").select(*SILVER_COLUMNS)
+    _replace_groups(layers, stored(others.unionByName(rows), "silver-groups"), groups)
+
+
+def changes_after_insert(layers: Layers, rows: DataFrame) -> DataFrame:
+    """Publish, let ``rows`` arrive as any program would insert them, and publish again.
+
+    One row per layer: its rows before and after, and how many it gained and lost, repeats counted. A
+    changed row counts as both."""
+    publish(layers)
+    derived = ("silver", "gold_metrics", "gold_latest")
+    before = {t: stored(layers.read(t), f"{t}-before") for t in derived}
+    loads = stored(layers.read("silver_loads"), "loads-before")
+    rows.createOrReplaceTempView("arriving_rows")
+    layers.spark.sql(f"INSERT INTO {layers.name('landed')} SELECT * FROM arriving_rows")
+    layers.spark.catalog.dropTempView("arriving_rows")
+    publish(layers)
+    # The landed table only gains rows, so the row counts of its loads tell the difference.
+    parts = [_row_changes("bronze", loads, layers.read("silver_loads"), ["ingestion_ts"], F.col("row_count"))]
+    parts += [_row_changes(t, before[t], layers.read(t), layers.read(t).columns, F.lit(1)) for t in derived]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _row_changes(layer: str, before: DataFrame, after: DataFrame, key: list[str], rows: Column) -> DataFrame:
+    sides = before.select(*key, rows.alias("b"), F.lit(0).alias("a")).unionByName(after.select(*key, F.lit(0).alias("b"), rows.alias("a")))
+    counts = sides.groupBy(*key).agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return counts.agg(
+        total(F.col("b")).alias("rows_before"),
+        total(F.col("a")).alias("rows_after"),
+        total(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("rows_added"),
+        total(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("rows_removed"),
+    ).select(F.lit(layer).alias("layer"), "*")
+
+
 def refresh_counts(layers: Layers) -> DataFrame:
     """Row counts of the four layers."""
     return layer_row_counts(*(layers.read(t) for t in ("landed", "silver", "gold_metrics", "gold_latest")))

@@ -179,7 +179,7 @@ def record_pages(runs: DataFrame, facts: DataFrame) -> DataFrame:
     return carrying.select("page_fetch_id", "run_id", "request_no", "requested_id", "source_label", "records")
 
 
-RECORDS_DDL = "payload string, indicator_id string, source string"
+RECORDS_DDL = "payload string, indicator_id string, source string, run_id long"
 
 
 def _record_splitter():
@@ -194,28 +194,28 @@ def _record_splitter():
         import pandas as pd
 
         for pdf in batches:
-            for body, indicator_id, source in zip(pdf["body"], pdf["indicator_id"], pdf["source"]):
+            for body, *labels in zip(pdf["body"], pdf["indicator_id"], pdf["source"], pdf["run_id"]):
                 records = [json.dumps(r, ensure_ascii=False, separators=(",", ":")) for r in json.loads(body)[1] or []]
-                yield pd.DataFrame({"payload": records, "indicator_id": indicator_id, "source": source}, dtype=object)
+                rows = [(record, *labels) for record in records]
+                yield pd.DataFrame(rows, columns=["payload", "indicator_id", "source", "run_id"], dtype=object)
 
     return split
 
 
 def page_records(parsed: DataFrame, which: DataFrame) -> DataFrame:
-    """One row (payload, indicator_id, source) per record of the pages in ``which`` (see
+    """One row (payload, indicator_id, source, run_id) per record of the pages in ``which`` (see
     ``record_pages``), from ``parsed_pages``.
 
     Ids and labels join the pages, not the records, so that a page's records stay where it was read."""
-    labels = which.select("page_fetch_id", F.col("requested_id").alias("indicator_id"), F.col("source_label").alias("source"))
+    labels = which.select("page_fetch_id", F.col("requested_id").alias("indicator_id"), F.col("source_label").alias("source"), "run_id")
     chosen = parsed.select("page_fetch_id", "payloads", "exact_body").join(labels, "page_fetch_id")
-    plain = chosen.select(F.explode("payloads").alias("payload"), "indicator_id", "source")
-    exact = chosen.where("exact_body IS NOT NULL").select(F.col("exact_body").alias("body"), "indicator_id", "source")
+    plain = chosen.select(F.explode("payloads").alias("payload"), "indicator_id", "source", "run_id")
+    exact = chosen.where("exact_body IS NOT NULL").select(F.col("exact_body").alias("body"), "indicator_id", "source", "run_id")
     return plain.unionByName(exact.mapInPandas(_record_splitter(), RECORDS_DDL))
 
 
-def prepare_landing(pages: DataFrame, runs: DataFrame, load_time: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows (payload, indicator_id, source, ingestion_ts) that complete runs land, and those
-    runs' ids (run_id).
+def complete_runs(pages: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records (see ``page_records``) of the runs that completed, and those runs' ids (run_id).
 
     The parsed pages are written once: verdicts read their facts alone, the landing only the records of
     complete runs. The list of pages to land is written too, so that Spark knows its size and
@@ -224,5 +224,11 @@ def prepare_landing(pages: DataFrame, runs: DataFrame, load_time: Column) -> tup
     parsed = stored(parsed_pages(pages), "parsed-pages")
     landed = stored(run_verdicts(runs, parsed).where("lands").select("run_id"), "landing-runs")
     which = stored(record_pages(runs, parsed).join(landed, "run_id", "left_semi"), "landing-pages")
-    rows = page_records(parsed, which).withColumn("ingestion_ts", load_time.cast("timestamp"))
-    return rows.select(*LANDED_COLUMNS), landed
+    return page_records(parsed, which), landed
+
+
+def prepare_landing(pages: DataFrame, runs: DataFrame, load_time: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows (payload, indicator_id, source, ingestion_ts) that complete runs land, and those
+    runs' ids (run_id)."""
+    records, landed = complete_runs(pages, runs)
+    return records.withColumn("ingestion_ts", load_time.cast("timestamp")).select(*LANDED_COLUMNS), landed

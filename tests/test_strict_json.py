@@ -39,7 +39,7 @@ def test_long_strings_and_bad_pages_do_not_stop_landing(spark):
     pages = spark.createDataFrame(rows, names)
     facts = parsed_pages(pages)
     assert [r["is_json"] for r in facts.orderBy("page_fetch_id").collect()] == [True] + 7 * [False]
-    assert page_records(facts, facts.where("is_array2").selectExpr("page_fetch_id", "'X' requested_id", "'s' source_label")).count() == 2
+    assert page_records(facts, facts.where("is_array2").selectExpr("page_fetch_id", "'X' requested_id", "'s' source_label", "run_id")).count() == 2
 
 
 def test_run_with_a_page_that_closes_early_does_not_land(spark):
