@@ -6,6 +6,7 @@ Texts stay UTF-8 bytes in one buffer. A word is a run of bytes other than space
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,6 +52,18 @@ def slices(offsets: np.ndarray, size: int = CHUNK) -> Iterator[tuple[int, int]]:
         row = end
 
 
+def pieces(text: bytes, gap: re.Pattern, size: int = CHUNK) -> Iterator[bytes]:
+    """The text in parts of about `size` bytes, each of which ends where `gap` matches."""
+    start = 0
+    while len(text) - start > size:
+        cut = gap.search(text, start + size)
+        if cut is None:
+            break
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every word; a word ends with its row."""
     solid = ~IS_SPACE[data]
