@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.text import slices, span_hashes, utf8, word_bounds
+from panelkit.session import stored
 
-#: Good texts, and unlabelled texts, that a training takes at most.
+#: Good texts that a training takes at most. As many unlabelled ones give a first guess.
 SAMPLE = 4000
+#: Steps from that guess, each over all unlabelled texts.
+PASSES = 5
 _KINDS = ("0123456789", " \t", "\n\r", ".", ",", "!", "?", ";:", "\"'`", "-_", "|", "#", "$", "%", "&", "*", "@", "/\\", "()[]{}<>", "+=^~")
 _KIND = np.zeros(256, np.int64)
 _KIND[65:91] = 1
@@ -78,22 +81,70 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400
     return weights[:-1] / spread, float(weights[-1] - (weights[:-1] * mean / spread).sum())
 
 
-def _feature_rows(docs: DataFrame) -> np.ndarray:
-    """Features of a bounded number of docs."""
+def _feature_rows(docs: DataFrame) -> DataFrame:
+    """Features of each row's text, as bytes x."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             for a, b in slices(offsets):
-                rows = features(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                rows = features(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]).astype(np.float16)
                 yield pa.record_batch({"x": pa.array([r.tobytes() for r in rows], pa.binary())})
 
-    rows = docs.select("text").mapInArrow(work, "x binary").toPandas()["x"]
-    return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), WIDTH)
+    return docs.select("text").mapInArrow(work, "x binary")
+
+
+def _table(rows: pa.Array | list[bytes]) -> np.ndarray:
+    held = b"".join(x if isinstance(x, bytes) else x.as_py() for x in rows)
+    return np.frombuffer(held, np.float16).reshape(-1, WIDTH).astype(np.float64)
+
+
+def _over_all(rows: DataFrame, weights: np.ndarray, constant: float) -> np.ndarray:
+    """Over all rows: the sums of the chance times each feature, of the chance, and of the loss as a bad text,
+    and their number. Each task gives one row of sums."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(WIDTH + 3)
+        for batch in batches:
+            if len(batch):
+                x = _table(batch.column("x"))
+                odds = np.clip(x @ weights + constant, -30, 30)
+                chance = 1 / (1 + np.exp(-odds))
+                sums += [*(chance @ x), chance.sum(), np.log1p(np.exp(odds)).sum(), len(x)]
+        yield pa.record_batch({"sums": pa.array([sums.tobytes()], pa.binary())})
+
+    found = rows.mapInArrow(work, "sums binary").collect()
+    return sum((np.frombuffer(r["sums"]) for r in found), np.zeros(WIDTH + 3))
+
+
+def refine(model: tuple[np.ndarray, float], good: np.ndarray, some: np.ndarray, every: DataFrame, prior: float) -> tuple[np.ndarray, float]:
+    """The model after PASSES Newton steps on the risk over all unlabelled rows. The slope is exact;
+    only the curvature comes from `some` of them."""
+    weights, constant = model
+    mean, spread = some.mean(0), some.std(0) + 1e-2
+    good, some = (np.column_stack([(x - mean) / spread, np.ones(len(x))]) for x in (good, some))
+    at = np.append(weights * spread, constant + weights @ mean)
+    for _ in range(PASSES):
+        weights = at[:-1] / spread
+        sums = _over_all(every, weights, float(at[-1] - weights @ mean))
+        n = sums[-1]
+        p = 1 / (1 + np.exp(-np.clip(good @ at, -30, 30)))
+        u = 1 / (1 + np.exp(-np.clip(some @ at, -30, 30)))
+        on_bad = np.append((sums[:WIDTH] - sums[WIDTH] * mean) / spread, sums[WIDTH]) / n - prior * (good.T @ p) / len(p)
+        bad = sums[-2] / n + prior * np.log1p(-p + 1e-12).mean()
+        if bad < 0:  # the risk of bad texts may not fall below zero
+            break
+        ridge = np.append(np.full(WIDTH, 1e-3), 1e-6)
+        slope = prior * (good.T @ (p - 1)) / len(p) + on_bad + np.append(ridge[:-1] * at[:-1], 0)
+        curve = (some.T * (u * (1 - u))) @ some / len(some) + np.diag(ridge + 1e-3)
+        step = np.linalg.solve(curve, slope)
+        at = at - step * min(1, 2 / np.abs(some @ step).max())
+    weights = at[:-1] / spread
+    return weights, float(at[-1] - weights @ mean)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
-    """Weights and constant, learnt from up to `sample` texts labelled 1 and as many of all texts.
+    """Weights and constant, learnt from up to `sample` texts labelled 1 and from all texts as unlabelled.
 
     labels: doc_id, quality. Without any good text every score is 0.5.
     """
@@ -101,12 +152,17 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.
     prior = marks.agg(F.avg("quality")).first()[0]
     if not prior:
         return np.zeros(WIDTH), 0.0
+    prior = min(float(prior), 0.99)
     good = marks.where("quality = 1").orderBy(F.xxhash64("doc_id")).limit(sample).select("doc_id")
-    other = docs.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(sample)
-    good, other = (_feature_rows(docs.join(F.broadcast(x), "doc_id", "left_semi")) for x in (good, other))
-    if not len(good) or not len(other):
+    good = _table([r["x"] for r in _feature_rows(docs.join(F.broadcast(good), "doc_id", "left_semi")).collect()])
+    every = stored(_feature_rows(docs), "text-features")
+    # About twice as many as needed by their hash, so that no task sends more than its share.
+    part = min(1.0, 2 * sample / max(every.count(), 1))
+    some = every.where(F.pmod(F.xxhash64("x"), F.lit(1 << 30)) < int(part * (1 << 30)))
+    some = _table([r["x"] for r in some.orderBy(F.xxhash64("x")).limit(sample).collect()])
+    if not len(good) or not len(some):
         return np.zeros(WIDTH), 0.0
-    return fit(good, other, min(float(prior), 0.99))
+    return refine(fit(good, some, prior), good, some, every, prior)
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
