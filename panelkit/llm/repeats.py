@@ -235,7 +235,11 @@ def without_repeats(
     an equal text that has one, and is left as it is otherwise.
     """
     names = [f.split()[0] for f in fields.split(", ")]
-    docs = docs.withColumn("copy_of", F.xxhash64("text"))
+    # The input's row travels as one column, so its names cannot clash with those used here.
+    columns = [c for c in docs.columns if c not in names and c != "text"]
+    row = F.struct(*[F.col(f"`{c}`") for c in columns]) if columns else F.lit(None).cast("int")
+    docs = docs.select("doc_id", "text", row.alias("row"), F.xxhash64("text").alias("copy_of"))
+    kinds = {f.name: f.dataType.simpleString() for f in docs.schema["row"].dataType} if columns else {}
     own = docs.select("doc_id", "text", "copy_of").where("text is not null")
     first = own.where("doc_id is not null").groupBy("copy_of").agg(F.min("doc_id").alias("first_id"))
     found = stored(first.join(repeated_windows(own, read, size), "copy_of", "left"), "repeats")
@@ -257,12 +261,10 @@ def without_repeats(
                 removed[single] = True
                 low, high = offsets[row], offsets[row + 1]
                 rows.append(finish(data[low:high], items.starts[a:b] - low, items.ends[a:b] - low, removed))
-            kept = {c: batch.column(c) for c in columns if c not in names}
+            kept = dict(zip(kinds, batch.column("row").flatten(), strict=True)) if kinds else {}
             new = dict(zip(names, zip(*rows, strict=True), strict=True)) if rows else {n: [] for n in names}
             yield pa.record_batch([*kept.values(), *(pa.array(v) for v in new.values())], [*kept, *new])
 
-    columns = [c for c in docs.columns if c != "copy_of"]
     copied = F.col("first_id").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("first_id"))
-    joined = docs.join(found, "copy_of", "left").select(*columns, copied.alias("copied"), "windows")
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in columns and f.name not in names]
-    return joined.mapInArrow(cut, ", ".join([*kept, fields]))
+    joined = docs.join(found, "copy_of", "left").select("row", "text", copied.alias("copied"), "windows")
+    return joined.mapInArrow(cut, ", ".join([*(f"`{name}` {kind}" for name, kind in kinds.items()), fields]))

@@ -45,4 +45,4 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and the SHA-256 of the words that stay, over all whole texts."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = without_repeats(docs, read_words(WORDS), WORDS, _digest, "n_words long, n_removed long, kept_sha256 string")
-    return found.drop("text")
+    return found

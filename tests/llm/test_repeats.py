@@ -48,7 +48,7 @@ def test_words_covered_by_repeated_windows_go(spark, seed):
     words = [(i, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in enumerate(texts)]
     gone = covered(words, 20)
     fields = "n_words long, n_removed long, kept_sha256 string"
-    found = without_repeats(docs.drop("windows").repartition(4), read_words(20), 20, _digest, fields).collect()
+    found = without_repeats(docs.repartition(4), read_words(20), 20, _digest, fields).collect()
     assert len(found) == len(texts)
     for r in found:
         kept = " ".join(w for w, g in zip(words[r["doc_id"]][1], gone[r["doc_id"]]) if not g)
@@ -61,14 +61,15 @@ def test_lines_covered_by_repeated_windows_go(spark):
     lines = [" ".join(rng.choices(["x", "yé", "z", "u", "v"], k=rng.choice([1, 3, 9]))) for _ in range(60)] + ["", " "]
     texts = ["\n".join(rng.choices(lines, k=rng.choice([0, 1, 4, 20]))) + rng.choice(["", "\n"]) for _ in range(90)]
     texts += [texts[5], texts[5], None]
-    docs = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id int, text string, key string")
+    names = "doc_id int, text string, key string, windows int, first_id int, copied int, copy_of int, row int"
+    docs = spark.createDataFrame([(i, t, "k", 1, 2, 3, 4, 5) for i, t in enumerate(texts)], names)
     sequences = [(i, [x for x in (t or "").split("\n") if x.strip()]) for i, t in enumerate(texts)]
     gone = covered(sequences, 2, lambda window: len(" ".join(window).split()) >= 10)
     for r in dedup_lines(docs.repartition(3)).collect():
         flags = iter(gone[r["doc_id"]])
         parts = re.findall(r"[^\n]*\n|[^\n]+$", texts[r["doc_id"]] or "")
         assert r["text"] == "".join(x for x in parts if not (x.strip() and next(flags)))
-        assert r["n_removed"] == sum(gone[r["doc_id"]]) and r["key"] == "k"
+        assert r["n_removed"] == sum(gone[r["doc_id"]]) and tuple(r[c] for c in names.replace(" int", "").split(", ")[3:]) == (1, 2, 3, 4, 5)
 
 
 def test_long_lines_go_whatever_stands_around_them(spark):
