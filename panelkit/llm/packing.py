@@ -35,10 +35,9 @@ def _token_store(path: str) -> UnitStore:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
         sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
-        for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
-            sizes[i] = len(token)  # a character stands for each byte
+        for token, i in tokenizer.get_vocab(with_added_tokens=True).items():
+            sizes[i] = len(token)  # a character stands for each byte, also in special tokens
 
         def work(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             whole, texts, group, held = data.tobytes(), [], [], 0
