@@ -20,8 +20,7 @@ from panelkit.session import stored
 CELLS = 64
 #: Queries and vectors of a block.
 QUERIES, VECTORS = 1024, 4096
-#: Vectors with a larger component, once rounded, take no part: sums of their products could pass 2 ** 63.
-LARGEST = 2.0**26
+LONG = np.iinfo(np.int64)
 
 
 def _blocks(vectors: DataFrame, scale: int, size: int) -> DataFrame:
@@ -36,22 +35,31 @@ def _blocks(vectors: DataFrame, scale: int, size: int) -> DataFrame:
             ids = batch.column("vec_id").to_numpy(zero_copy_only=False)
             for own in np.unique(width[width >= 0]):
                 rows = np.flatnonzero(width == own)
-                exact = np.floor(scale * whole[first[rows, None] + np.arange(own)])
-                with np.errstate(invalid="ignore"):
-                    fine = (np.abs(exact) <= LARGEST).all(1)
-                rows, exact = rows[fine], exact[fine]
+                exact = whole[first[rows, None] + np.arange(own)]
+                fine = np.isfinite(exact).all(1)
+                with np.errstate(over="ignore"):
+                    # Rounded components are whole numbers that a double holds exactly, however large.
+                    rows, exact = rows[fine], np.nan_to_num(np.floor(scale * exact[fine]))
                 for at in range(0, len(rows), size):
                     part = exact[at : at + size]
                     low = part.min(0)
-                    step = (part.max(0) - low) / CELLS
+                    step = part.max(0) / CELLS - low / CELLS
                     cells = np.minimum((part - low) // np.where(step > 0, step, 1), CELLS - 1).astype(np.uint8)
-                    held = (ids[rows[at : at + size]].astype(np.int64), low, step, cells, part.astype(np.int64))
+                    held = (ids[rows[at : at + size]].astype(np.int64), low, step, cells, part)
                     yield pa.record_batch({"width": [int(own)]} | {k: [v.tobytes()] for k, v in zip(("ids", "low", "step", "cells", "exact"), held, strict=True)})
 
     vectors = vectors.where("vec_id is not null and embedding is not null and not exists(embedding, x -> x is null)")
     return vectors.select("vec_id", "embedding").mapInArrow(work, "width long, ids binary, low binary, step binary, cells binary, exact binary")
 
 
+def _scores(exact: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products in whole numbers; those beyond 64 bits become the greatest or least such number."""
+    if np.abs(query).max(initial=0) * np.abs(exact).max(initial=0) * (len(query) + 1) < 2.0**62:
+        return exact.astype(np.int64) @ query.astype(np.int64)
+    query = [int(x) for x in query]
+    return np.array([min(max(sum(int(x) * y for x, y in zip(v, query, strict=True)), LONG.min), LONG.max) for v in exact], np.int64)
+
+
 def _search(k: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,22 +67,29 @@ def _search(k: int):
                 get = lambda c, kind: np.frombuffer(batch.column(c)[row].as_buffer(), kind)
                 ids, width = get("ids", np.int64), batch.column("width")[row].as_py()
                 low, step = get("low", np.float64), get("step", np.float64)
-                exact = get("exact", np.int64).reshape(len(ids), width)
+                exact = get("exact", np.float64).reshape(len(ids), width)
                 cells = get("cells", np.uint8).reshape(len(ids), width).astype(np.float64)
-                queries = get("query", np.int64).reshape(-1, width + 1)
+                asked = get("asked", np.int64)
+                queries = get("query", np.float64).reshape(len(asked), width)
                 middle = low + (cells + 0.5) * step
+                most = np.abs(middle).max(0)
                 found: list[tuple[np.ndarray, ...]] = []
                 for at in range(0, len(queries), 256):
                     part = queries[at : at + 256]
-                    near = part[:, 1:].astype(np.float64) @ middle.T
-                    slack = np.abs(part[:, 1:]) @ (step / 2) + 1e-6 * (1 + np.abs(near).max(1))
-                    for query, about, wide in zip(part, near, slack, strict=True):
-                        about[ids == query[0]] = -np.inf
-                        last = np.partition(about, -k)[-k] if len(about) > k else -np.inf
-                        some = np.flatnonzero((about >= last - 2 * wide) & (about > -np.inf))
-                        score = exact[some] @ query[1:]
-                        best = np.lexsort((ids[some], -score))[:k]
-                        found.append((np.full(len(best), query[0]), ids[some][best], score[best]))
+                    with np.errstate(over="ignore", invalid="ignore"):
+                        near = part @ middle.T
+                        # Half a cell, and what sums of doubles can be off by.
+                        slack = np.abs(part) @ (step / 2 + 1e-9 * most) + 1e-6
+                    for own, query, about, wide in zip(asked[at : at + 256], part, near, slack, strict=True):
+                        other = ids != own
+                        if np.isfinite(wide) and np.isfinite(about).all():
+                            about[~other] = -np.inf
+                            last = np.partition(about, -k)[-k] if len(about) > k else -np.inf
+                            other &= about >= last - 2 * wide
+                        some = np.flatnonzero(other)
+                        score = _scores(exact[some], query)
+                        best = np.lexsort((ids[some], -score.astype(object) if (score == LONG.min).any() else -score))[:k]
+                        found.append((np.full(len(best), own), ids[some][best], score[best]))
                 if found:
                     query, vec, score = (np.concatenate(x) for x in zip(*found, strict=True))
                     yield pa.record_batch({"query_id": query, "vec_id": vec, "score": score})
@@ -86,25 +101,19 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, scale: int = 64) -
     """Per query its k vectors of the greatest score: query_id, rank, vec_id, score.
 
     vectors: vec_id, embedding. Components count as floor(scale * x). queries says which rows are
-    queries; no query finds its own vec_id. Equal scores go by the smaller vec_id. Rows take no part whose
-    vector is null or has a component that is null, not finite or above LARGEST; others meet vectors of their own width.
-    A row that is repeated is found once.
+    queries; no query finds its own vec_id. Equal scores go by the smaller vec_id, and scores beyond a long
+    count as its greatest or least value. Rows take no part whose vector is null or has a component that is null
+    or not finite; others meet vectors of their own width. A row that is repeated is found once.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding").distinct()
     asked = _blocks(vectors.where(queries), scale, QUERIES)
 
-    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, exact, width in zip(*(batch.column(c).to_pylist() for c in ("ids", "exact", "width")), strict=True):
-                ids = np.frombuffer(ids, np.int64)
-                yield pa.record_batch({"width": [width], "query": [np.column_stack([ids, np.frombuffer(exact, np.int64).reshape(len(ids), width)]).tobytes()]})
-
-    asked = stored(asked.mapInArrow(beside, "width long, query binary"), "query-blocks")
+    asked = stored(asked.selectExpr("width", "ids asked", "exact query"), "query-blocks")
     blocks = stored(_blocks(vectors, scale, VECTORS), "vector-blocks")
     # Every block of queries meets every block of vectors of its width, spread over all tasks.
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     side = max(1, int(parts**0.5))
-    asked = asked.withColumn("x", F.pmod(F.xxhash64("query"), F.lit(side))).withColumn("y", F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+    asked = asked.withColumn("x", F.pmod(F.xxhash64("asked"), F.lit(side))).withColumn("y", F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
     blocks = blocks.withColumn("y", F.pmod(F.xxhash64("ids"), F.lit(side))).withColumn("x", F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
     found = blocks.join(asked, ["width", "x", "y"]).drop("x", "y").mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = "row_number() over (partition by query_id order by score desc, vec_id) as rank"
