@@ -9,15 +9,15 @@ documents has. A similarity of t bounds that number by (1-t)/(1+t) of both sizes
   each document leaves out the largest that it can spare, so passages that many documents share
   bring few candidates. Only shingles found in two different documents go on.
 * Sketches: documents of a size band that share such a shingle are compared by their sketches,
-  in blocks, where a pair too far apart ends.
+  in blocks, where a pair too far apart ends. A band's sketches have a bit or two for each shingle,
+  so two long documents with one passage in common are as far apart there as two short ones.
 * Verification: what is left is compared by all its shingles.
 
 Documents with the same shingles are one node from the start. Candidates come in two passes:
 first each document's nearest neighbours, then only pairs that are still in different
 components, so a large group of near copies costs links in proportion to its size.
 
-Short sketches serve the comparison within groups; the pairs that pass are compared again by
-sketches whose width follows the size band.
+Pairs that pass within a group are compared again by sketches four times as wide.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ from panelkit.llm.text import mix, runs, slices, utf8, words
 from panelkit.session import stored
 
 U64 = np.uint64
-#: Bits of a sketch.
-SKETCH_BITS = 512
+#: Bits of the narrowest and the widest sketch within groups, as powers of two. A document is in the band
+#: of its set size's bit length, between these.
+BANDS = 9, 16
 #: A shingle is frequent if it makes up more than this share of all; so many can be, at most.
 FREQUENT = 1 << 18
 #: Each document gives one in SPARE of its shingles more than it must, and leaves out its largest groups for them.
@@ -96,14 +97,35 @@ def _key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], U64)).view(np.int64)[0])
 
 
-def _sketch(shingles: np.ndarray, width: int = SKETCH_BITS) -> bytes:
+def _sketch(shingles: np.ndarray, width: int) -> bytes:
     bits = np.bincount((shingles >> U64(32)).astype(np.int64) % width, minlength=width) & 1
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
+def _band(n: int) -> int:
+    return min(max(BANDS[0], n.bit_length()), BANDS[1])
+
+
+def _band_of(n: str) -> str:
+    """_band in SQL."""
+    return f"least(greatest({BANDS[0]}, length(bin({n}))), {BANDS[1]})"
+
+
 def _width(n: int) -> int:
     """Bits of the wide sketch in the size band of n: a power of two, 4 to 8 for each shingle."""
-    return max(SKETCH_BITS, 4 << n.bit_length())
+    return max(1 << BANDS[0], 4 << n.bit_length())
+
+
+def _folded(sketches: list[bytes], band: int) -> np.ndarray:
+    """Sketches of this band or higher ones as rows of this band's width, halves laid over each other."""
+    size = (1 << band) // 64
+    out = np.empty((len(sketches), size), U64)
+    widths = np.array([len(x) // 8 for x in sketches])
+    for width in np.unique(widths).tolist():
+        at = np.flatnonzero(widths == width)
+        own = np.frombuffer(b"".join([sketches[i] for i in at.tolist()]), U64)
+        out[at] = np.bitwise_xor.reduce(own.reshape(len(at), width // size, size), axis=1)
+    return out
 
 
 def _distance(x: bytes, y: bytes) -> int:
@@ -149,7 +171,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 rare = own[often == 0]
                 if len(rare) < share:
                     rare = own[np.lexsort((own, often))]
-                sketches.append(_sketch(own))
+                sketches.append(_sketch(own, 1 << _band(len(own))))
                 wides.append(_sketch(own, _width(len(own))))
                 firsts.append(rare[:share].view(np.int64))
             yield pa.record_batch(
@@ -172,30 +194,36 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (a, b) of keys in one group whose sketches allow the similarity.
 
-    members: sig, cell, part, n, key, sketch, label; pairs of one label are left out. With
-    nearest, each row brings only its closest partner.
+    members: as _members gives them; pairs of one label are left out, and each pair meets in the band of its
+    smaller set. With nearest, each row brings only its closest partner.
     """
+    columns = "sig", "cell", "part", "n", "key", "label", "own"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, band = None, 0
         for batch in batches:
-            rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("sig", "cell", "part", "n", "key", "label")}
-            rows["sketch"] = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), U64).reshape(-1, SKETCH_BITS // 64)
-            old = 0
-            if held is not None:
-                old = len(held["n"])
-                rows = {c: np.concatenate([held[c], v]) for c, v in rows.items()}
-            yield from pairs(rows, old)
-            last = (rows["sig"] == rows["sig"][-1]) & (rows["cell"] == rows["cell"][-1])
-            last &= 100 * rows["n"] >= percent * rows["n"][-1]
-            held = {c: v[last] for c, v in rows.items()}
-
-    def pairs(rows: dict[str, np.ndarray], old: int) -> Iterator[pa.RecordBatch]:
+            bands = batch.column("band").to_numpy()
+            edges = np.flatnonzero(np.diff(bands, prepend=-1, append=-1)).tolist()
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                part = batch.slice(a, b - a)
+                rows = {c: part.column(c).to_numpy(zero_copy_only=False) for c in columns}
+                rows["sketch"] = _folded(part.column("sketch").to_pylist(), int(bands[a]))
+                old = 0
+                if held is not None and band == bands[a]:
+                    old = len(held["n"])
+                    rows = {c: np.concatenate([held[c], v]) for c, v in rows.items()}
+                band = bands[a]
+                yield from pairs(rows, old, int(band))
+                last = (rows["sig"] == rows["sig"][-1]) & (rows["cell"] == rows["cell"][-1])
+                last &= 100 * rows["n"] >= percent * rows["n"][-1]
+                held = {c: v[last] for c, v in rows.items()}
+
+    def pairs(rows: dict[str, np.ndarray], old: int, band: int) -> Iterator[pa.RecordBatch]:
         """Each row from `old` on with the rows before it, one distance in the table after another."""
         later = np.arange(max(old, 1), len(rows["n"]))
         found: list[tuple[np.ndarray, np.ndarray]] = []
         # Of a large group's pairs only the best one of each row is held.
-        least = np.full(len(rows["n"]), SKETCH_BITS + 1)
+        least = np.full(len(rows["n"]), (1 << band) + 1)
         partner = np.zeros(len(rows["n"]), np.int64)
         step = 1
         while len(later):
@@ -204,7 +232,7 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
             open_ = (rows["sig"][later] == rows["sig"][early]) & (rows["cell"][later] == rows["cell"][early])
             open_ &= 100 * rows["n"][early] >= percent * rows["n"][later]
             later, early = later[open_], early[open_]
-            fit = (rows["label"][later] != rows["label"][early]) & (
+            fit = (rows["own"][early] == band) & (rows["label"][later] != rows["label"][early]) & (
                 (rows["part"][later] != rows["part"][early]) | (rows["cell"][later] % 2 == 0)
             )
             x, y = later[fit], early[fit]
@@ -218,7 +246,7 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
                 found.append((x[near], y[near]))
             step += 1
         if nearest:
-            x = np.flatnonzero(least <= SKETCH_BITS)
+            x = np.flatnonzero(least <= 1 << band)
             found = [(x, partner[x])] if len(x) else []
         if found:
             x, y = (np.concatenate(v) for v in zip(*found, strict=True))
@@ -272,6 +300,26 @@ def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, perce
     )
 
 
+def _members(shared: DataFrame, nodes: DataFrame, labels: DataFrame | None, percent: int) -> DataFrame:
+    """The rows that near_pairs compares: each document once for each cell of its groups and each size band
+    that its partners of the same size or less can be in."""
+    own = shared.join(nodes.select("key", "n", "sketch"), "key")
+    if labels is None:
+        own = own.withColumn("label", F.col("key"))
+    else:
+        own = own.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
+    # Of a large group, every two blocks meet in a cell; an even cell holds a single block.
+    own = own.withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("part", F.pmod(F.xxhash64("key"), "blocks"))
+    own = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = (F.least("part", "other") * F.col("blocks") + F.greatest("part", "other")) * 2 + (F.col("part") != F.col("other")).cast("long")
+    own = own.withColumn("cell", F.when(F.col("blocks") == 1, 0).otherwise(cell))
+    lowest = _band_of(f"ceil({percent} * n / 100)")
+    own = own.selectExpr(
+        "sig", "cell", "part", "n", "key", "sketch", "label", f"{_band_of('n')} own", f"explode(sequence({lowest}, {_band_of('n')})) band"
+    )
+    return own.repartition("sig", "cell", "band").sortWithinPartitions("band", "sig", "cell", "n", "key")
+
+
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id.
 
@@ -304,23 +352,9 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     shared = shared.selectExpr("sig", "key", "size", f"{gone} > {spare} kept").where("kept").drop("kept")
     shared = stored(shared, "shared-shingles")
 
-    def members(labels: DataFrame | None) -> DataFrame:
-        own = shared.join(nodes.select("key", "n", "sketch"), "key")
-        if labels is None:
-            own = own.withColumn("label", F.col("key"))
-        else:
-            own = own.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
-        # Of a large group, every two blocks meet in a cell; an even cell holds a single block.
-        own = own.withColumn("blocks", F.ceil(F.col("size") / BLOCK)).withColumn("part", F.pmod(F.xxhash64("key"), "blocks"))
-        own = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        cell = (F.least("part", "other") * F.col("blocks") + F.greatest("part", "other")) * 2 + (F.col("part") != F.col("other")).cast("long")
-        own = own.withColumn("cell", F.when(F.col("blocks") == 1, 0).otherwise(cell))
-        own = own.select("sig", "cell", "part", "n", "key", "sketch", "label")
-        return own.repartition("sig", "cell").sortWithinPartitions("sig", "cell", "n", "key")
-
-    first = stored(near_pairs(members(None), percent, nearest=True), "nearest-pairs")
+    first = stored(near_pairs(_members(shared, nodes, None, percent), percent, nearest=True), "nearest-pairs")
     links = stored(_links(docs, nodes, first, size, percent), "links")
-    rest = near_pairs(members(components(links)), percent, nearest=False)
+    rest = near_pairs(_members(shared, nodes, components(links), percent), percent, nearest=False)
     rest = stored(rest.join(first, ["a", "b"], "left_anti"), "other-pairs")
     links = links.union(_links(docs, nodes, rest, size, percent))
     found = stored(components(stored(links, "all-links")), "components")

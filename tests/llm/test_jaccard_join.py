@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from panelkit.llm.jaccard_join import jaccard_components, near_pairs
+from panelkit.llm.jaccard_join import _sketch, jaccard_components, near_pairs
 
 
 def brute_force(rows, size=5, percent=80):
@@ -79,7 +79,8 @@ class Members:
         self.sketches = np.tile(rng.integers(0, 256, 64, np.uint8), (n, 1))
         self.sketches[:, :4] = rng.integers(0, 256, (n, 4), np.uint8)
         zero = np.zeros(n, np.int64)
-        columns = {"sig": zero, "cell": zero, "part": zero, "n": zero + 1000, "key": np.arange(n), "label": np.arange(n)}
+        columns = {"sig": zero, "cell": zero, "part": zero, "n": zero + 500, "key": np.arange(n), "label": np.arange(n)}
+        columns |= {"own": zero + 9, "band": zero + 9}
         self.batch = pa.record_batch(columns | {"sketch": pa.array([x.tobytes() for x in self.sketches], pa.binary())})
 
     def mapInArrow(self, compare, fields):
@@ -99,3 +100,25 @@ def test_nearest_partners_take_no_room_for_all_pairs():
     far = np.bitwise_count(members.sketches[:, None, :4] ^ members.sketches[None, :, :4]).sum(2)
     assert len(pairs) == 1499 and all(far[b, a] == far[b, :b].min() for a, b in pairs)
     assert peak < 8_000_000
+
+
+def test_pairs_meet_across_size_bands(spark):
+    def text(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    texts = []
+    for name, low, high in [("a", 500, 520), ("b", 1010, 1200), ("c", 2000, 2440), ("d", 2000, 2600)]:
+        texts += [text(name, low), text(name, high)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(jaccard_components(docs).select("doc_id", "component_id").collect())
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4, 6: 6, 7: 7}
+
+
+def test_long_texts_with_one_passage_in_common_end_at_their_sketches():
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 2**64, 3000, np.uint64) for _ in range(40)]
+    columns = {c: np.zeros(40, np.int64) for c in ("sig", "cell", "part")} | {"key": np.arange(40), "label": np.arange(40)}
+    columns |= {"n": np.full(40, 3000), "own": np.full(40, 12), "band": np.full(40, 12)}
+    members = Members(1)
+    members.batch = pa.record_batch(columns | {"sketch": pa.array([_sketch(x, 1 << 12) for x in sets], pa.binary())})
+    assert near_pairs(members, 80, nearest=False) == []
