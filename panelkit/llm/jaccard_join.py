@@ -9,7 +9,7 @@ documents has. A similarity of t bounds that number by (1-t)/(1+t) of both sizes
   each document leaves out the largest that it can spare, so passages that many documents share
   bring few candidates. Only shingles found in two different documents go on.
 * Sketches: documents of a size band that share such a shingle are compared by their sketches,
-  in blocks, where a pair too far apart ends. A band's sketches have a bit or two for each shingle,
+  in blocks, where a pair too far apart ends. A band's sketches have four to eight bits for each shingle,
   so two long documents with one passage in common are as far apart there as two short ones.
 * Verification: what is left is compared by all its shingles.
 
@@ -17,7 +17,8 @@ Documents with the same shingles are one node from the start. Candidates come in
 first each document's nearest neighbours, then only pairs that are still in different
 components, so a large group of near copies costs links in proportion to its size.
 
-Pairs that pass within a group are compared again by sketches four times as wide.
+Sketches within groups have a greatest width; pairs of longer documents that pass are compared
+again by wider ones.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from panelkit.session import stored
 
 U64 = np.uint64
 #: Bits of the narrowest and the widest sketch within groups, as powers of two. A document is in the band
-#: of its set size's bit length, between these.
+#: of its set size's bit length plus two, between these.
 BANDS = 9, 16
 #: A shingle is frequent if it makes up more than this share of all; so many can be, at most.
 FREQUENT = 1 << 18
@@ -103,12 +104,12 @@ def _sketch(shingles: np.ndarray, width: int) -> bytes:
 
 
 def _band(n: int) -> int:
-    return min(max(BANDS[0], n.bit_length()), BANDS[1])
+    return min(max(BANDS[0], n.bit_length() + 2), BANDS[1])
 
 
 def _band_of(n: str) -> str:
     """_band in SQL."""
-    return f"least(greatest({BANDS[0]}, length(bin({n}))), {BANDS[1]})"
+    return f"least(greatest({BANDS[0]}, length(bin({n})) + 2), {BANDS[1]})"
 
 
 def _width(n: int) -> int:
