@@ -7,7 +7,8 @@ window by itself, and then goes whatever its neighbours are.
 
 Few windows repeat, so the work narrows in three steps. Every window holds an anchor, a position
 that its own items alone decide, so equal windows have equal anchors. Anchors found only once
-end there. Windows whose anchor repeats are then compared as a whole.
+end there. Windows whose anchor repeats are then compared as a whole: the first of equal ones stays, all
+others are removed.
 
 * Lines: winnowing. The anchor is the window's line with the least hash.
 * Words: recompression. In rounds, pairs of neighbours get a common name and become one symbol;
@@ -163,11 +164,21 @@ def _parts(batches: Iterator[pa.RecordBatch], read: Reader) -> Iterator[tuple[pa
             yield batch.slice(a, b - a), own, at, read(own, at)
 
 
-def repeated_windows(docs: DataFrame, read: Reader, size: int) -> DataFrame:
-    """Per distinct text that repeats anything: copy_of (its hash), first_id (least doc_id), windows.
+def _repeating(items: Items, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The positions where windows start that hold one of their row's anchors `keys`, and the items by themselves that do."""
+    least, chosen = _anchors(items)
+    again = np.zeros(len(items.hashes), bool)
+    for own, a, b in zip(keys, items.first[:-1], items.first[1:], strict=True):
+        if own.is_valid:
+            again[a:b] = np.isin(items.name[a:b], own.values.to_numpy().view(U64))
+    value = np.where(again & chosen, items.value, NONE)
+    return items.open & (_slide(value, items.low, items.high, np.minimum, NONE) == least), items.alone & again
 
-    docs: doc_id, text, copy_of. windows: the windows that start earlier somewhere, as twice the position of
-    the first item, plus 1 for an item by itself.
+
+def repeated_anchors(docs: DataFrame, read: Reader) -> DataFrame:
+    """Per distinct text that has any: copy_of (its hash), keys (its anchors that come again, there or elsewhere).
+
+    docs: text, copy_of.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,42 +199,42 @@ def repeated_windows(docs: DataFrame, read: Reader, size: int) -> DataFrame:
             lists = {"key": pa.array(keys, pa.list_(pa.int64())), "twice": pa.array(twice, pa.list_(pa.bool_()))}
             yield pa.record_batch({"copy_of": batch.column("copy_of")} | lists)
 
+    keys = docs.select("text", "copy_of").mapInArrow(anchors, "copy_of long, key array<long>, twice array<boolean>")
+    keys = keys.select("copy_of", F.inline(F.arrays_zip("key", "twice")))
+    group = "over (partition by key)"  # several tasks can bring the anchors of equal texts, which alone repeat nothing
+    again = f"min(copy_of) {group} < max(copy_of) {group} or max(twice) {group} again"
+    keys = keys.selectExpr("copy_of", "key", again)
+    return keys.where("again").groupBy("copy_of").agg(F.collect_set("key").alias("keys"))
+
+
+def first_windows(texts: DataFrame, read: Reader, size: int) -> DataFrame:
+    """Per distinct text that has any: copy_of, firsts (its windows that start nowhere earlier).
+
+    texts: doc_id, text, copy_of, keys. Only windows that hold one of the anchors `keys` are looked at; all
+    others are first anyway. A window is given as twice the position of its first item, plus 1 for an item by
+    itself. A window found in very many texts shrinks to its first place before the shuffle.
+    """
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, _, items in _parts(batches, read):
-            least, chosen = _anchors(items)
             rows = np.repeat(np.arange(len(batch)), np.diff(items.first))
-            again = np.zeros(len(rows), bool)
-            for keys, a, b in zip(batch.column("keys"), items.first[:-1], items.first[1:], strict=True):
-                again[a:b] = np.isin(items.name[a:b], keys.values.to_numpy().view(U64))
-            value = np.where(again & chosen, items.value, NONE)
-            open_ = items.open & (_slide(value, items.low, items.high, np.minimum, NONE) == least)
-            at, single = np.flatnonzero(open_), np.flatnonzero(items.alone & again)
+            at, single = (np.flatnonzero(x) for x in _repeating(items, batch.column("keys")))
             hashes = np.append(_rolled(items.hashes, size)[at], _rolled(items.hashes, 1)[single])
             kind = np.repeat([0, 1], [len(at), len(single)])
             at = np.append(at, single)
             yield pa.record_batch(
                 {
                     "h": hashes.view(np.int64),
-                    "first_id": batch.column("doc_id").take(pa.array(rows[at])),
-                    "copy_of": batch.column("copy_of").take(pa.array(rows[at])),
+                    "doc_id": batch.column("doc_id").take(pa.array(rows[at])),
                     "at": (2 * (at - items.first[rows[at]]) + kind).astype(np.int32),
+                    "copy_of": batch.column("copy_of").take(pa.array(rows[at])),
                 }
             )
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.where("doc_id is not null")
-    keys = docs.select("text", "copy_of").mapInArrow(anchors, "copy_of long, key array<long>, twice array<boolean>")
-    keys = keys.select("copy_of", F.inline(F.arrays_zip("key", "twice")))
-    group = "over (partition by key)"  # several tasks can bring the anchors of equal texts, which alone repeat nothing
-    again = f"min(copy_of) {group} < max(copy_of) {group} or max(twice) {group} again"
-    keys = keys.selectExpr("copy_of", "key", again)
-    keys = keys.where("again").groupBy("copy_of").agg(F.collect_set("key").alias("keys"))
-    first = docs.groupBy("copy_of").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(keys.join(first, "copy_of"), ["doc_id", "copy_of"])
-    found = texts.select("doc_id", "text", "copy_of", "keys").mapInArrow(windows, f"h long, first_id {id_type}, copy_of long, at int")
-    earlier = "first(struct(first_id, at)) over (partition by h order by first_id, at rows unbounded preceding)"
-    found = found.selectExpr("copy_of", "first_id", "at", f"{earlier} < struct(first_id, at) later").where("later")
-    return found.groupBy("copy_of").agg(F.collect_set("at").alias("windows"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    found = texts.mapInArrow(windows, f"h long, doc_id {id_type}, at int, copy_of long")
+    found = found.groupBy("h").agg(F.min(F.struct("doc_id", "at", "copy_of")).alias("first"))
+    return found.groupBy("first.copy_of").agg(F.collect_list("first.at").alias("firsts"))
 
 
 def without_repeats(
@@ -232,7 +243,8 @@ def without_repeats(
     """docs with new columns `fields`, which finish gives for each row.
 
     A null text has no items. Repeated rows are judged alike. A row without doc_id counts as later than
-    an equal text that has one, and is left as it is otherwise.
+    an equal text that has one, and is left as it is otherwise. Where different texts have the same doc_id
+    and the same window at the same place, it stays in one of them.
     """
     names = [f.split()[0] for f in fields.split(", ")]
     # The input's row travels as one column, so its names cannot clash with those used here.
@@ -240,21 +252,28 @@ def without_repeats(
     row = F.struct(*[F.col(f"`{c}`") for c in columns]) if columns else F.lit(None).cast("int")
     docs = docs.select("doc_id", "text", row.alias("row"), F.xxhash64("text").alias("copy_of"))
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema["row"].dataType} if columns else {}
-    own = docs.select("doc_id", "text", "copy_of").where("text is not null")
-    first = own.where("doc_id is not null").groupBy("copy_of").agg(F.min("doc_id").alias("first_id"))
-    found = stored(first.join(repeated_windows(own, read, size), "copy_of", "left"), "repeats")
+    own = docs.select("doc_id", "text", "copy_of").where("text is not null and doc_id is not null")
+    first = own.groupBy("copy_of").agg(F.min("doc_id").alias("first_id"))
+    known = stored(first.join(repeated_anchors(own, read), "copy_of", "left"), "repeated-anchors")
+    # The texts are dealt by copy_of once and read twice: for that, both joins take the same columns and rows of docs.
+    # So the row comes along here, and the least id is found by a condition that Spark cannot push down.
+    texts = docs.join(known.where("keys is not null"), "copy_of").where("coalesce(doc_id <= first_id, false)")
+    found = known.join(first_windows(texts.select("doc_id", "text", "copy_of", "keys", "row"), read, size), "copy_of", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets, items in _parts(batches, read):
-            copy, gone = batch.column("copied").to_pylist(), batch.column("windows")
+            copy, firsts = batch.column("copied").to_pylist(), batch.column("firsts")
+            open_, alone = _repeating(items, batch.column("keys"))
             rows = []
             for row, (a, b) in enumerate(zip(items.first[:-1], items.first[1:], strict=True)):
                 edge = np.zeros(b - a + size + 1, np.int64)
                 if copy[row]:
                     at, single = np.flatnonzero(items.open[a:b]), np.flatnonzero(items.alone[a:b])
                 else:
-                    found = np.asarray(gone[row].values if gone[row].is_valid else [], np.int64)
-                    at, single = found[found % 2 == 0] // 2, found[found % 2 == 1] // 2
+                    stay = np.asarray(firsts[row].values if firsts[row].is_valid else [], np.int64)
+                    open_[a + stay[stay % 2 == 0] // 2] = False
+                    alone[a + stay[stay % 2 == 1] // 2] = False
+                    at, single = np.flatnonzero(open_[a:b]), np.flatnonzero(alone[a:b])
                 edge[at] += 1
                 edge[at + size] -= 1
                 removed = np.cumsum(edge)[: b - a] > 0
@@ -266,5 +285,5 @@ def without_repeats(
             yield pa.record_batch([*kept.values(), *(pa.array(v) for v in new.values())], [*kept, *new])
 
     copied = F.col("first_id").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("first_id"))
-    joined = docs.join(found, "copy_of", "left").select("row", "text", copied.alias("copied"), "windows")
+    joined = docs.join(found, "copy_of", "left").select("row", "text", copied.alias("copied"), "keys", "firsts")
     return joined.mapInArrow(cut, ", ".join([*(f"`{name}` {kind}" for name, kind in kinds.items()), fields]))
