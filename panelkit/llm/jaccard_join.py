@@ -113,8 +113,8 @@ def _band_of(n: str) -> str:
 
 
 def _width(n: int) -> int:
-    """Bits of the wide sketch in the size band of n: a power of two, 4 to 8 for each shingle."""
-    return max(1 << BANDS[0], 4 << n.bit_length())
+    """Bits of the wide sketch of n shingles: a power of two, 4 to 8 for each."""
+    return 4 << n.bit_length()
 
 
 def _folded(sketches: list[bytes], band: int) -> np.ndarray:
@@ -142,7 +142,8 @@ def _distance(x: bytes, y: bytes) -> int:
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: doc_id, n (set size), key (the set's hash), sketch, wide, first (its first shingles).
 
-    A task gives the last three only once for each key, with a row that has a doc_id.
+    A task gives the last three only once for each key, with a row that has a doc_id. Only sets too large for
+    the widest band have a wide sketch.
     """
     frequent, times = frequent_shingles(docs, size)
     level = np.log2(np.append(times, 1)).astype(np.int64)
@@ -173,7 +174,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 if len(rare) < share:
                     rare = own[np.lexsort((own, often))]
                 sketches.append(_sketch(own, 1 << _band(len(own))))
-                wides.append(_sketch(own, _width(len(own))))
+                wides.append(_sketch(own, _width(len(own))) if _width(len(own)) > 1 << BANDS[1] else None)
                 firsts.append(rare[:share].view(np.int64))
             yield pa.record_batch(
                 {
@@ -259,12 +260,12 @@ def near_pairs(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
 
 
 def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets have the similarity; wide sketches go first."""
+    """The pairs (a, b) whose whole shingle sets have the similarity; where both have wide sketches, these go first."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y, n = (batch.column(c).to_pylist() for c in ("x", "y", "n"))
-            fit = [(100 + percent) * _distance(*v) <= (100 - percent) * m for *v, m in zip(x, y, n, strict=True)]
+            fit = [m is None or (100 + percent) * _distance(*v) <= (100 - percent) * m for *v, m in zip(x, y, n, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(fit, pa.bool_()))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,9 +284,10 @@ def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, perce
                 right.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(right, pa.bool_()))
 
+    wide = nodes.where("wide is not null")
     pairs = stored(
-        pairs.join(nodes.select(F.col("key").alias("a"), F.col("wide").alias("x"), F.col("n").alias("m")), "a")
-        .join(nodes.select(F.col("key").alias("b"), F.col("wide").alias("y"), "n"), "b")
+        pairs.join(wide.select(F.col("key").alias("a"), F.col("wide").alias("x"), F.col("n").alias("m")), "a", "left")
+        .join(wide.select(F.col("key").alias("b"), F.col("wide").alias("y"), "n"), "b", "left")
         .select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("n"))
         .mapInArrow(near, "a long, b long"), "near-pairs",
     )
