@@ -73,12 +73,11 @@ def compact_landed(landed: DataFrame) -> DataFrame:
     """The landed rows silver still needs: for each key, one row yielding its winning
     candidate. Silver over the result equals silver over ``landed``."""
     cands = candidates(landed, keep=LANDED_COLUMNS)
-    order = selection_order(cands)
-    carried = F.struct(order.alias("o"), F.col("payload").alias("payload"), F.col("source").alias("source"))
+    carried = selection_order(cands, ["payload", "source", "ingestion_ts"])
     won = cands.groupBy(*SERIES_KEY).agg(F.min(carried).alias("w"))
     return won.select(
         F.col("w.payload").alias("payload"),
-        F.col("w.o.indicator_id").alias("indicator_id"),
+        "indicator_id",
         F.col("w.source").alias("source"),
-        F.col("w.o.ingestion_ts").alias("ingestion_ts"),
+        F.col("w.ingestion_ts").alias("ingestion_ts"),
     ).select(*LANDED_COLUMNS)

@@ -78,3 +78,12 @@ def test_one_refresh_at_a_time(spark, layers):
             pass
     with other.exclusive():
         pass
+
+
+def test_each_load_is_written_by_one_task(spark):
+    layers = Layers(spark)
+    rows = spark.range(240).selectExpr(
+        "string(id) AS payload", "'X' AS indicator_id", "'s' AS source", "timestamp_seconds(id % 3) AS ingestion_ts"
+    )
+    landed = layers.replace("landed", rows.repartition(8))
+    assert landed.count() == 240 and len(landed.inputFiles()) == 3
