@@ -169,17 +169,9 @@ HAVING count(*) >= 2
 def exact_duplicate_rows(landed: DataFrame) -> DataFrame:
     """Landed rows written more than once, with their number of copies.
 
-    Two phases keep the raw payloads out of the big shuffle: rows are first counted by a
-    96-bit hash of all four columns (only hashes move), then the rows whose hash occurs
-    twice or more are grouped exactly. A hash collision can only add candidates to the
-    exact phase, never change its result. Adaptive execution broadcasts the set of repeated
-    hashes when it measures it small, and shuffles otherwise.
+    One aggregate over whole rows: each row is shuffled once at most, however many are repeated.
     """
-    cols = [F.col(c) for c in LANDED_COLUMNS]
-    keyed = landed.select(*LANDED_COLUMNS, F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
-    repeated = keyed.groupBy("h1", "h2").count().where(F.col("count") >= 2).select("h1", "h2")
-    candidates = keyed.join(repeated, ["h1", "h2"], "left_semi")
-    out = candidates.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    out = landed.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return out.where(F.col("copies") >= 2)
 
 

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from panelkit.operators import gold, panels, silver
+from panelkit.operators.quality import exact_duplicate_rows
 from panelkit.sources import pages as feed
 from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed
 
@@ -68,3 +69,8 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
     best = max(i % 97 for i in range(3000) if i % 500 == latest)
     assert winner[0]["value"] == best
     assert s.count() == 6001
+
+
+def test_repeated_rows_are_found_in_one_shuffle(spark, data_dir):
+    plan = _plan(exact_duplicate_rows(read_landed(spark, os.path.join(data_dir, "sf0.001"))))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
