@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import gold, panels, silver
 from panelkit.operators.quality import exact_duplicate_rows
+from panelkit.session import configure, new_work_dir
 from panelkit.sources import pages as feed
 from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed
 
@@ -71,6 +72,28 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
     assert s.count() == 6001
 
 
+def test_many_files_are_read_in_small_splits(spark):
+    path = new_work_dir(spark, "splits-test")
+    files = 64 * spark.sparkContext.defaultParallelism
+    spark.range(0, files, 1, files).write.parquet(path)
+    # A file counts as 4 MB at least, so a split of 16 MB has four files at most.
+    assert spark.read.parquet(path).rdd.getNumPartitions() >= files // 4
+
+
+def test_shuffles_have_enough_partitions_whatever_the_session_sets(spark):
+    configure(spark)
+    plan = _plan(spark.range(10).groupBy("id").count().repartition("count"))
+    assert "hashpartitioning(count" in plan and ", 1000)" in plan
+
+
+def test_selection_keeps_each_text_once(spark, data_dir):
+    cands = silver.candidates(read_landed(spark, os.path.join(data_dir, "sf0.001")))
+    fields = cands.select(silver.selection_order(cands).alias("o")).schema["o"].dataType.fields
+    assert sorted(f.name for f in fields if f.dataType.simpleString() == "string") == sorted(
+        c for c, kind in cands.dtypes if kind == "string"
+    )
+
+
 def test_repeated_rows_are_found_in_one_shuffle(spark, data_dir):
     plan = _plan(exact_duplicate_rows(read_landed(spark, os.path.join(data_dir, "sf0.001"))))
     assert plan.count("Exchange") == 1 and "Join" not in plan
