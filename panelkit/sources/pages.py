@@ -83,12 +83,22 @@ STRING_ELEMENT = r'[\[,]\s*"(?:[^"\\]++|\\.)*+"\s*[,\]]'
 NEEDS_PYTHON = f"{NON_NUMERIC_TOKEN}|{STRING_ELEMENT}"
 
 
+# Partitions that pages are dealt over; adaptive execution merges small ones and splits large ones. Up to
+# this number (spark.shuffle.sort.bypassMergeThreshold) Spark writes rows straight to files, while for
+# more it first gathers them in memory.
+DEALT_OVER = 200
+
+
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Per attempt, from one parse of its body: the facts of ``page_facts``; ``payloads``, the JSON text
     of its records (a JSON null as 'null'); and ``exact_body``, the body where the records must be split
-    by Python instead (see NEEDS_PYTHON), else NULL."""
+    by Python instead (see NEEDS_PYTHON), else NULL.
+
+    Pages are few long rows, so a file can hold them all in one row group, which one task reads. They are
+    dealt out before they are parsed (see DEALT_OVER)."""
     ids = ["page_fetch_id", "run_id", "request_no", "indicator_id", "page", "attempt", "http_status"]
-    items = pages.select(*ids, "body", json_array_items(F.col("body")).alias("items"))
+    dealt = pages.select(*ids, "body").hint("rebalance", DEALT_OVER, "page_fetch_id")
+    items = dealt.select(*ids, "body", json_array_items(F.col("body")).alias("items"))
     listed = items.withColumn("listed", json_array_items(F.get("items", F.lit(1))))
     first = F.get("items", F.lit(0))
     is_array = F.col("items").isNotNull()

@@ -1,6 +1,7 @@
 """Physical plan properties: pushdown, pruning, no Python UDFs, per-partition limits."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -94,6 +95,14 @@ def test_selection_keeps_each_text_once(spark, data_dir):
     )
 
 
+def test_pages_of_one_file_are_dealt_out_before_they_are_parsed(spark, data_dir):
+    plan = _plan(feed.page_facts(read_feed_pages(spark, os.path.join(data_dir, "sf0.001"))))
+    above, dealt, below = plan.partition("Exchange hashpartitioning(page_fetch_id")
+    assert dealt and "from_json" in above and "from_json" not in below
+    # With at most 200 partitions, the task that reads the file does not hold its pages in memory.
+    assert int(re.match(r"#\d+L?, (\d+)\)", below)[1]) <= 200
+
+
 def test_repeated_rows_are_found_in_one_shuffle(spark, data_dir):
     plan = _plan(exact_duplicate_rows(read_landed(spark, os.path.join(data_dir, "sf0.001"))))
     assert plan.count("Exchange") == 1 and "Join" not in plan
