@@ -87,3 +87,11 @@ def test_each_load_is_written_by_one_task(spark):
     )
     landed = layers.replace("landed", rows.repartition(8))
     assert landed.count() == 240 and len(landed.inputFiles()) == 3
+
+
+def test_rows_of_another_session_replace_only_their_partitions(spark):
+    """A stream hands its batches over in a session of its own."""
+    layers = Layers(spark)
+    layers.replace_partitions("landed", _rows(spark, ["a"], T1))
+    layers.replace_partitions("landed", _rows(spark.newSession(), ["b"], T2))
+    assert payloads(layers.read("landed")) == ["a", "b"]
