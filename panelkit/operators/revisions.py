kpi_changes_since_cutoff: parse and shuffle landed rows once

Symptom: kpi_changes_since_cutoff shuffled 317 MB for a landed history of 3.4 million rows, far more than it read.
Evidence: the plan held the silver aggregate twice, once for today and once for the cutoff. Each side needs other columns of it, so Spark could not reuse the exchange and parsed every payload for both. Rows loaded by the cutoff also travelled as two copies.
Fix: one aggregate keeps the winner by the cutoff and the winner of later loads apart, so each row travels once. The winners are written once and both sides read them.
Effect: at 1 GB of input CPU 1412 -> 904 s, shuffle 3.44 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.47 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 411 -> 377 MB; at 6 GB of input CPU 7294 -> 4266 s, shuffle 21.35 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.13 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 1 GB of input CPU 1405 -> 842 s, shuffle 3.44 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.47 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 411 -> 377 MB.

@@ -15,6 +15,7 @@ from panelkit.functions.values import is_finite, is_reported, same_value
 from panelkit.model import SERIES_KEY, SILVER_COLUMNS
 from panelkit.operators.gold import gold_kpis_latest, gold_metrics
 from panelkit.operators.silver import candidates, pick_winners, selection_order, silver_observations
+from panelkit.session import stored
 
 def _load_order() -> list:
     """Loads in time order, the NULL-time load first."""
@@ -125,16 +126,24 @@ KPI_COMPARED = ["year", "gdp_per_capita", "population_yoy_growth", "gdp_yoy_grow
 
 
 def silver_now_and_as_of(landed: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
-    """Silver today and as of ``cutoff`` from one parse and one shuffle: a single aggregate
-    picks, per key, the winner among all candidates and among those loaded by the cutoff."""
+    """Silver today and as of ``cutoff`` from one parse and one shuffle.
+
+    A single aggregate picks, per key, the winner of the loads by the cutoff and that of the later ones,
+    which prevails where there is one. The winners are written once: two queries over the aggregate
+    would each need other columns of it, and so parse and shuffle all landed rows again."""
     cands = candidates(landed)
-    order = selection_order(cands)
+    rest = [c for c in SILVER_COLUMNS if c not in SERIES_KEY]
+    order = selection_order(cands, rest)
     ts = F.col("ingestion_ts")
     early = ts.isNull() | (ts <= F.lit(cutoff).cast("timestamp"))
-    won = cands.groupBy(*SERIES_KEY).agg(F.min(order).alias("now"), F.min(F.when(early, order)).alias("then"))
-    now = won.select(*[F.col("now")[c].alias(c) for c in SILVER_COLUMNS])
-    then = won.where(F.col("then").isNotNull()).select(*[F.col("then")[c].alias(c) for c in SILVER_COLUMNS])
-    return now, then
+    won = cands.groupBy(*SERIES_KEY).agg(
+        F.min(F.when(early, order)).alias("then"), F.min(F.when(early, None).otherwise(order)).alias("later")
+    )
+    row = lambda w: F.when(w.isNotNull(), F.struct(*[w[c].alias(c) for c in rest]))
+    sides = won.select(*SERIES_KEY, row(F.coalesce("later", "then")).alias("now"), row(F.col("then")).alias("then"))
+    sides = stored(sides, "silver-now-and-as-of")
+    side = lambda w: [F.col(c) if c in SERIES_KEY else F.col(w)[c].alias(c) for c in SILVER_COLUMNS]
+    return sides.select(*side("now")), sides.where(F.col("then").isNotNull()).select(*side("then"))
 
 
 def kpi_changes_since_cutoff(landed: DataFrame, cutoff) -> DataFrame:

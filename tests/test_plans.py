@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from panelkit.operators import gold, panels, silver
+from panelkit.operators import gold, panels, revisions, silver
 from panelkit.operators.quality import exact_duplicate_rows
 from panelkit.session import configure, new_work_dir
 from panelkit.sources import pages as feed
@@ -106,3 +106,24 @@ def test_pages_of_one_file_are_dealt_out_before_they_are_parsed(spark, data_dir)
 def test_repeated_rows_are_found_in_one_shuffle(spark, data_dir):
     plan = _plan(exact_duplicate_rows(read_landed(spark, os.path.join(data_dir, "sf0.001"))))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_silver_of_two_moments_comes_from_one_parse(spark):
+    import datetime as dt
+
+    from panelkit.model import LANDED_SCHEMA, SILVER_COLUMNS
+
+    record = '{"country": {"value": %s}, "countryiso3code": "%s", "date": "2020", "value": %s}'
+    cutoff, later = (dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2))
+    # Made-up rows: repeated ones, some without a load time, a value or a name, some keys of one side only.
+    given = [
+        (record % (name, code, value), "SP.POP.TOTL", "s", load)
+        for code, loads in (("AAA", [None, cutoff, later]), ("BBB", [None]), ("CCC", [later]), ("DDD", [None, cutoff]))
+        for load in loads for name, value in (("null", "NaN"), ("null", "NaN"), ('"a"', "1"), ('"b"', "null"))
+    ]
+    landed = spark.createDataFrame([*given, ("[]", "SP.POP.TOTL", None, later)], LANDED_SCHEMA)
+    now, then = revisions.silver_now_and_as_of(landed, cutoff)
+    assert "from_json" not in _plan(now.unionByName(then))
+    rows = lambda df: sorted(str(r) for r in df.select(*SILVER_COLUMNS).collect())
+    assert rows(now) == rows(silver.silver_observations(landed))
+    assert rows(then) == rows(revisions.silver_as_of(landed, cutoff))
