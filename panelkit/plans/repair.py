repair_indicator_ids: read again only the loads that hold a wrong id

Symptom: repair_indicator_ids read 29.6 million rows for a landed history of 3.4 million.
Evidence: after silver was up to date, the job went over the whole landed table four more times: to count ids, to parse payloads for their spellings, to find the loads to mend, and to parse and choose again the silver rows of the mended series.
Fix: one pass counts rows by landed id, load and payload id, and spellings come from these counts. Only partitions with a wrong id are opened for mending. The mended series are chosen from their current silver rows, which are already the best of each old spelling.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2314 -> 1506 s, shuffle 4.48 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.28 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 11156 -> 7714 s, shuffle 27.79 -> 23.98 GB, spill 0.00 -> 0.00 GB, read 24.35 -> 13.82 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 327 -> 327 MB; with hot keys, at 1 GB of input CPU 2214 -> 1631 s, shuffle 4.49 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -11,7 +11,7 @@ from panelkit.functions.json import INDICATOR_ONLY_DDL, json_field_text, parse_j
 from panelkit.functions.values import same_value
 from panelkit.model import LANDED_COLUMNS, SERIES_KEY
 from panelkit.operators.gold import gold_kpis_latest, gold_metrics
-from panelkit.operators.silver import silver_observations
+from panelkit.operators.silver import pick_winners
 from panelkit.plans.refresh import replace_series, update_silver
 from panelkit.session import stored
 from panelkit.sources.layers import Layers
@@ -22,24 +22,32 @@ def folded(indicator_id: Column) -> Column:
     return F.translate(indicator_id, string.ascii_lowercase, string.ascii_uppercase)
 
 
-def right_spellings(landed: DataFrame) -> DataFrame:
-    """(folded, spelling): for ids equal but for the case of A-Z, the one that most of their payloads
-    carry, ties to the smallest. Ids whose payloads carry no such id are left out."""
+def landed_ids(landed: DataFrame) -> DataFrame:
+    """(indicator_id, ingestion_ts, payload_id, row_count): the landed rows of each id and load, by the
+    indicator id that their payloads carry."""
     code = json_field_text(parse_json_record(F.col("payload"), INDICATOR_ONLY_DDL)["indicator"], "id")
-    found = landed.select(folded(F.col("indicator_id")).alias("folded"), code.alias("spelling"))
-    counts = found.where(folded(F.col("spelling")) == F.col("folded")).groupBy("folded", "spelling").count()
+    return landed.groupBy("indicator_id", "ingestion_ts", code.alias("payload_id")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def right_spellings(ids: DataFrame) -> DataFrame:
+    """(folded, spelling): for ids equal but for the case of A-Z, the one that most of their payloads
+    carry, ties to the smallest. Ids whose payloads carry no such id are left out. For ``ids`` see
+    ``landed_ids``."""
+    found = ids.select(folded(F.col("indicator_id")).alias("folded"), F.col("payload_id").alias("spelling"), "row_count")
+    same = found.where(folded(F.col("spelling")) == F.col("folded"))
+    counts = same.groupBy("folded", "spelling").agg(F.sum("row_count").alias("count"))
     return counts.groupBy("folded").agg(F.min_by("spelling", F.struct(-F.col("count"), "spelling")).alias("spelling"))
 
 
 def repair_indicator_ids(layers: Layers) -> DataFrame:
     """Give every landed row the right spelling of its indicator id, and bring all layers to that state.
 
-    Only loads that hold a wrong id are written anew. ``id_repairs`` keeps each replaced spelling with
-    its number of rows. One row per silver key that was added, removed or changed."""
+    Only loads that hold a wrong id are read again and written anew. ``id_repairs`` keeps each replaced
+    spelling with its number of rows. One row per silver key that was added, removed or changed."""
     update_silver(layers)
     landed = layers.read("landed")
-    ids = stored(landed.groupBy("indicator_id", "ingestion_ts").agg(F.count(F.lit(1)).alias("row_count")), "ids")
-    spellings = right_spellings(landed).withColumnRenamed("folded", "key")
+    ids = stored(landed_ids(landed), "ids")
+    spellings = right_spellings(ids).withColumnRenamed("folded", "key")
     wrong = stored(
         ids.join(spellings, folded(F.col("indicator_id")) == F.col("key")).where("indicator_id != spelling").drop("key"),
         "wrong-ids",
@@ -53,18 +61,29 @@ def repair_indicator_ids(layers: Layers) -> DataFrame:
     series = stored(repairs.select(F.explode(F.array("indicator_id", "spelling")).alias("indicator_id")).distinct(), "series")
     before = stored(layers.silver().join(series, "indicator_id", "left_semi"), "before")
     if not series.isEmpty():
-        loads = wrong.select("ingestion_ts").distinct().withColumnRenamed("ingestion_ts", "at")
-        touched = landed.join(loads, F.col("ingestion_ts").eqNullSafe(F.col("at")), "left_semi")
-        mended = touched.join(repairs.drop("row_count"), "indicator_id", "left").withColumn(
-            "indicator_id", F.coalesce("spelling", "indicator_id")
-        )
-        layers.replace_partitions("landed", mended.select(*LANDED_COLUMNS))
-        replace_series(layers, series, silver_observations(layers.read("landed").join(series, "indicator_id", "left_semi")))
+        layers.replace_partitions("landed", respelled(landed.where(in_loads_of(wrong)), repairs).select(*LANDED_COLUMNS))
+        # Each silver row is the best of its old series, so the best of these are the new series.
+        replace_series(layers, series, pick_winners(respelled(before, repairs), SERIES_KEY))
         metrics = layers.replace("gold_metrics", gold_metrics(layers.silver()))
         layers.replace("gold_latest", gold_kpis_latest(metrics))
     return silver_differences(before, layers.silver().join(series, "indicator_id", "left_semi"))
 
 
+def in_loads_of(rows: DataFrame) -> Column:
+    """Whether a landed row belongs to a load of ``rows``. As a condition on the load time alone, it
+    spares Spark from opening the other loads."""
+    times = [r[0] for r in rows.select(F.unix_micros("ingestion_ts")).distinct().collect()]  # one for each load
+    known = F.coalesce(F.unix_micros("ingestion_ts").isin([us for us in times if us is not None]), F.lit(False))
+    return known | F.col("ingestion_ts").isNull() if None in times else known
+
+
+def respelled(rows: DataFrame, repairs: DataFrame) -> DataFrame:
+    """``rows`` with the right spelling of their indicator ids."""
+    return rows.join(repairs.select("indicator_id", "spelling"), "indicator_id", "left").withColumn(
+        "indicator_id", F.coalesce("spelling", "indicator_id")
+    )
+
+
 def silver_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys that only one side has, or whose value or load time differs, with both sides."""
     old = before.select(*SERIES_KEY, F.struct("value", "ingestion_ts").alias("b"))

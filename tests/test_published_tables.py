@@ -68,6 +68,26 @@ def test_repair_moves_figures_to_the_right_series(spark, layers):
     assert repair.repair_indicator_ids(layers).count() == 0
 
 
+def test_repair_reads_again_only_loads_that_hold_a_wrong_id(spark, layers):
+    record = '{"indicator": {"id": "A.b"}, "country": {"value": %s}, "countryiso3code": "ABC", "date": "%d", "value": %s}'
+    loads = [None, *(dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2, 3))]
+    # Made-up rows: repeated ones, some without a load time, a value or a name, under two ids that are one.
+    given = [
+        (record % (name, 2000 + year, value), indicator_id, "s", load)
+        for indicator_id, of in (("A.b", loads), ("A.B", [None, loads[2]])) for load in of
+        for year, name, value in ((1, "null", "NaN"), (1, "null", "NaN"), (1, '"b"', "2"), (2, '"a"', "null"), (2, '"b"', "null"))
+    ]
+    layers.begin_with(spark.createDataFrame(given, layers.read("landed").schema))
+    landed = layers.read("landed")
+    wrong = landed.where("indicator_id = 'A.B'")
+    again = landed.where(repair.in_loads_of(wrong))
+    assert again.count() == 20 and len(again.inputFiles()) < len(landed.inputFiles())
+
+    repair.repair_indicator_ids(layers)
+    assert wrong.isEmpty() and layers.read("landed").count() == len(given)
+    assert rows(layers.silver(), SILVER_COLUMNS) == rows(silver_observations(layers.read("landed")), SILVER_COLUMNS)
+
+
 def test_rows_inserted_by_name_reach_every_layer(spark, folder):
     found = {r["layer"]: r for r in jobs.shared_tables_refresh(spark, folder).collect()}
     landed = read_landed(spark, folder)
