@@ -49,11 +49,17 @@ def layer_row_counts(landed: DataFrame, silver: DataFrame, metrics: DataFrame, l
 
 
 def merge_loads(layers: Layers, new_rows: DataFrame) -> None:
-    """Upsert landed rows into silver, rewriting only the groups of series that they touch."""
-    groups = [r[0] for r in new_rows.select(series_group()).distinct().collect()]
+    """Upsert landed rows into silver, rewriting only the groups of series that they touch.
+
+    Other series of these groups are written back as they are, without a search for their best rows."""
+    series = stored(new_rows.select("indicator_id").distinct(), "series")
+    groups = [r[0] for r in series.select(series_group()).distinct().collect()]
     if groups:
-        touched = layers.read("silver").where(F.col("series_group").isin(groups))
-        layers.replace_partitions("silver", merge_into_silver(touched, new_rows))
+        touched = layers.read("silver").where(F.col("series_group").isin(groups)).select(*SILVER_COLUMNS)
+        series = series.withColumnRenamed("indicator_id", "delivered")
+        delivered = F.col("indicator_id").eqNullSafe(F.col("delivered"))
+        merged = merge_into_silver(touched.join(series, delivered, "left_semi"), new_rows)
+        layers.replace_partitions("silver", merged.unionByName(touched.join(series, delivered, "left_anti")))
 
 
 def update_silver(layers: Layers) -> DataFrame:

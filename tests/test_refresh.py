@@ -6,10 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.model import GOLD_COLUMNS, SILVER_COLUMNS
+from panelkit.model import GOLD_COLUMNS, LANDED_SCHEMA, SILVER_COLUMNS
 from panelkit.operators import gold, silver
 from panelkit.plans import incremental, refresh
-from panelkit.sources.layers import Layers
+from panelkit.sources.layers import SERIES_GROUPS, Layers, series_group
 from panelkit.sources.tables import read_feed_pages, read_fetch_runs, read_landed
 
 T1 = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -109,3 +109,27 @@ def test_empty_load_still_creates_landed_table(spark, layers):
     )
     refresh.land_load(layers, empty_pages, empty_runs, T1)
     assert layers.read("landed").count() == 0
+
+
+def test_merge_looks_for_the_best_rows_of_delivered_series_only(spark, layers, monkeypatch):
+    ids = spark.createDataFrame([(f"X.{i}",) for i in range(SERIES_GROUPS + 1)], "indicator_id string")
+    shared = ids.groupBy(series_group()).agg(F.sort_array(F.collect_list("indicator_id")).alias("ids")).where("size(ids) > 1")
+    delivered, neighbour = shared.first()["ids"][:2]
+    record = '{"countryiso3code": "ABC", "date": "%d", "value": %s}'
+    early, late = (dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2))
+    # Made-up rows: repeated ones, some without an id, a value or a load time.
+    old = [(record % (year, 1), i, "s", ts) for i in (delivered, neighbour, None) for year in (2001, 2002) for ts in (early, None)]
+    new = [(record % (year, value), i, "s", late) for i in (delivered, None) for year in (2002, 2003) for value in ("null", "2", "2")]
+    history, load = (spark.createDataFrame(r, LANDED_SCHEMA) for r in (old, new))
+    layers.replace("silver", silver.silver_observations(history))
+
+    searched = set()
+
+    def merge(existing, rows):
+        searched.update(r[0] for r in existing.select("indicator_id").distinct().collect())
+        return incremental.merge_into_silver(existing, rows)
+
+    monkeypatch.setattr(refresh, "merge_into_silver", merge)
+    refresh.merge_loads(layers, load)
+    assert searched == {delivered, None}
+    assert _rows(layers.silver(), SILVER_COLUMNS) == _rows(silver.silver_observations(history.unionByName(load)), SILVER_COLUMNS)
